@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (in rows) that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` holds at most ``rows`` rows; reads no more than rows + 1."""
+    return df.limit(rows + 1).count() <= rows
+
+
+def small_side(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it is proven small, else unchanged.
+
+    Beyond the bound the planner is left to choose, normally a shuffled join
+    that AQE may still turn into a broadcast from runtime sizes.
+    """
+    return F.broadcast(df) if has_at_most(df, rows) else df
