@@ -230,3 +230,181 @@ def replay_instance_hit_upserts(spark: SparkSession, data_dir: str) -> DataFrame
     order = LG.instance_order(load(spark, data_dir, "run_instances"))
     per_instance = LG.ip_hits_per_instance(_access(spark, data_dir))
     return LG.replay_hit_upserts(per_instance, load(spark, data_dir, "stored_ip_counts"), order)
+
+
+# DuckDB statements that restate what the queries above return, over the
+# input tables registered as views under their names. Tests compare each query
+# with its statement.
+
+_HITS = r"""
+WITH hit_lines AS (
+    SELECT instance, file_name,
+           regexp_extract(line, '([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})', 1) AS ip
+    FROM access_lines WHERE ends_with(file_name, '.txt')
+), hits AS (SELECT instance, file_name, ip FROM hit_lines WHERE ip <> ''
+), batch AS (SELECT ip AS word, CAST(count(*) AS BIGINT) AS count FROM hits GROUP BY ip)
+"""
+
+# Valid dotted quad, its numeric value and Python's private ranges.
+_ADDRESS_MACROS = r"""
+WITH octets AS (
+    SELECT ip,
+           regexp_full_match(ip, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}') AS is_valid,
+           CAST(split_part(ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip, '.', 2) AS BIGINT) * 65536
+             + CAST(split_part(ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip, '.', 4) AS BIGINT) AS v
+    FROM addresses
+), classified AS (
+    SELECT ip, is_valid,
+           CASE WHEN is_valid THEN
+             v BETWEEN 0 AND 16777215                       -- 0.0.0.0/8
+             OR v BETWEEN 167772160 AND 184549375           -- 10.0.0.0/8
+             OR v BETWEEN 2130706432 AND 2147483647         -- 127.0.0.0/8
+             OR v BETWEEN 2851995648 AND 2852061183         -- 169.254.0.0/16
+             OR v BETWEEN 2886729728 AND 2887778303         -- 172.16.0.0/12
+             OR (v BETWEEN 3221225472 AND 3221225727 AND v NOT IN (3221225481, 3221225482))  -- 192.0.0.0/24 but .9 and .10
+             OR v BETWEEN 3221225984 AND 3221226239         -- 192.0.2.0/24
+             OR v BETWEEN 3232235520 AND 3232301055         -- 192.168.0.0/16
+             OR v BETWEEN 3323068416 AND 3323199487         -- 198.18.0.0/15
+             OR v BETWEEN 3325256704 AND 3325256959         -- 198.51.100.0/24
+             OR v BETWEEN 3405803776 AND 3405804031         -- 203.0.113.0/24
+             OR v >= 4026531840                             -- 240.0.0.0/4
+           END AS is_private
+    FROM octets
+)
+"""
+
+IP_HIT_COUNTS_SQL = _HITS + "SELECT word, count FROM batch"
+
+IP_HITS_PER_INSTANCE_SQL = _HITS + """
+SELECT instance, ip AS word, CAST(count(*) AS BIGINT) AS count FROM hits GROUP BY instance, ip
+"""
+
+HIT_TABLE_AFTER_UPSERT_SQL = _HITS + """
+SELECT word, count FROM stored_ip_counts WHERE word NOT IN (SELECT word FROM batch)
+UNION ALL SELECT word, count FROM batch
+"""
+
+HIT_TABLE_AFTER_INSTANCE_RUN_SQL = _HITS.replace(
+    "WHERE ends_with(file_name, '.txt')", "WHERE ends_with(file_name, '.txt') AND instance = 'test_01'"
+) + """
+SELECT word, count FROM stored_ip_counts WHERE word NOT IN (SELECT word FROM batch)
+UNION ALL SELECT word, count FROM batch
+"""
+
+PREFIX_COUNT_AFTER_UPSERT_SQL = _HITS + """
+, merged AS (
+    SELECT word FROM stored_ip_counts WHERE word NOT IN (SELECT word FROM batch)
+    UNION ALL SELECT word FROM batch)
+SELECT CAST(count(*) AS BIGINT) AS total FROM merged WHERE starts_with(word, '44.')
+"""
+
+HIT_COUNT_CHANGES_SQL = _HITS + """
+SELECT b.word, s.count AS stored_count, b.count AS new_count,
+       CASE WHEN s.word IS NULL THEN 'new' WHEN s.count <> b.count THEN 'changed' ELSE 'unchanged' END AS change
+FROM batch b LEFT JOIN stored_ip_counts s ON s.word = b.word
+"""
+
+REPLAY_HIT_UPSERTS_SQL = _HITS + """
+, ordered AS (
+    SELECT instance, row_number() OVER (ORDER BY CASE split WHEN 'training' THEN 0 ELSE 1 END, instance) AS step
+    FROM run_instances WHERE split IN ('training', 'test')
+), per_instance AS (
+    SELECT h.instance, h.ip AS word, CAST(count(*) AS BIGINT) AS count, o.step
+    FROM hits h JOIN ordered o ON o.instance = h.instance GROUP BY h.instance, h.ip, o.step
+), last_batch AS (
+    SELECT word, arg_max(count, step) AS count, arg_max(instance, step) AS last_instance
+    FROM per_instance GROUP BY word
+)
+SELECT coalesce(l.word, s.word) AS word, coalesce(l.count, s.count) AS count, l.last_instance
+FROM last_batch l FULL OUTER JOIN stored_ip_counts s ON s.word = l.word
+"""
+
+ENRICHED_IP_HITS_SQL = _HITS + """
+, addresses AS (SELECT ip, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY ip)
+""" + _ADDRESS_MACROS.replace("WITH octets", ", octets") + """
+SELECT a.ip, a.hits, c.is_valid, c.is_private FROM addresses a JOIN classified c USING (ip)
+"""
+
+PRIVATE_PUBLIC_HITS_SQL = ENRICHED_IP_HITS_SQL.replace(
+    "SELECT a.ip, a.hits, c.is_valid, c.is_private FROM addresses a JOIN classified c USING (ip)",
+    """SELECT CASE WHEN NOT c.is_valid THEN 'invalid' WHEN c.is_private THEN 'private' ELSE 'public' END AS class,
+       CAST(count(*) AS BIGINT) AS addresses, CAST(sum(a.hits) AS BIGINT) AS hits
+FROM addresses a JOIN classified c USING (ip) GROUP BY 1""",
+)
+
+ADDRESS_ATTRIBUTES_SQL = _HITS + """
+, addresses AS (SELECT DISTINCT ip FROM hits)
+""" + _ADDRESS_MACROS.replace("WITH octets", ", octets") + """
+SELECT ip,
+       CASE WHEN is_valid THEN ip || '/32' END AS network,
+       CASE WHEN is_valid THEN '4' END AS version,
+       CASE WHEN is_valid THEN CASE WHEN is_private THEN 'True' ELSE 'False' END END AS is_private,
+       CASE WHEN is_valid THEN ip END AS broadcast,
+       CASE WHEN is_valid THEN ip END AS network_address,
+       CASE WHEN is_valid THEN '255.255.255.255' END AS subnet_mask
+FROM classified
+"""
+
+ATTRIBUTE_COLUMNS_SQL = (
+    "WITH addresses AS (SELECT word AS ip FROM stored_ip_counts)\n"
+    + _ADDRESS_MACROS.replace("WITH octets", ", octets")
+    + """
+SELECT ip AS word,
+       CASE WHEN is_valid THEN ip || '/32' END AS network,
+       CASE WHEN is_valid THEN '4' END AS version,
+       CASE WHEN is_valid THEN CASE WHEN is_private THEN 'True' ELSE 'False' END END AS is_private,
+       CASE WHEN is_valid THEN ip END AS broadcast,
+       CASE WHEN is_valid THEN ip END AS net_address,
+       CASE WHEN is_valid THEN '255.255.255.255' END AS netmask
+FROM classified
+"""
+)
+
+HITS_BY_FIRST_OCTET_SQL = _HITS + """
+, addresses AS (SELECT ip, count(*) AS hits FROM hits GROUP BY ip)
+SELECT split_part(ip, '.', 1) AS first_octet, CAST(count(*) AS BIGINT) AS addresses,
+       CAST(sum(hits) AS BIGINT) AS hits
+FROM addresses GROUP BY 1
+"""
+
+TOP_IPS_SQL = _HITS + """
+, addresses AS (SELECT ip, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY ip)
+SELECT ip, hits, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT ip, hits, row_number() OVER (ORDER BY hits DESC, ip ASC) AS rank FROM addresses)
+WHERE rank <= 10
+"""
+
+INVALID_ADDRESS_REPORT_SQL = _HITS + r"""
+, addresses AS (SELECT ip, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY ip)
+SELECT ip, hits,
+       CASE WHEN list_bool_or(list_transform(string_split(ip, '.'), lambda p: CAST(p AS INTEGER) > 255)) THEN 'out_of_range'
+            ELSE 'leading_zero' END AS reason
+FROM addresses
+WHERE NOT regexp_full_match(ip, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}')
+"""
+
+LINES_WITHOUT_ADDRESS_SQL = r"""
+SELECT instance, file_name, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE NOT regexp_matches(line, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')) AS BIGINT) AS n_without
+FROM access_lines GROUP BY instance, file_name
+"""
+
+REPEATED_LOG_LINES_SQL = r"""
+SELECT line_id, instance, file_name, line_no FROM (
+    SELECT line_id, instance, file_name, line_no, line,
+           lag(line) OVER (PARTITION BY instance, file_name ORDER BY line_no) AS previous
+    FROM access_lines)
+WHERE line = previous AND NOT regexp_full_match(line, '[ \t\n\r\x0b\x0c]*')
+"""
+
+SCAN_TXT_LINES_SQL = r"""
+SELECT line_id, instance, file_name, regexp_replace(line, '\r$', '') AS line
+FROM access_lines WHERE ends_with(file_name, '.txt')
+"""
+
+FIRST_IP_PER_LINE_SQL = r"""
+SELECT line_id, ip FROM (
+    SELECT line_id, regexp_extract(line, '([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})', 1) AS ip
+    FROM access_lines)
+WHERE ip <> ''
+"""

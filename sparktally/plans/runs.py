@@ -167,3 +167,245 @@ def tuning_gain_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_run_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return RN.approx_run_time_quantiles(_runs(spark, data_dir))
+
+
+# DuckDB statements that restate what the queries above return, over the
+# input tables registered as views under their names. Tests compare each query
+# with its statement.
+
+_RUNS = r"""
+WITH objects AS (
+    SELECT campaign, scenario, line,
+           CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
+    FROM run_log
+), fields AS (
+    SELECT campaign, scenario, line,
+           json_extract_string(obj, '$.instance') AS instance,
+           json_extract_string(obj, '$.instance_id') AS iid,
+           json_extract_string(obj, '$.configuration_id') AS cid,
+           json_extract(obj, '$.parameters') AS params,
+           json_extract_string(obj, '$.begin') AS b,
+           json_extract_string(obj, '$.end') AS e,
+           json_extract_string(obj, '$.total') AS t,
+           TRY_CAST(json_extract_string(obj, '$.execution_status') AS BOOLEAN) AS execution_status
+    FROM objects WHERE obj IS NOT NULL
+), typed AS (
+    SELECT campaign, scenario, line, instance, params, execution_status,
+           CASE WHEN regexp_full_match(iid, '-?[0-9]+') THEN TRY_CAST(iid AS BIGINT) END AS instance_id,
+           CASE WHEN regexp_full_match(cid, '-?[0-9]+') THEN TRY_CAST(cid AS BIGINT) END AS configuration_id,
+           CASE WHEN regexp_full_match(b, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                THEN TRY_CAST(b AS TIMESTAMP) END AS begin_ts,
+           CASE WHEN regexp_full_match(e, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                THEN TRY_CAST(e AS TIMESTAMP) END AS end_ts,
+           CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(t AS DOUBLE) END AS total
+    FROM fields
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY campaign, instance_id, configuration_id
+                                 ORDER BY end_ts DESC, line DESC) AS pick
+    FROM typed
+    WHERE instance_id IS NOT NULL AND configuration_id IS NOT NULL
+      AND begin_ts IS NOT NULL AND end_ts IS NOT NULL AND total IS NOT NULL
+), runs AS (
+    SELECT *,
+           CAST(epoch_us(end_ts) - epoch_us(begin_ts) AS DOUBLE) / 1000000.0 AS seconds,
+           CASE WHEN execution_status THEN CAST(epoch_us(end_ts) - epoch_us(begin_ts) AS DOUBLE) / 1000000.0
+                ELSE 100000000.0 END AS cost,
+           CAST(begin_ts - INTERVAL 3 HOUR AS DATE) AS run_date,
+           coalesce(execution_status, false) AS ok
+    FROM ranked WHERE pick = 1
+)
+"""
+
+_ENTRIES = """
+, entries AS (
+    SELECT campaign, instance_id, configuration_id, k AS flag,
+           json_extract_string(params, '$."' || k || '"') AS value
+    FROM (SELECT *, unnest(json_keys(params)) AS k FROM runs WHERE params IS NOT NULL)
+), settings AS (
+    SELECT campaign, instance_id, configuration_id, flag, value FROM entries
+    WHERE value IS NOT NULL AND flag NOT IN ('instanceId', 'instance', 'configId', 'seed')
+)
+"""
+
+_EFFECTIVE = """
+, effective AS (
+    SELECT r.campaign, r.instance_id, r.configuration_id, d.setting, d.flag,
+           coalesce(json_extract_string(r.params, '$."' || d.flag || '"'), d.default_value) AS value,
+           json_extract_string(r.params, '$."' || d.flag || '"') IS NULL AS is_default
+    FROM runs r CROSS JOIN param_domains d
+)
+"""
+
+_CONFIG_MEANS = """
+, per_instance AS (
+    SELECT campaign, configuration_id, instance, avg(cost) AS c, count(*) AS n, max(scenario) AS scenario
+    FROM runs GROUP BY campaign, configuration_id, instance
+), config_means AS (
+    SELECT campaign, configuration_id, max(scenario) AS scenario, avg(c) AS mean_cost,
+           CAST(sum(n) AS BIGINT) AS n_runs, CAST(count(*) AS BIGINT) AS n_instances
+    FROM per_instance GROUP BY campaign, configuration_id
+), ranked_configs AS (
+    SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY mean_cost, configuration_id) AS rank
+    FROM config_means
+)
+"""
+
+RUN_COSTS_SQL = _RUNS + """
+SELECT campaign, instance_id, configuration_id, scenario, instance, execution_status, cost FROM runs
+"""
+
+TRACKED_RUNS_BY_DAY_SQL = _RUNS + """
+SELECT campaign, instance_id, configuration_id, begin_ts AS begin_timestamp, run_date FROM runs
+"""
+
+NORMALIZED_RUN_PARAMS_SQL = _RUNS + _ENTRIES + """
+SELECT campaign, instance_id, configuration_id, flag,
+       CASE WHEN flag = 'executorMemory' THEN regexp_replace(value, 'G*$', '') || 'G' ELSE value END AS value
+FROM settings
+"""
+
+EFFECTIVE_SETTINGS_SQL = _RUNS + _EFFECTIVE + "SELECT * FROM effective"
+
+AUDIT_RUN_PARAMS_SQL = _RUNS + _ENTRIES + r"""
+, checked AS (
+    SELECT s.*, d.kind, d.lo, d.hi, d.choices,
+           CASE WHEN d.unit IS NOT NULL AND ends_with(s.value, d.unit)
+                THEN left(s.value, length(s.value) - length(d.unit)) ELSE s.value END AS bare
+    FROM settings s LEFT JOIN param_domains d USING (flag)
+), judged AS (
+    SELECT campaign, instance_id, configuration_id, flag, value,
+           CASE WHEN kind IS NULL THEN 'unknown'
+                WHEN kind = 'integer' AND NOT regexp_full_match(bare, '-?[0-9]+') THEN 'bad_type'
+                WHEN kind = 'integer' AND NOT (CAST(bare AS DOUBLE) BETWEEN lo AND hi) THEN 'out_of_domain'
+                WHEN kind = 'real' AND NOT regexp_full_match(value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'bad_type'
+                WHEN kind = 'real' AND NOT (CAST(value AS DOUBLE) BETWEEN lo AND hi) THEN 'out_of_domain'
+                WHEN kind = 'choice' AND NOT coalesce(list_contains(choices, value), false) THEN 'out_of_domain'
+           END AS problem
+    FROM checked
+)
+SELECT * FROM judged WHERE problem IS NOT NULL
+"""
+
+TOP_CONFIGS_SQL = _RUNS + _CONFIG_MEANS + """
+SELECT campaign, scenario, configuration_id, mean_cost, n_runs, n_instances, CAST(rank AS INTEGER) AS rank
+FROM ranked_configs WHERE rank <= 5
+"""
+
+SETTINGS_OF_TOP_CONFIGS_SQL = _RUNS + _CONFIG_MEANS + """
+, first_runs AS (
+    SELECT campaign, configuration_id, arg_min(params, instance_id) AS params
+    FROM runs GROUP BY campaign, configuration_id
+)
+SELECT t.campaign, t.configuration_id, CAST(t.rank AS INTEGER) AS rank, d.setting,
+       coalesce(json_extract_string(f.params, '$."' || d.flag || '"'), d.default_value) AS value,
+       json_extract_string(f.params, '$."' || d.flag || '"') IS NULL AS is_default
+FROM ranked_configs t JOIN first_runs f USING (campaign, configuration_id) CROSS JOIN param_domains d
+WHERE t.rank <= 5
+"""
+
+CONFIG_INSTANCE_COSTS_SQL = _RUNS + """
+SELECT campaign, configuration_id, instance, CAST(count(*) AS BIGINT) AS runs, avg(cost) AS mean_cost
+FROM runs GROUP BY campaign, configuration_id, instance
+"""
+
+CONFIG_MEAN_RANKS_SQL = _RUNS + """
+, per_instance AS (
+    SELECT campaign, instance, configuration_id, avg(cost) AS c FROM runs
+    GROUP BY campaign, instance, configuration_id
+), positions AS (
+    -- A tie group spans positions lowest..highest; its members share the middle.
+    SELECT campaign, configuration_id,
+           (rank() OVER (PARTITION BY campaign, instance ORDER BY c)
+            + count(*) OVER (PARTITION BY campaign, instance) + 1
+            - rank() OVER (PARTITION BY campaign, instance ORDER BY c DESC)) / 2.0 AS position
+    FROM per_instance
+)
+SELECT campaign, configuration_id, CAST(count(*) AS BIGINT) AS n_instances, avg(position) AS mean_rank
+FROM positions GROUP BY campaign, configuration_id
+"""
+
+BEST_CONFIG_OVER_TIME_SQL = _RUNS + """
+, days AS (SELECT DISTINCT campaign, run_date AS day FROM runs
+), upto AS (
+    SELECT d.campaign, d.day, r.configuration_id, r.instance, r.cost
+    FROM days d JOIN runs r ON r.campaign = d.campaign AND r.run_date <= d.day
+), per_instance AS (
+    SELECT campaign, day, configuration_id, instance, avg(cost) AS c FROM upto
+    GROUP BY campaign, day, configuration_id, instance
+), means AS (
+    SELECT campaign, day, configuration_id, avg(c) AS mean_cost FROM per_instance
+    GROUP BY campaign, day, configuration_id
+)
+SELECT campaign, day AS run_date, configuration_id, mean_cost FROM (
+    SELECT *, row_number() OVER (PARTITION BY campaign, day ORDER BY mean_cost, configuration_id) AS k FROM means)
+WHERE k = 1
+"""
+
+FAILURE_RATE_SQL = _RUNS + """
+SELECT campaign, configuration_id, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failures,
+       count(*) FILTER (WHERE NOT ok) / count(*) AS failure_rate
+FROM runs GROUP BY campaign, configuration_id
+"""
+
+RUNS_PER_DAY_SQL = _RUNS + """
+SELECT scenario, run_date, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failures, sum(seconds) AS busy_seconds
+FROM runs GROUP BY scenario, run_date
+"""
+
+CAMPAIGN_SUMMARY_SQL = _RUNS + """
+SELECT campaign, max(scenario) AS scenario, CAST(count(DISTINCT configuration_id) AS BIGINT) AS configurations,
+       CAST(count(DISTINCT instance) AS BIGINT) AS instances, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failures,
+       min(begin_ts) AS first_begin, max(end_ts) AS last_end, sum(seconds) AS busy_seconds
+FROM runs GROUP BY campaign
+"""
+
+INSTANCE_SPLIT_COSTS_SQL = _RUNS + """
+SELECT r.campaign, r.configuration_id, i.split, CAST(count(*) AS BIGINT) AS runs, avg(r.cost) AS mean_cost
+FROM runs r JOIN run_instances i ON i.instance = r.instance
+GROUP BY r.campaign, r.configuration_id, i.split
+"""
+
+COST_BY_SETTING_VALUE_SQL = _RUNS + _EFFECTIVE + """
+SELECT r.scenario, e.setting, e.value, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE NOT r.ok) AS BIGINT) AS failures,
+       avg(CASE WHEN r.ok THEN r.seconds END) AS mean_seconds
+FROM effective e JOIN runs r USING (campaign, instance_id, configuration_id)
+GROUP BY r.scenario, e.setting, e.value
+"""
+
+RUN_TOTAL_CHECK_SQL = _RUNS + """
+SELECT campaign, instance_id, configuration_id, total, seconds AS elapsed,
+       coalesce(CASE WHEN ok THEN abs(total - seconds) <= 0.000001 ELSE total = 100000000 END, false) AS consistent
+FROM runs
+"""
+
+TUNING_GAIN_SQL = _RUNS + _CONFIG_MEANS + """
+, best AS (SELECT campaign, configuration_id, mean_cost FROM ranked_configs WHERE rank = 1
+), defaults AS (SELECT campaign, mean_cost FROM config_means WHERE configuration_id = 1)
+SELECT b.campaign, c.scenario, d.mean_cost AS default_cost, b.configuration_id AS best_configuration_id,
+       b.mean_cost AS best_cost, d.mean_cost / b.mean_cost AS speedup
+FROM best b JOIN (SELECT campaign, max(scenario) AS scenario FROM config_means GROUP BY campaign) c USING (campaign)
+LEFT JOIN defaults d USING (campaign)
+"""
+
+DAILY_EXPORT_COUNTS_SQL = r"""
+WITH distinct_rows AS (SELECT DISTINCT campaign, scenario, line FROM run_log
+), objects AS (
+    SELECT campaign, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
+    FROM distinct_rows
+), valid AS (
+    SELECT campaign, TRY_CAST(json_extract_string(obj, '$.begin') AS TIMESTAMP) AS b
+    FROM objects
+    WHERE obj IS NOT NULL
+      AND json_extract_string(obj, '$.instance_id') IS NOT NULL
+      AND regexp_full_match(json_extract_string(obj, '$.begin'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+      AND regexp_full_match(json_extract_string(obj, '$.end'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+      AND TRY_CAST(json_extract_string(obj, '$.end') AS TIMESTAMP) IS NOT NULL
+)
+SELECT campaign, CAST(b - INTERVAL 3 HOUR AS DATE) AS run_date, CAST(count(*) AS BIGINT) AS records
+FROM valid WHERE b IS NOT NULL GROUP BY 1, 2
+"""

@@ -79,3 +79,76 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meaningful tokens and an estimate of distinct words per source (about 1% error)."""
     lines, stops = _books(spark, data_dir)
     return TX.approx_vocabulary_size(TX.meaningful_words(lines.select("source", "line"), stops))
+
+
+# DuckDB statements that restate what the queries above return, over the
+# input tables registered as views under their names. Tests compare each query
+# with its statement.
+
+_MEANINGFUL_WORDS = r"""
+WITH pieces AS (
+    SELECT lower(replace(source, ' ', '_')) AS source,
+           unnest(string_split_regex(
+               lower(regexp_replace(line, '[^a-zA-Z0-9\t-\r\x1c-\x1f\x85\p{Z}]', '', 'g')),
+               '[ \r\n]')) AS word
+    FROM book_lines
+), words AS (
+    SELECT source, word FROM pieces
+    WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)
+), counts AS (
+    SELECT source, word, CAST(count(*) AS BIGINT) AS count FROM words GROUP BY source, word
+)
+"""
+
+WORD_COUNT_BY_SOURCE_SQL = _MEANINGFUL_WORDS + """
+SELECT word, count, source, source || '_' || word AS index_wordcount FROM counts
+"""
+
+WORD_COUNT_TOTAL_SQL = _MEANINGFUL_WORDS + """
+SELECT word, CAST(sum(count) AS BIGINT) AS count FROM counts GROUP BY word
+"""
+
+TOP_WORDS_PER_SOURCE_SQL = _MEANINGFUL_WORDS + """
+SELECT source, CAST(rank AS INTEGER) AS rank, word, count FROM (
+    SELECT source, word, count,
+           row_number() OVER (PARTITION BY source ORDER BY count DESC, word ASC) AS rank
+    FROM counts)
+WHERE rank <= 10
+"""
+
+VOCABULARY_SIZE_SQL = _MEANINGFUL_WORDS + """
+SELECT source, CAST(sum(count) AS BIGINT) AS tokens, CAST(count(*) AS BIGINT) AS distinct_words
+FROM counts GROUP BY source
+"""
+
+WORD_SHARE_SQL = _MEANINGFUL_WORDS + """
+SELECT source, word, count, count / sum(count) OVER (PARTITION BY source) AS share FROM counts
+"""
+
+RAW_WORD_COUNT_SQL = r"""
+WITH pieces AS (
+    SELECT source, unnest(string_split_regex(line, '[ \r\n]')) AS piece FROM book_lines
+)
+SELECT lower(piece) AS word, CAST(count(*) AS BIGINT) AS count, source
+FROM pieces WHERE piece <> '' GROUP BY source, lower(piece)
+"""
+
+CLEAN_TOKENS_SQL = r"""
+WITH toks AS (
+    SELECT line_id,
+           list_filter(string_split_regex(
+               lower(regexp_replace(line, '[^a-zA-Z0-9\t-\r\x1c-\x1f\x85\p{Z}]', '', 'g')),
+               '[ \r\n]'), lambda t: t <> '') AS t
+    FROM book_lines
+), positions AS (
+    SELECT line_id, t, unnest(range(1, len(t) + 1)) AS i FROM toks
+)
+SELECT line_id, CAST(i AS BIGINT) AS position, t[i] AS word FROM positions
+"""
+
+SOURCE_NAME_MAP_SQL = """
+WITH names AS (SELECT source, CAST(count(*) AS BIGINT) AS n_lines FROM book_lines GROUP BY source)
+SELECT source, lower(replace(source, ' ', '_')) AS source_key, n_lines,
+       CAST(count(*) OVER (PARTITION BY lower(replace(source, ' ', '_'))) AS BIGINT) AS n_names
+FROM names
+"""

@@ -69,7 +69,7 @@ def _new_snapshot(spark: SparkSession, table: str) -> str:
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     db, name = _split_name(spark, table)
-    return spark.catalog.tableExists(name, db)
+    return spark.catalog.tableExists(f"`{db}`.`{name}`")
 
 
 def table_location(spark: SparkSession, table: str) -> str:
