@@ -173,7 +173,7 @@ def approx_run_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # input tables registered as views under their names. Tests compare each query
 # with its statement.
 
-_RUNS = r"""
+TRACKED_RUNS_CTE = r"""
 WITH objects AS (
     SELECT campaign, scenario, line,
            CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
@@ -251,23 +251,23 @@ _CONFIG_MEANS = """
 )
 """
 
-RUN_COSTS_SQL = _RUNS + """
+RUN_COSTS_SQL = TRACKED_RUNS_CTE + """
 SELECT campaign, instance_id, configuration_id, scenario, instance, execution_status, cost FROM runs
 """
 
-TRACKED_RUNS_BY_DAY_SQL = _RUNS + """
+TRACKED_RUNS_BY_DAY_SQL = TRACKED_RUNS_CTE + """
 SELECT campaign, instance_id, configuration_id, begin_ts AS begin_timestamp, run_date FROM runs
 """
 
-NORMALIZED_RUN_PARAMS_SQL = _RUNS + _ENTRIES + """
+NORMALIZED_RUN_PARAMS_SQL = TRACKED_RUNS_CTE + _ENTRIES + """
 SELECT campaign, instance_id, configuration_id, flag,
        CASE WHEN flag = 'executorMemory' THEN regexp_replace(value, 'G*$', '') || 'G' ELSE value END AS value
 FROM settings
 """
 
-EFFECTIVE_SETTINGS_SQL = _RUNS + _EFFECTIVE + "SELECT * FROM effective"
+EFFECTIVE_SETTINGS_SQL = TRACKED_RUNS_CTE + _EFFECTIVE + "SELECT * FROM effective"
 
-AUDIT_RUN_PARAMS_SQL = _RUNS + _ENTRIES + r"""
+AUDIT_RUN_PARAMS_SQL = TRACKED_RUNS_CTE + _ENTRIES + r"""
 , checked AS (
     SELECT s.*, d.kind, d.lo, d.hi, d.choices,
            CASE WHEN d.unit IS NOT NULL AND ends_with(s.value, d.unit)
@@ -287,12 +287,12 @@ AUDIT_RUN_PARAMS_SQL = _RUNS + _ENTRIES + r"""
 SELECT * FROM judged WHERE problem IS NOT NULL
 """
 
-TOP_CONFIGS_SQL = _RUNS + _CONFIG_MEANS + """
+TOP_CONFIGS_SQL = TRACKED_RUNS_CTE + _CONFIG_MEANS + """
 SELECT campaign, scenario, configuration_id, mean_cost, n_runs, n_instances, CAST(rank AS INTEGER) AS rank
 FROM ranked_configs WHERE rank <= 5
 """
 
-SETTINGS_OF_TOP_CONFIGS_SQL = _RUNS + _CONFIG_MEANS + """
+SETTINGS_OF_TOP_CONFIGS_SQL = TRACKED_RUNS_CTE + _CONFIG_MEANS + """
 , first_runs AS (
     SELECT campaign, configuration_id, arg_min(params, instance_id) AS params
     FROM runs GROUP BY campaign, configuration_id
@@ -304,12 +304,12 @@ FROM ranked_configs t JOIN first_runs f USING (campaign, configuration_id) CROSS
 WHERE t.rank <= 5
 """
 
-CONFIG_INSTANCE_COSTS_SQL = _RUNS + """
+CONFIG_INSTANCE_COSTS_SQL = TRACKED_RUNS_CTE + """
 SELECT campaign, configuration_id, instance, CAST(count(*) AS BIGINT) AS runs, avg(cost) AS mean_cost
 FROM runs GROUP BY campaign, configuration_id, instance
 """
 
-CONFIG_MEAN_RANKS_SQL = _RUNS + """
+CONFIG_MEAN_RANKS_SQL = TRACKED_RUNS_CTE + """
 , per_instance AS (
     SELECT campaign, instance, configuration_id, avg(cost) AS c FROM runs
     GROUP BY campaign, instance, configuration_id
@@ -325,7 +325,7 @@ SELECT campaign, configuration_id, CAST(count(*) AS BIGINT) AS n_instances, avg(
 FROM positions GROUP BY campaign, configuration_id
 """
 
-BEST_CONFIG_OVER_TIME_SQL = _RUNS + """
+BEST_CONFIG_OVER_TIME_SQL = TRACKED_RUNS_CTE + """
 , days AS (SELECT DISTINCT campaign, run_date AS day FROM runs
 ), upto AS (
     SELECT d.campaign, d.day, r.configuration_id, r.instance, r.cost
@@ -342,20 +342,20 @@ SELECT campaign, day AS run_date, configuration_id, mean_cost FROM (
 WHERE k = 1
 """
 
-FAILURE_RATE_SQL = _RUNS + """
+FAILURE_RATE_SQL = TRACKED_RUNS_CTE + """
 SELECT campaign, configuration_id, CAST(count(*) AS BIGINT) AS runs,
        CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failures,
        count(*) FILTER (WHERE NOT ok) / count(*) AS failure_rate
 FROM runs GROUP BY campaign, configuration_id
 """
 
-RUNS_PER_DAY_SQL = _RUNS + """
+RUNS_PER_DAY_SQL = TRACKED_RUNS_CTE + """
 SELECT scenario, run_date, CAST(count(*) AS BIGINT) AS runs,
        CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failures, sum(seconds) AS busy_seconds
 FROM runs GROUP BY scenario, run_date
 """
 
-CAMPAIGN_SUMMARY_SQL = _RUNS + """
+CAMPAIGN_SUMMARY_SQL = TRACKED_RUNS_CTE + """
 SELECT campaign, max(scenario) AS scenario, CAST(count(DISTINCT configuration_id) AS BIGINT) AS configurations,
        CAST(count(DISTINCT instance) AS BIGINT) AS instances, CAST(count(*) AS BIGINT) AS runs,
        CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failures,
@@ -363,13 +363,13 @@ SELECT campaign, max(scenario) AS scenario, CAST(count(DISTINCT configuration_id
 FROM runs GROUP BY campaign
 """
 
-INSTANCE_SPLIT_COSTS_SQL = _RUNS + """
+INSTANCE_SPLIT_COSTS_SQL = TRACKED_RUNS_CTE + """
 SELECT r.campaign, r.configuration_id, i.split, CAST(count(*) AS BIGINT) AS runs, avg(r.cost) AS mean_cost
 FROM runs r JOIN run_instances i ON i.instance = r.instance
 GROUP BY r.campaign, r.configuration_id, i.split
 """
 
-COST_BY_SETTING_VALUE_SQL = _RUNS + _EFFECTIVE + """
+COST_BY_SETTING_VALUE_SQL = TRACKED_RUNS_CTE + _EFFECTIVE + """
 SELECT r.scenario, e.setting, e.value, CAST(count(*) AS BIGINT) AS runs,
        CAST(count(*) FILTER (WHERE NOT r.ok) AS BIGINT) AS failures,
        avg(CASE WHEN r.ok THEN r.seconds END) AS mean_seconds
@@ -377,13 +377,13 @@ FROM effective e JOIN runs r USING (campaign, instance_id, configuration_id)
 GROUP BY r.scenario, e.setting, e.value
 """
 
-RUN_TOTAL_CHECK_SQL = _RUNS + """
+RUN_TOTAL_CHECK_SQL = TRACKED_RUNS_CTE + """
 SELECT campaign, instance_id, configuration_id, total, seconds AS elapsed,
        coalesce(CASE WHEN ok THEN abs(total - seconds) <= 0.000001 ELSE total = 100000000 END, false) AS consistent
 FROM runs
 """
 
-TUNING_GAIN_SQL = _RUNS + _CONFIG_MEANS + """
+TUNING_GAIN_SQL = TRACKED_RUNS_CTE + _CONFIG_MEANS + """
 , best AS (SELECT campaign, configuration_id, mean_cost FROM ranked_configs WHERE rank = 1
 ), defaults AS (SELECT campaign, mean_cost FROM config_means WHERE configuration_id = 1)
 SELECT b.campaign, c.scenario, d.mean_cost AS default_cost, b.configuration_id AS best_configuration_id,

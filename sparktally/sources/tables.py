@@ -72,6 +72,17 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(f"`{db}`.`{name}`")
 
 
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current contents of a table.
+
+    The session's cached file listing is refreshed first: another session
+    (such as a streaming micro-batch) may have repointed the table.
+    """
+    qualified = _quoted(spark, table)
+    spark.catalog.refreshTable(qualified)
+    return spark.table(qualified)
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """Current data folder of a table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(spark, table)}").where("col_name = 'Location'").collect()
@@ -141,7 +152,7 @@ def check_unique_keys(batch: DataFrame, keys: list[str]) -> None:
 
 def merge_by_key(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key is absent from ``batch``, plus every batch row."""
-    kept = stored.join(batch.select(*keys), on=keys, how="left_anti")
+    kept = stored.join(batch.select(*keys), on=keys, how="left_anti").select(*stored.columns)
     return kept.unionByName(batch.select(*stored.columns))
 
 
