@@ -1,0 +1,136 @@
+"""Replay of iterated racing (F-race) over recorded runs.
+
+For each campaign, instances are taken in the order the tuner numbered them
+(``instance_id``). After each new instance, the configurations still alive
+that have a cost on every instance seen so far are ranked per instance; from
+the ``first_test``-th instance on, a Friedman test decides whether they
+differ, and if so every configuration whose rank sum is worse than the best
+one's by more than Conover's critical difference is eliminated.
+
+Spark reduces the runs to one mean cost per (campaign, configuration,
+instance) first, so each campaign's replay works on its cost matrix
+(configurations x instances), whatever the number of raw runs.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparktally.operators.runs import with_cost
+
+RACE_SCHEMA = (
+    "campaign string, round int, instance_id bigint, configuration_id bigint, "
+    "mean_rank double, survives boolean"
+)
+
+# Significance level of the Friedman test and its post-hoc comparisons.
+ALPHA = 0.05
+
+# Number of instances seen before the first elimination test.
+FIRST_TEST = 5
+
+
+def _normal_quantile(p: float) -> float:
+    """Inverse standard normal CDF (Acklam's rational approximation)."""
+    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
+         1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
+    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
+         6.680131188771972e01, -1.328068155288572e01]
+    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
+         -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00]
+    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
+    if p < 0.02425:
+        q = math.sqrt(-2 * math.log(p))
+        return (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
+            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
+    if p > 1 - 0.02425:
+        return -_normal_quantile(1 - p)
+    q = p - 0.5
+    r = q * q
+    return (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / \
+        (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
+
+
+def _chi2_quantile(p: float, df: int) -> float:
+    """Chi-square quantile by the Wilson-Hilferty cube approximation."""
+    z = _normal_quantile(p)
+    h = 2.0 / (9.0 * df)
+    return df * (1.0 - h + z * math.sqrt(h)) ** 3
+
+
+def _t_quantile(p: float, df: int) -> float:
+    """Student t quantile by a Cornish-Fisher expansion around the normal."""
+    z = _normal_quantile(p)
+    g1 = (z ** 3 + z) / 4.0
+    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96.0
+    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384.0
+    return z + g1 / df + g2 / df ** 2 + g3 / df ** 3
+
+
+def _ranks(matrix: np.ndarray) -> np.ndarray:
+    """Ranks of each column (instance) across rows (configurations); ties share the mean rank."""
+    return np.column_stack([pd.Series(matrix[:, j]).rank(method="average").to_numpy() for j in range(matrix.shape[1])])
+
+
+def _survivors(ranks: np.ndarray, alpha: float) -> np.ndarray:
+    """Which rows survive a Friedman test plus Conover post-hoc at level ``alpha``."""
+    k, n = ranks.shape
+    keep = np.ones(k, dtype=bool)
+    if k < 2:
+        return keep
+    r_sum = ranks.sum(axis=1)
+    a = float((ranks ** 2).sum())
+    c = n * k * (k + 1) ** 2 / 4.0
+    if a - c <= 1e-12:
+        return keep
+    t1 = (k - 1) * float(((r_sum - n * (k + 1) / 2.0) ** 2).sum()) / (a - c)
+    if t1 <= _chi2_quantile(1 - alpha, k - 1):
+        return keep
+    df = (n - 1) * (k - 1)
+    spread = 2 * n * (1 - t1 / (n * (k - 1))) * (a - c) / df
+    critical = _t_quantile(1 - alpha / 2, df) * math.sqrt(max(spread, 0.0))
+    best = r_sum.min()
+    return (r_sum - best) <= critical
+
+
+def _race(pdf: pd.DataFrame, alpha: float, first_test: int) -> pd.DataFrame:
+    campaign = pdf["campaign"].iloc[0]
+    wide = pdf.pivot_table(index="configuration_id", columns="instance_id", values="cost", aggfunc="mean")
+    wide = wide.reindex(sorted(wide.columns), axis=1)
+    alive = set(wide.index)
+    out = []
+    for step, inst in enumerate(wide.columns, start=1):
+        seen = wide.columns[:step]
+        block = wide.loc[sorted(alive), seen].dropna()
+        if block.empty:
+            continue
+        ranks = _ranks(block.to_numpy())
+        keep = _survivors(ranks, alpha) if step >= first_test else np.ones(len(block), dtype=bool)
+        for cfg, mean_rank, ok in zip(block.index, ranks.mean(axis=1), keep):
+            out.append((campaign, step, int(inst), int(cfg), float(mean_rank), bool(ok)))
+        alive -= {cfg for cfg, ok in zip(block.index, keep) if not ok}
+    return pd.DataFrame(out, columns=["campaign", "round", "instance_id", "configuration_id", "mean_rank", "survives"])
+
+
+def racing_survivors(runs_df: DataFrame, alpha: float = ALPHA, first_test: int = FIRST_TEST) -> DataFrame:
+    """Per campaign and round: each raced configuration's mean rank and whether it survives."""
+    matrix = with_cost(runs_df).groupBy("campaign", "configuration_id", "instance_id").agg(
+        F.avg("cost").alias("cost")
+    )
+
+    def race(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _race(pdf, alpha, first_test)
+
+    return matrix.groupBy("campaign").applyInPandas(race, RACE_SCHEMA)
+
+
+# The race runs in Python workers, which may not have this package installed;
+# shipping this module's functions by value makes the job self-contained.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

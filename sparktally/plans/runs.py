@@ -409,3 +409,27 @@ WITH distinct_rows AS (SELECT DISTINCT campaign, scenario, line FROM run_log
 SELECT campaign, CAST(b - INTERVAL 3 HOUR AS DATE) AS run_date, CAST(count(*) AS BIGINT) AS records
 FROM valid WHERE b IS NOT NULL GROUP BY 1, 2
 """
+
+
+def run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out successful runs with actual and predicted seconds."""
+    from sparktally.operators import models
+    return models.run_time_model(_runs(spark, data_dir), _params(spark, data_dir))
+
+
+def run_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out runs with whether they failed and the predicted failure probability."""
+    from sparktally.operators import models
+    return models.run_failure_model(_runs(spark, data_dir), _params(spark, data_dir))
+
+
+def setting_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings ranked by how much they explain run duration, per scenario."""
+    from sparktally.operators import models
+    return models.setting_importance(_runs(spark, data_dir), _params(spark, data_dir))
+
+
+def racing_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of the elimination race over each campaign's recorded runs."""
+    from sparktally.operators import racing
+    return racing.racing_survivors(_runs(spark, data_dir))
