@@ -80,22 +80,32 @@ def tracked_run_records(run_log: DataFrame) -> DataFrame:
 
 
 RUN_COLUMNS = [
-    "campaign", "instance_id", "configuration_id", "scenario", "instance", "parameters",
+    "campaign", "instance_id", "configuration_id", "scenario", "instance",
     "begin_ts", "end_ts", "total", "execution_status", "line",
 ]
 
 
 def latest_per_key(records: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One record per run key: the latest end, then the greatest line text."""
+    """One record per run key: the latest end, then the greatest line text.
+
+    The winning record is carried as a struct of scalar fields through a
+    partial-plus-final aggregation; the parameter map is not carried but
+    re-parsed from the winning line afterwards.
+    """
     key = key or RUN_KEY
     rest = [c for c in RUN_COLUMNS if c not in key]
     win = F.max_by(F.struct(*rest), F.struct("end_ts", "line")).alias("__w")
     return records.groupBy(*key).agg(win).select(*key, *[F.col(f"__w.{c}").alias(c) for c in rest])
 
 
+def with_parameters(runs_df: DataFrame) -> DataFrame:
+    """Add the ``parameters`` map parsed from each run's line."""
+    return runs_df.withColumn("parameters", RL.parse_run_record("line").getField("parameters"))
+
+
 def runs(run_log: DataFrame) -> DataFrame:
     """Deduplicated tracked runs, one row per ``(campaign, instance_id, configuration_id)``."""
-    return latest_per_key(tracked_run_records(run_log))
+    return with_parameters(latest_per_key(tracked_run_records(run_log)))
 
 
 def with_cost(runs_df: DataFrame, penalty: float = RL.FAILED_RUN_COST) -> DataFrame:

@@ -29,7 +29,7 @@ def remove_stop_words(df: DataFrame, stop_words: DataFrame | list[str], col: str
     if isinstance(stop_words, list):
         return df.where(~F.col(col).isin(stop_words)) if stop_words else df
     stops = stop_words.select(F.col(stop_words.columns[0]).alias("__stop")).where(F.col("__stop").isNotNull())
-    return df.join(small_side(stops.distinct()), F.col(col) == F.col("__stop"), "left_anti")
+    return df.join(small_side(stops), F.col(col) == F.col("__stop"), "left_anti")
 
 
 def clean_text(df: DataFrame, col: str = "line") -> DataFrame:

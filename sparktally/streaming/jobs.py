@@ -116,8 +116,7 @@ def start_run_costs_by_config(run_log: DataFrame, runs_table: str, summary_table
     run, replaces rather than adds.
     """
     latest = RN.latest_per_key(RN.tracked_run_records(run_log))
-    columns = [c for c in RN.RUN_COLUMNS if c != "parameters"]
-    return _start(latest.select(*columns), checkpoint, "update", available_now,
+    return _start(latest, checkpoint, "update", available_now,
                   _config_costs(runs_table, summary_table))
 
 
