@@ -45,9 +45,10 @@ def typed_run_records(classified: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_lines(classified: DataFrame) -> DataFrame:
-    """Invalid lines with where they came from and why they were set aside."""
-    bad = classified.where(F.col("problem").isNotNull())
+def quarantined_lines(run_log: DataFrame) -> DataFrame:
+    """Every invalid line where it sits in the log, with the reason it was set aside."""
+    parsed = RN.parse_run_lines(run_log).withColumn("problem", RN.run_line_problem())
+    bad = parsed.where(F.col("problem").isNotNull())
     return bad.select("campaign", "file_name", "line_no", F.col("problem").alias("reason"), "line")
 
 
@@ -59,8 +60,9 @@ def run_log_ingest_job(spark: SparkSession, data_dir: str, database: str | None
     Returns the stored runs.
     """
     db = workspace(spark, database)
-    classified = classify_run_lines(load(spark, data_dir, "run_log"))
-    table_append(quarantined_lines(classified), f"{db}.run_log_quarantine")
+    run_log = load(spark, data_dir, "run_log")
+    classified = classify_run_lines(run_log)
+    table_append(quarantined_lines(run_log), f"{db}.run_log_quarantine")
     typed = typed_run_records(classified).select(
         F.expr("uuid()").alias("id"), "*", RL.run_date("begin_timestamp").alias("run_date")
     )
@@ -97,6 +99,11 @@ def run_log_daily_export(spark: SparkSession, data_dir: str, database: str | Non
     return written.groupBy("campaign", "run_date").agg(F.count(F.lit(1)).alias("records"))
 
 
+def quarantined_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-log lines the ingest job sets aside, where they sit and why."""
+    return quarantined_lines(load(spark, data_dir, "run_log"))
+
+
 def run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return RN.run_costs(_runs(spark, data_dir))
 
@@ -433,3 +440,30 @@ def racing_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay of the elimination race over each campaign's recorded runs."""
     from sparktally.operators import racing
     return racing.racing_survivors(_runs(spark, data_dir))
+
+QUARANTINED_LINES_SQL = r"""
+WITH objects AS (
+    SELECT campaign, file_name, line_no, line,
+           CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
+    FROM run_log
+), fields AS (
+    SELECT *, json_extract_string(obj, '$.instance_id') AS iid, json_extract_string(obj, '$.configuration_id') AS cid,
+           json_extract_string(obj, '$.begin') AS b, json_extract_string(obj, '$.end') AS e,
+           json_extract_string(obj, '$.total') AS t
+    FROM objects
+), judged AS (
+    SELECT campaign, file_name, line_no, line,
+           CASE WHEN trim(line) = '' THEN 'empty'
+                WHEN obj IS NULL THEN 'not_a_json_object'
+                WHEN NOT coalesce(regexp_full_match(b, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                                  AND TRY_CAST(b AS TIMESTAMP) IS NOT NULL, false) THEN 'bad_begin'
+                WHEN NOT coalesce(regexp_full_match(e, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                                  AND TRY_CAST(e AS TIMESTAMP) IS NOT NULL, false) THEN 'bad_end'
+                WHEN NOT coalesce(regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false) THEN 'bad_total'
+                WHEN iid IS NOT NULL AND NOT (regexp_full_match(iid, '-?[0-9]+') AND TRY_CAST(iid AS BIGINT) IS NOT NULL) THEN 'bad_instance_id'
+                WHEN cid IS NOT NULL AND NOT (regexp_full_match(cid, '-?[0-9]+') AND TRY_CAST(cid AS BIGINT) IS NOT NULL) THEN 'bad_configuration_id'
+           END AS reason
+    FROM fields
+)
+SELECT campaign, file_name, line_no, reason, line FROM judged WHERE reason IS NOT NULL
+"""

@@ -132,7 +132,7 @@ def start_restartable_run_ingest(run_log: DataFrame, runs_path: str, quarantine_
     distinct = keyed.dropDuplicates(["campaign", "scenario", "__line_key"]).drop("__line_key")
     classified = RN.parse_run_lines(distinct).withColumn("problem", RN.run_line_problem())
     runs = typed_run_records(classified).select(*RESTARTABLE_RUN_COLUMNS)
-    bad = quarantined_lines(RN.parse_run_lines(run_log).withColumn("problem", RN.run_line_problem()))
+    bad = quarantined_lines(run_log)
     return [
         _start(runs, f"{checkpoint}/runs", "append", available_now, path=runs_path),
         _start(bad, f"{checkpoint}/quarantine", "append", available_now, path=quarantine_path),
