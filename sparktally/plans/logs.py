@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.functions.runlog import FAILED_RUN_COST
 from sparktally.operators import logs as LG
 from sparktally.plans.common import hit_table, load, output_path, workspace
-from sparktally.sources.tables import export_csv, table_append, table_overwrite, table_truncate, table_upsert
+from sparktally.sources.tables import (
+    export_csv,
+    read_table,
+    table_append,
+    table_overwrite,
+    table_truncate,
+    table_upsert,
+)
 
 # Settings the log job can change on a running session, by tuner flag.
 SESSION_SETTINGS = {
@@ -25,18 +31,19 @@ def _access(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "access_lines")
 
 
-def upsert_hits(batch: DataFrame, table: str, attributes_path: str) -> None:
-    """Export the batch's address attributes as CSV, then upsert its counts by word.
+def upsert_hits(batch: DataFrame, table: str, attributes_path: str, batch_table: str) -> DataFrame:
+    """Store the batch, export its address attributes as CSV, then upsert its counts by word.
 
-    An invalid address keeps its count and gets null attributes; it never
-    fails the job. The batch is computed once and reused by both outputs.
+    The batch is written once as ``batch_table``, which cuts its lineage, and
+    both outputs read it from there. An invalid address keeps its count and
+    gets null attributes; it never fails the job. Returns the stored batch.
     """
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        export_csv(LG.ip_info(batch, "word", on_invalid="null"), attributes_path)
-        table_upsert(batch, table, ["word"])
-    finally:
-        batch.unpersist()
+    spark = batch.sparkSession
+    table_overwrite(batch, batch_table)
+    stored = read_table(spark, batch_table)
+    export_csv(LG.ip_info(stored, "word", on_invalid="null"), attributes_path)
+    table_upsert(stored, table, ["word"])
+    return stored
 
 
 def log_ip_hits_job(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -46,8 +53,8 @@ def log_ip_hits_job(spark: SparkSession, data_dir: str, database: str | None = N
     """
     db = workspace(spark, database)
     table = hit_table(spark, data_dir, db)
-    upsert_hits(LG.ip_hit_counts(_access(spark, data_dir)), table, output_path(spark, db, "ip_info"))
-    return LG.ip_hit_counts(_access(spark, data_dir))
+    batch = LG.ip_hit_counts(_access(spark, data_dir))
+    return upsert_hits(batch, table, output_path(spark, db, "ip_info"), f"{db}.ip_hits_batch")
 
 
 def apply_settings(spark: SparkSession, settings: dict[str, str] | None) -> dict[str, str]:
@@ -79,7 +86,7 @@ def log_ip_hits_for_instance_run(spark: SparkSession, data_dir: str, instance: s
     started = time.monotonic()
     try:
         batch = LG.hit_counts_for_instance(_access(spark, data_dir), instance)
-        upsert_hits(batch, table, output_path(spark, db, f"ip_info_{instance}"))
+        upsert_hits(batch, table, output_path(spark, db, f"ip_info_{instance}"), f"{db}.ip_hits_batch")
         cost = time.monotonic() - started
     except Exception:
         cost = FAILED_RUN_COST

@@ -172,6 +172,50 @@ def table_upsert(batch: DataFrame, table: str, keys: list[str],
     _publish(spark, merge_by_key(stored, batch, keys), table, fmt, options)
 
 
+def table_add_by_partition(delta: DataFrame, table: str, keys: list[str], value: str, partition: str,
+                           batch_id: int) -> None:
+    """Add ``delta``'s ``value`` to the stored value of the same key, one partition at a time.
+
+    Only the partitions ``delta`` touches are rewritten: each is written to a
+    new folder and the table's partition is repointed there, one catalog
+    update per partition. Every row records the ``batch_id`` that last wrote
+    its partition, and partitions already at or past ``batch_id`` are
+    skipped, so replaying a batch after a failure adds nothing twice.
+    """
+    spark = delta.sparkSession
+    qualified = _quoted(spark, table)
+    delta = delta.select(*keys, value, partition).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # The partitions one batch touches (for example, days) form a short list.
+    touched = [r[0] for r in delta.select(partition).distinct().collect()]
+    if not touched:
+        return
+    if not table_exists(spark, table):
+        delta.write.partitionBy(partition).option("path", _new_snapshot(spark, table)).saveAsTable(qualified)
+        return
+    stored = spark.table(qualified).where(F.col(partition).isin(touched))
+    applied = {
+        r[0] for r in stored.groupBy(partition).agg(F.max("batch_id").alias("b"))
+        .where(F.col("b") >= batch_id).collect()
+    }
+    todo = [p for p in touched if p not in applied]
+    if not todo:
+        return
+    old = stored.where(F.col(partition).isin(todo)).select(*keys, partition, F.col(value).alias("__old"))
+    new = delta.where(F.col(partition).isin(todo)).select(*keys, partition, F.col(value).alias("__new"))
+    total = F.coalesce(F.col("__old"), F.lit(0)) + F.coalesce(F.col("__new"), F.lit(0))
+    merged = old.join(new, [*keys, partition], "full_outer").select(
+        *keys, total.alias(value), F.lit(batch_id).cast("bigint").alias("batch_id"), partition
+    )
+    path = _new_snapshot(spark, table)
+    merged.write.partitionBy(partition).parquet(path)
+    for p in todo:
+        spec = f"PARTITION (`{partition}` = '{p}')"
+        location = f"{path}/{partition}={p}"
+        spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(qualified)
+
+
 def table_truncate(spark: SparkSession, table: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Empty a table and keep its schema."""
     qualified = _quoted(spark, table)

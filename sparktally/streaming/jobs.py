@@ -13,7 +13,7 @@ from sparktally.plans.common import load, output_path, workspace
 from sparktally.plans import runs as plan_runs
 from sparktally.plans.runs import quarantined_lines, typed_run_records
 from sparktally.sources.readers import TABLE_SCHEMAS
-from sparktally.sources.tables import read_table, table_exists, table_overwrite, table_upsert
+from sparktally.sources.tables import read_table, table_add_by_partition, table_exists, table_overwrite, table_upsert
 
 RESTARTABLE_RUN_COLUMNS = [
     "campaign", "scenario", "instance", "instance_id", "configuration_id",
@@ -79,15 +79,26 @@ def start_word_counts_by_source(lines: DataFrame, stop_words: DataFrame, result_
     return _start(counts, checkpoint, "update", available_now, _upsert_into(result_table, ["source", "word"]))
 
 
+def _add_hourly_requests(table: str):
+    """Micro-batch sink: add the batch's requests per (ip, hour) into day partitions of ``table``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("requests"))
+        delta = delta.withColumn("day", F.to_date("hour"))
+        table_add_by_partition(delta, table, ["ip", "hour"], "requests", "day", batch_id)
+    return sink
+
+
 def start_requests_per_ip_hour(lines: DataFrame, result_table: str, checkpoint: str,
                                available_now: bool = False) -> StreamingQuery:
     """Keep request counts per client address and hour current; late lines still count.
 
-    No watermark is set, because lines may arrive in any order and none may be
-    dropped for lateness; the state holds one row per (address, hour).
+    The stream itself keeps no state: each micro-batch counts its own records
+    and adds them into the day partitions of ``result_table`` that it
+    touches. Lines may arrive in any order and none is dropped for lateness,
+    yet neither the state nor the write per batch grows with the history.
     """
-    counts = LG.requests_per_ip_hour(lines)
-    return _start(counts, checkpoint, "update", available_now, _upsert_into(result_table, ["ip", "hour"]))
+    records = LG.timed_records(lines).select("ip", F.date_trunc("hour", "ts").alias("hour"))
+    return _start(records, checkpoint, "append", available_now, _add_hourly_requests(result_table))
 
 
 def _config_costs(runs_table: str, summary_table: str):
@@ -176,7 +187,7 @@ def stream_requests_per_ip_hour(spark: SparkSession, data_dir: str, database: st
     lines = table_stream(spark, data_dir, "access_lines")
     result = f"{db}.requests_per_ip_hour"
     _finish([start_requests_per_ip_hour(lines, result, output_path(spark, db, "_checkpoints/ip_hour"), True)])
-    return read_table(spark, result)
+    return read_table(spark, result).select("ip", "hour", "requests")
 
 
 def stream_run_costs_by_config(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

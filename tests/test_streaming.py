@@ -80,7 +80,20 @@ def test_requests_per_hour_survive_restart(spark, data_root):
         return S.start_requests_per_ip_hour(stream, f"{db}.hours", ckpt, available_now=True)
 
     _run_twice(spark, start, landing, "access_lines", access)
-    assert _rows(read_table(spark, f"{db}.hours")) == _rows(LG.requests_per_ip_hour(access))
+    got = read_table(spark, f"{db}.hours").select("ip", "hour", "requests")
+    assert _rows(got) == _rows(LG.requests_per_ip_hour(access))
+
+
+def test_replayed_hourly_batch_adds_nothing_twice(spark):
+    from sparktally.sources.tables import table_add_by_partition
+    db = workspace(spark, None)
+    rows = [("1.1.1.1", "2026-03-05 10:00:00", 2), ("1.1.1.1", "2026-03-06 11:00:00", 1)]
+    delta = spark.createDataFrame(rows, "ip string, hour string, requests long").select(
+        "ip", F.col("hour").cast("timestamp_ntz").alias("hour"), "requests").withColumn("day", F.to_date("hour"))
+    for batch_id in (0, 0, 1, 1):
+        table_add_by_partition(delta, f"{db}.h", ["ip", "hour"], "requests", "day", batch_id)
+    got = sorted((str(r.hour), r.requests) for r in read_table(spark, f"{db}.h").collect())
+    assert got == [("2026-03-05 10:00:00", 4), ("2026-03-06 11:00:00", 2)]
 
 
 def test_run_costs_survive_restart_and_repeats(spark, data_root):
