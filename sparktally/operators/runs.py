@@ -69,6 +69,35 @@ def run_line_problem() -> Column:
     )
 
 
+def classify_run_lines(run_log: DataFrame) -> DataFrame:
+    """Distinct ``(campaign, scenario, line)`` rows, parsed, with a ``problem`` column (null when valid)."""
+    distinct = run_log.dropDuplicates(["campaign", "scenario", "line"])
+    return parse_run_lines(distinct).withColumn("problem", run_line_problem())
+
+
+def typed_run_records(classified: DataFrame) -> DataFrame:
+    """Valid classified lines as typed run records (without an id).
+
+    ``parameters`` is the parameters object's own JSON text, numbers unquoted.
+    """
+    ok = classified.where(F.col("problem").isNull())
+    return ok.select(
+        "campaign", "scenario", "instance", "instance_id", "configuration_id",
+        F.get_json_object("line", "$.parameters").alias("parameters"),
+        F.col("begin_ts").alias("begin_timestamp"),
+        F.col("end_ts").alias("end_timestamp"),
+        F.col("total").alias("total_time_seconds"),
+        "execution_status",
+    )
+
+
+def quarantined_lines(run_log: DataFrame) -> DataFrame:
+    """Every invalid line where it sits in the log, with the reason it was set aside."""
+    parsed = parse_run_lines(run_log).withColumn("problem", run_line_problem())
+    bad = parsed.where(F.col("problem").isNotNull())
+    return bad.select("campaign", "file_name", "line_no", F.col("problem").alias("reason"), "line")
+
+
 def tracked_run_records(run_log: DataFrame) -> DataFrame:
     """Parsed lines that qualify as tracked runs (both ids present), duplicates kept."""
     p = parse_run_lines(run_log)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions import runlog as RL
 from sparktally.operators import runs as RN
+from sparktally.operators.runs import classify_run_lines, quarantined_lines, typed_run_records
 from sparktally.plans.common import load, output_path, workspace
 from sparktally.sources.tables import table_append
 
@@ -26,32 +27,6 @@ def _params(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "param_domains")
 
 
-def classify_run_lines(run_log: DataFrame) -> DataFrame:
-    """Distinct ``(campaign, scenario, line)`` rows, parsed, with a ``problem`` column (null when valid)."""
-    distinct = run_log.dropDuplicates(["campaign", "scenario", "line"])
-    return RN.parse_run_lines(distinct).withColumn("problem", RN.run_line_problem())
-
-
-def typed_run_records(classified: DataFrame) -> DataFrame:
-    """Valid classified lines as typed run records (without an id)."""
-    ok = classified.where(F.col("problem").isNull())
-    return ok.select(
-        "campaign", "scenario", "instance", "instance_id", "configuration_id",
-        F.to_json("parameters").alias("parameters"),
-        F.col("begin_ts").alias("begin_timestamp"),
-        F.col("end_ts").alias("end_timestamp"),
-        F.col("total").alias("total_time_seconds"),
-        "execution_status",
-    )
-
-
-def quarantined_lines(run_log: DataFrame) -> DataFrame:
-    """Every invalid line where it sits in the log, with the reason it was set aside."""
-    parsed = RN.parse_run_lines(run_log).withColumn("problem", RN.run_line_problem())
-    bad = parsed.where(F.col("problem").isNotNull())
-    return bad.select("campaign", "file_name", "line_no", F.col("problem").alias("reason"), "line")
-
-
 def run_log_ingest_job(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Parse the run log into typed runs with fresh ids, appended by run day.
 

@@ -10,8 +10,8 @@ from sparktally.operators import logs as LG
 from sparktally.operators import runs as RN
 from sparktally.operators import text as TX
 from sparktally.plans.common import load, output_path, workspace
+from sparktally.operators.runs import quarantined_lines, typed_run_records
 from sparktally.plans import runs as plan_runs
-from sparktally.plans.runs import quarantined_lines, typed_run_records
 from sparktally.sources.readers import TABLE_SCHEMAS
 from sparktally.sources.tables import read_table, table_add_by_partition, table_exists, table_overwrite, table_upsert
 

@@ -71,7 +71,7 @@ def test_normalized_params_drop_bookkeeping_and_add_the_unit(spark):
 
 
 def test_problems_of_invalid_lines(spark):
-    from sparktally.plans.runs import classify_run_lines
+    from sparktally.operators.runs import classify_run_lines
     bad_total = RUN_1.replace('"176.5"', '"abc"')
     bad_begin = RUN_1.replace('2024-01-02 02:59:00', '2024-01-02T02:59:00')
     df = classify_run_lines(_log(spark, [RUN_1, TORN, "", bad_total, bad_begin, NO_ID]))
@@ -94,3 +94,10 @@ def test_failures_count_missing_status(spark):
     rows = RN.failure_rate_by_config(RN.runs(_log(spark, [line, RUN_2]))).collect()
     assert [(r.runs, r.failures, r.failure_rate) for r in rows] == [(2, 2, 1.0)]
     assert RN.run_costs(RN.runs(_log(spark, [line]))).collect()[0].execution_status is None
+
+
+def test_ingested_parameters_keep_their_json_types(spark):
+    from sparktally.operators.runs import classify_run_lines, typed_run_records
+    rows = typed_run_records(classify_run_lines(_log(spark, [RUN_1, RUN_1]))).collect()
+    assert len(rows) == 1
+    assert rows[0].parameters == '{"seed":11,"executorMemory":"4G","driverCores":2}'
