@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparktally.functions import address as A
 from sparktally.functions import records as R
 from sparktally.operators.joins import small_side
+from sparktally.operators.once import with_non_null
 
 ATTRIBUTE_COLUMNS = ["network", "version", "is_private", "broadcast", "network_address", "subnet_mask"]
 
@@ -35,14 +36,18 @@ def scan_txt_lines(lines: DataFrame) -> DataFrame:
 
 
 def extract_first_ip(lines: DataFrame, col: str = "line", out: str = "ip") -> DataFrame:
-    """Add the first loose IPv4 match of ``col`` as ``out``; drop lines with none."""
-    return lines.withColumn(out, A.first_ipv4(col)).where(F.col(out).isNotNull())
+    """Replace ``col`` by its first loose IPv4 match ``out``; drop lines with none.
+
+    The regular expression runs once per line.
+    """
+    keep = [c for c in lines.columns if c != col]
+    return with_non_null(lines, keep, **{out: A.first_ipv4(col)})
 
 
 def hits(lines: DataFrame) -> DataFrame:
     """``(instance, file_name, ip)`` per line of a ``*.txt`` file that holds an address."""
     txt = txt_files_only(lines).select("instance", "file_name", "line")
-    return extract_first_ip(txt).drop("line")
+    return extract_first_ip(txt)
 
 
 def ip_hit_counts(lines: DataFrame) -> DataFrame:
@@ -126,10 +131,16 @@ def requests_per_ip(logs: DataFrame) -> DataFrame:
 
 
 def timed_records(lines: DataFrame) -> DataFrame:
-    """``(ip, ts)`` records with a client address and a parseable time."""
-    recs = project_log_fields(lines)
-    return recs.select("ip", R.parse_log_time("time").alias("ts")).where(
-        F.col("ip").isNotNull() & F.col("ts").isNotNull()
+    """``(ip, ts)`` records with a client address and a parseable time.
+
+    Each line is split once: the address and time are taken from the parsed
+    fields inside a generator, so the null checks do not parse again.
+    """
+    body = R.strip_trailing_cr("line")
+    parsed = lines.select(body.alias("__line")).where(F.col("__line") != "")
+    fields = parsed.select(R.log_fields("__line").alias("__f"))
+    return with_non_null(
+        fields, [], ip=R.client_address("__f._c2"), ts=R.parse_log_time("__f._c4")
     )
 
 

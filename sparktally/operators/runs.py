@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparktally.functions import runlog as RL
 from sparktally.functions.numbers import DECIMAL_PATTERN
 from sparktally.operators.joins import BROADCAST_ROW_LIMIT, has_at_most, small_side
+from sparktally.operators.once import evaluated_once
 
 RUN_KEY = ["campaign", "instance_id", "configuration_id"]
 
@@ -31,21 +32,23 @@ def parse_run_lines(run_log: DataFrame) -> DataFrame:
     configuration_id, parameters, begin_ts, end_ts, total, execution_status``.
     """
     rec = RL.parse_run_record("line")
-    parsed = run_log.select("campaign", "scenario", "file_name", "line_no", "line", rec.alias("r"))
+    keep = ["campaign", "scenario", "file_name", "line_no", "line"]
+    parsed = run_log.select(*keep, rec.alias("r"))
     is_object = F.col("r").isNotNull() & F.col(f"r.{RL.CORRUPT}").isNull()
-    return parsed.select(
-        "campaign", "scenario", "file_name", "line_no", "line",
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        F.col("r.instance").alias("instance"),
-        F.col("r.instance_id").alias("instance_id_text"),
-        F.col("r.configuration_id").alias("configuration_id_text"),
-        RL.run_id_value("r.instance_id").alias("instance_id"),
-        RL.run_id_value("r.configuration_id").alias("configuration_id"),
-        F.col("r.parameters").alias("parameters"),
-        RL.run_time("r.begin").alias("begin_ts"),
-        RL.run_time("r.end").alias("end_ts"),
-        RL.total_value("r.total").alias("total"),
-        F.col("r.execution_status").alias("execution_status"),
+    # Typed in a generator, so the filters callers apply do not re-parse the JSON.
+    return evaluated_once(
+        parsed, keep,
+        is_object=F.coalesce(is_object, F.lit(False)),
+        instance=F.col("r.instance"),
+        instance_id_text=F.col("r.instance_id"),
+        configuration_id_text=F.col("r.configuration_id"),
+        instance_id=RL.run_id_value("r.instance_id"),
+        configuration_id=RL.run_id_value("r.configuration_id"),
+        parameters=F.col("r.parameters"),
+        begin_ts=RL.run_time("r.begin"),
+        end_ts=RL.run_time("r.end"),
+        total=RL.total_value("r.total"),
+        execution_status=F.col("r.execution_status"),
     )
 
 

@@ -134,7 +134,7 @@ def scan_log_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_first_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, ip)``: the first address on every line that has one."""
-    return LG.extract_first_ip(_access(spark, data_dir).select("line_id", "line")).select("line_id", "ip")
+    return LG.extract_first_ip(_access(spark, data_dir).select("line_id", "line"))
 
 
 def project_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
