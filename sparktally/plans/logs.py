@@ -23,7 +23,6 @@ from sparktally.sources.tables import (
 SESSION_SETTINGS = {
     "sqlShufflePartitions": "spark.sql.shuffle.partitions",
     "partitionOverwriteMode": "spark.sql.sources.partitionOverwriteMode",
-    "shuffleCompress": "spark.shuffle.compress",
 }
 
 
@@ -57,19 +56,28 @@ def log_ip_hits_job(spark: SparkSession, data_dir: str, database: str | None = N
     return upsert_hits(batch, table, output_path(spark, db, "ip_info"), f"{db}.ip_hits_batch")
 
 
-def apply_settings(spark: SparkSession, settings: dict[str, str] | None) -> dict[str, str]:
-    """Set the tuner's settings that a running session accepts; returns the ones applied.
+def apply_settings(spark: SparkSession, settings: dict[str, str] | None) -> dict[str, str | None]:
+    """Set the tuner's settings that a running session accepts.
 
-    Executor sizing and connector settings need a new application and are
-    left to whoever launches it.
+    Returns the previous values, for ``restore_settings``. Executor sizing,
+    shuffle compression and connector settings need a new application and
+    are left to whoever launches it.
     """
-    applied = {}
+    previous = {}
     for flag, value in (settings or {}).items():
         key = SESSION_SETTINGS.get(flag)
         if key is not None and value is not None:
+            previous[key] = spark.conf.get(key, None)
             spark.conf.set(key, str(value))
-            applied[key] = str(value)
-    return applied
+    return previous
+
+
+def restore_settings(spark: SparkSession, previous: dict[str, str | None]) -> None:
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def log_ip_hits_for_instance_run(spark: SparkSession, data_dir: str, instance: str = "test_01",
@@ -82,7 +90,7 @@ def log_ip_hits_for_instance_run(spark: SparkSession, data_dir: str, instance: s
     """
     db = workspace(spark, database)
     table = hit_table(spark, data_dir, db)
-    apply_settings(spark, settings)
+    previous = apply_settings(spark, settings)
     started = time.monotonic()
     try:
         batch = LG.hit_counts_for_instance(_access(spark, data_dir), instance)
@@ -90,7 +98,9 @@ def log_ip_hits_for_instance_run(spark: SparkSession, data_dir: str, instance: s
         cost = time.monotonic() - started
     except Exception:
         cost = FAILED_RUN_COST
-    return spark.table(table), cost
+    finally:
+        restore_settings(spark, previous)
+    return read_table(spark, table), cost
 
 
 def log_ip_hits_for_instance(spark: SparkSession, data_dir: str, instance: str = "test_01") -> DataFrame:

@@ -58,3 +58,15 @@ def test_prefix_count_counts_addresses_not_hits(spark):
 def test_null_address_group_counts_zero(spark):
     logs = spark.createDataFrame([("1.2.3.4", "t"), (None, None), ("1.2.3.4", "u")], "ip string, time string")
     assert sorted((r.ip or "", r["count"]) for r in LG.requests_per_ip(logs).collect()) == [("", 0), ("1.2.3.4", 2)]
+
+
+def test_instance_run_applies_and_restores_settings(spark, data_root):
+    import os
+    from sparktally.plans import logs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    table, cost = logs.log_ip_hits_for_instance_run(
+        spark, os.path.join(data_root, "sf0.001"), "test_01",
+        settings={"sqlShufflePartitions": "3", "executorMemory": "4G", "shuffleCompress": "true"})
+    assert 0 < cost < 100000000
+    assert table.count() > 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
