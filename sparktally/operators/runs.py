@@ -94,6 +94,16 @@ def typed_run_records(classified: DataFrame) -> DataFrame:
     )
 
 
+def run_records(run_log: DataFrame) -> DataFrame:
+    """Typed run records of the valid lines, each with a fresh random UUID ``id``.
+
+    Identical ``(campaign, scenario, line)`` rows are one run. The id is drawn
+    when the rows are computed, so store the result before relying on it.
+    """
+    typed = typed_run_records(classify_run_lines(run_log))
+    return typed.select(F.expr("uuid()").alias("id"), "*")
+
+
 def quarantined_lines(run_log: DataFrame) -> DataFrame:
     """Every invalid line where it sits in the log, with the reason it was set aside."""
     parsed = parse_run_lines(run_log).withColumn("problem", run_line_problem())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions import runlog as RL
 from sparktally.operators import runs as RN
-from sparktally.operators.runs import classify_run_lines, quarantined_lines, typed_run_records
+from sparktally.operators.runs import quarantined_lines
 from sparktally.plans.common import load, output_path, workspace
 from sparktally.sources.tables import table_append
 
@@ -36,11 +36,8 @@ def run_log_ingest_job(spark: SparkSession, data_dir: str, database: str | None
     """
     db = workspace(spark, database)
     run_log = load(spark, data_dir, "run_log")
-    classified = classify_run_lines(run_log)
     table_append(quarantined_lines(run_log), f"{db}.run_log_quarantine")
-    typed = typed_run_records(classified).select(
-        F.expr("uuid()").alias("id"), "*", RL.run_date("begin_timestamp").alias("run_date")
-    )
+    typed = RN.run_records(run_log).withColumn("run_date", RL.run_date("begin_timestamp"))
     table_append(typed, f"{db}.runs", partition_by=["run_date"])
     return spark.table(f"{db}.runs").select(*INGESTED_RUN_COLUMNS)
 

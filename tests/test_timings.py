@@ -58,3 +58,65 @@ def test_a_sheet_with_other_text_is_rejected_whole(spark):
     sheets = _sheets(spark, SHEET).unionByName(_sheets(spark, ["Default", "1.0", "java.lang.OutOfMemoryError", "x"], "b.txt"))
     assert {r.sheet for r in TM.label_sections(sheets).collect()} == {"a.txt"}
     assert [tuple(r) for r in TM.rejected_sheets(sheets).collect()] == [("b.txt", 3, "java.lang.OutOfMemoryError")]
+
+
+# The published timing table for the all-parameters scenario (config;tempo,
+# seconds per run) and the means published beside it.
+PUBLISHED_SAMPLES = """config;tempo
+1;175.180593
+1;177.205871
+1;178.268757
+1;173.570364
+1;175.285582
+1;179.003899
+1;175.718593
+1;179.199027
+1;174.873234
+1;177.656102
+2;177.241308
+2;171.948449
+2;178.474027
+2;178.488957
+2;176.627255
+2;176.452549
+2;169.55565
+2;177.136945
+2;178.28203
+2;175.88495
+3;177.946332
+3;177.445963
+3;176.496368
+3;179.242562
+3;171.334451
+3;178.187851
+3;174.826248
+3;173.87569
+3;178.034131
+3;174.109827
+4;178.557471
+4;177.076651
+4;172.742588
+4;177.349768
+4;174.011262
+4;175.932384
+4;177.271035
+4;175.588022
+4;178.711679
+4;178.137153
+"""
+PUBLISHED_MEANS = {"1": "176.5962022", "2": "176.00921", "3": "176.1499423", "4": "176.537801"}
+
+
+def test_published_samples_reproduce_published_means(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from sparktally.sources.readers import scan_timings
+    folder = tmp_path / "published"
+    folder.mkdir()
+    (folder / "all.csv").write_text(PUBLISHED_SAMPLES)
+    samples = TM.clean_samples(scan_timings(spark, str(folder)).withColumn("study", F.lit("published")))
+    means = {r.config: r["mean"] for r in TM.mean_by_config(samples).collect()}
+    assert set(means) == set(PUBLISHED_MEANS)
+    for config, published in PUBLISHED_MEANS.items():
+        shown = len(published.split(".")[1])
+        assert round(means[config], shown) == float(published)
