@@ -73,6 +73,7 @@ def apply_settings(spark: SparkSession, settings: dict[str, str] | None) -> dict
 
 
 def restore_settings(spark: SparkSession, previous: dict[str, str | None]) -> None:
+    """Put back the values ``apply_settings`` replaced (unset those that had none)."""
     for key, value in previous.items():
         if value is None:
             spark.conf.unset(key)
@@ -189,50 +190,62 @@ def truncate_ip_counts(spark: SparkSession, data_dir: str, database: str | None
 
 
 def enriched_ip_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per first address of ``*.txt`` log lines, with whether it is valid and private."""
     return LG.enriched_ip_hits(_access(spark, data_dir))
 
 
 def private_public_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses and hits per class: invalid, private or public."""
     return LG.private_public_hits(_access(spark, data_dir))
 
 
 def hits_by_first_octet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses and hits per leading number of the address text (a generalised prefix count)."""
     return LG.hits_by_first_octet(_access(spark, data_dir))
 
 
 def top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten addresses with the most ``*.txt`` log lines, ties broken by address text."""
     return LG.top_ips(_access(spark, data_dir), 10)
 
 
 def invalid_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched addresses that fail validation, with their hits and why (out of range or leading zero)."""
     return LG.invalid_address_report(_access(spark, data_dir))
 
 
 def lines_without_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per log file, and how many of them hold no dotted quad."""
     return LG.lines_without_address(_access(spark, data_dir))
 
 
 def repeated_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat the line right before them in the same file, such as client retries."""
     return LG.repeated_log_lines(_access(spark, data_dir))
 
 
 def requests_per_ip_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positional records per client address and the clock hour their time names."""
     return LG.requests_per_ip_hour(_access(spark, data_dir))
 
 
 def daily_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct valid client addresses per day."""
     return LG.daily_distinct_ips(_access(spark, data_dir))
 
 
 def approx_distinct_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per day and an estimate of its distinct valid client addresses (about 1% error)."""
     return LG.approx_distinct_ips_per_day(_access(spark, data_dir))
 
 
 def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses sending at least one percent of all ``*.txt`` log lines, with their hits."""
     return LG.heavy_hitter_ips(_access(spark, data_dir), 0.01)
 
 
 def ip_hits_per_instance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per first address within each input directory: the batch one log-job run produces."""
     return LG.ip_hits_per_instance(_access(spark, data_dir))
 
 

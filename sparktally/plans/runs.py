@@ -77,74 +77,92 @@ def quarantined_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked run's cost: elapsed seconds for a success, the failure penalty otherwise."""
     return RN.run_costs(_runs(spark, data_dir))
 
 
 def tracked_runs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked run with its day on a clock set three hours back."""
     return RN.tracked_runs_by_day(_runs(spark, data_dir))
 
 
 def normalized_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's recorded settings as flag and value rows, bookkeeping entries and nulls left out."""
     return RN.normalize_run_params(_runs(spark, data_dir))
 
 
 def effective_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's value for every tunable setting: recorded, or else the default."""
     return RN.effective_settings(_runs(spark, data_dir), _params(spark, data_dir))
 
 
 def audit_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded settings that are unknown, of the wrong type or outside their domain."""
     return RN.audit_run_params(_runs(spark, data_dir), _params(spark, data_dir))
 
 
 def top_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cheapest configurations of each campaign (mean over instances of the mean cost per instance)."""
     return RN.top_configs(_runs(spark, data_dir), 5)
 
 
 def settings_of_top_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full effective settings of each campaign's five best configurations, ready to rerun."""
     return RN.settings_of_top_configs(_runs(spark, data_dir), _params(spark, data_dir), 5)
 
 
 def config_instance_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and mean cost of each configuration on each instance: the table a race compares."""
     return RN.config_instance_costs(_runs(spark, data_dir))
 
 
 def config_mean_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rank of each configuration over the instances it ran on, ties sharing their average position."""
     return RN.config_mean_ranks(_runs(spark, data_dir))
 
 
 def best_config_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best configuration of each campaign as known at the end of each run day."""
     return RN.best_config_over_time(_runs(spark, data_dir))
 
 
 def failure_rate_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, failures and failure share of each configuration per campaign."""
     return RN.failure_rate_by_config(_runs(spark, data_dir))
 
 
 def runs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, failures and busy seconds per scenario and run day."""
     return RN.runs_per_day(_runs(spark, data_dir))
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of vital figures per campaign: configurations, instances, runs, failures and time span."""
     return RN.campaign_summary(_runs(spark, data_dir))
 
 
 def instance_split_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cost of each configuration on training versus test instances."""
     return RN.instance_split_costs(_runs(spark, data_dir), load(spark, data_dir, "run_instances"))
 
 
 def cost_by_setting_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, failures and mean successful seconds per scenario, setting and effective value."""
     return RN.cost_by_setting_value(_runs(spark, data_dir), _params(spark, data_dir))
 
 
 def run_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's recorded total agrees with its timestamps and status."""
     return RN.run_total_check(_runs(spark, data_dir))
 
 
 def tuning_gain_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much cheaper each campaign's best configuration is than its all-defaults configuration."""
     return RN.tuning_gain(_runs(spark, data_dir))
 
 
 def approx_run_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of successful run seconds per scenario."""
     return RN.approx_run_time_quantiles(_runs(spark, data_dir))
 
 

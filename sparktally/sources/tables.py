@@ -68,6 +68,7 @@ def _new_snapshot(spark: SparkSession, table: str) -> str:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog holds ``table`` (``db.name`` or a name in the current database)."""
     db, name = _split_name(spark, table)
     return spark.catalog.tableExists(f"`{db}`.`{name}`")
 
