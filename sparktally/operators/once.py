@@ -22,16 +22,8 @@ def evaluated_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame
 def with_non_null(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     """``keep`` columns plus ``exprs``, for the rows where no expression is null.
 
-    Catalyst pushes a filter beneath the projection that computes its
-    columns, substituting the expressions, so a costly parse or regular
-    expression would run again inside the filter. Building the values inside
-    a generator (``inline`` over a one-element array, emptied when a value is
-    null) evaluates each expression once per row.
+    The expressions are computed once per row by ``evaluated_once``; the null
+    check stays above the generator, where it reads the computed values.
     """
-    names = list(exprs)
-    row = F.struct(*[exprs[n].alias(n) for n in names])
-
-    def complete(r: Column) -> Column:
-        return reduce(lambda a, b: a & b, [r[n].isNotNull() for n in names])
-
-    return df.select(*keep, F.inline(F.filter(F.array(row), complete)))
+    complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in exprs])
+    return evaluated_once(df, keep, **exprs).where(complete)

@@ -58,11 +58,11 @@ def meaningful_words(lines: DataFrame, stop_words: DataFrame | list[str]) -> Dat
     Normalising before counting lets names that differ only in case or in
     space versus underscore add up under one key.
     """
-    words = lines.select(
+    pieces = lines.select(
         T.source_key("source").alias("source"),
-        F.explode(T.clean_tokens("line")).alias("word"),
+        F.explode(F.split(F.lower(T.clean_text("line")), T.TOKEN_SEPARATORS)).alias("word"),
     )
-    return remove_stop_words(words, stop_words)
+    return remove_stop_words(pieces.where(F.col("word") != ""), stop_words)
 
 
 def word_count_by_source(lines: DataFrame, stop_words: DataFrame | list[str]) -> DataFrame:
@@ -85,7 +85,8 @@ def word_count_raw(lines: DataFrame) -> DataFrame:
     Tokens are only lower-cased: punctuation, stop words and the original file
     name are kept.
     """
-    words = lines.select("source", F.explode(T.raw_tokens("line")).alias("word"))
+    pieces = lines.select("source", F.explode(F.split("line", T.TOKEN_SEPARATORS)).alias("piece"))
+    words = pieces.where(F.col("piece") != "").select("source", F.lower("piece").alias("word"))
     counts = words.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select("word", "count", "source")
 
