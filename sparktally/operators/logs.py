@@ -247,21 +247,42 @@ def lines_without_address(lines: DataFrame) -> DataFrame:
     )
 
 
-def repeated_log_lines(lines: DataFrame) -> DataFrame:
-    """Lines equal to the line right before them in the same file.
+# Files are ordered in blocks of this many line numbers; a block is the
+# largest group any single task orders.
+REPEAT_BLOCK_LINES = 100_000
 
-    Each line is joined to its predecessor on ``(instance, file_name,
-    line_no - 1)``; the join spreads a very large file over many tasks, where a
-    per-file window would sort it in one. Blank lines never qualify.
+
+def repeated_log_lines(lines: DataFrame, block: int = REPEAT_BLOCK_LINES) -> DataFrame:
+    """Lines equal to the line right before them (next lower ``line_no``) in the same file.
+
+    Lines are compared with their predecessor by ``lag`` inside blocks of
+    ``block`` line numbers, so a very large file is spread over many tasks
+    and the table is shuffled once. The first line of a block takes the last
+    line of the nearest earlier non-empty block from a small per-block table,
+    joined on the same keys the window already partitioned by. Blank lines
+    never qualify.
     """
-    current = lines.where(F.trim(F.col("line"), F.lit(" \t\n\r\x0b\x0c")) != "").select(
-        "line_id", "instance", "file_name", "line_no", "line"
+    file_keys = ["instance", "file_name"]
+    rows = lines.select(
+        "line_id", *file_keys, "line_no", "line", F.floor(F.col("line_no") / block).alias("__block")
+    )
+    in_block = Window.partitionBy(*file_keys, "__block").orderBy("line_no")
+    whole_block = Window.partitionBy(*file_keys, "__block")
+    with_prev = rows.select(
+        "*",
+        F.lag("line").over(in_block).alias("__prev"),
+        F.max("line_no").over(whole_block).alias("__block_end"),
     )
-    previous = lines.select(
-        "instance", "file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("__prev")
+    # The last line of each block, one row per block, from the same shuffle.
+    block_last = with_prev.where(F.col("line_no") == F.col("__block_end")).select(
+        *file_keys, "__block", F.col("line").alias("__last")
     )
-    joined = current.join(previous, ["instance", "file_name", "line_no"])
-    return joined.where(F.col("line") == F.col("__prev")).select("line_id", "instance", "file_name", "line_no")
+    earlier = Window.partitionBy(*file_keys).orderBy("__block")
+    carried = block_last.select(*file_keys, "__block", F.lag("__last").over(earlier).alias("__carry"))
+    joined = with_prev.join(carried, [*file_keys, "__block"], "left")
+    previous = F.coalesce(F.col("__prev"), F.col("__carry"))
+    blank = F.trim(F.col("line"), F.lit(" \t\n\r\x0b\x0c")) == ""
+    return joined.where(~blank & (F.col("line") == previous)).select("line_id", *file_keys, "line_no")
 
 
 def hit_count_changes(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -23,6 +23,14 @@ def test_repeated_lines_need_the_previous_line_and_text(spark):
     assert got == [2]
 
 
+def test_repeats_across_blocks_and_gaps(spark):
+    rows = [("t", "f", n, text) for n, text in
+            [(1, "a"), (2, "b"), (3, "b"), (4, "c"), (5, "c"), (9, "c"), (10, "d"), (25, "d"), (26, " ")]]
+    for block in (1, 2, 4, 100):
+        got = sorted(r.line_no for r in LG.repeated_log_lines(_access(spark, rows), block).collect())
+        assert got == [3, 5, 9, 25], block
+
+
 def test_replay_applies_training_then_test_in_name_order(spark):
     rows = [("test_01", "x.txt", 1, "1.1.1.1"), ("train_02", "x.txt", 1, "1.1.1.1"), ("train_02", "x.txt", 2, "1.1.1.1"),
             ("train_01", "x.txt", 1, "2.2.2.2"), ("other", "x.txt", 1, "3.3.3.3")]
