@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparktally.functions.runlog import FAILED_RUN_COST
 from sparktally.operators import logs as LG
 from sparktally.plans.common import hit_table, load, output_path, workspace
+from sparktally.sources.readers import scan_delimited_log, scan_text_glob
 from sparktally.sources.tables import (
     export_csv,
     read_table,
@@ -56,6 +57,30 @@ def log_ip_hits_job(spark: SparkSession, data_dir: str, database: str | None = N
     return upsert_hits(batch, table, output_path(spark, db, "ip_info"), f"{db}.ip_hits_batch")
 
 
+def log_ip_hits_over_files(spark: SparkSession, input_dir: str, hit_table_name: str, attributes_path: str,
+                           batch_table: str) -> DataFrame:
+    """``log_ip_hits_job`` over a directory of log files: every ``*.txt`` file is read.
+
+    ``input_dir`` may be a glob over several input directories. Returns the
+    stored batch of counts.
+    """
+    lines = scan_text_glob(spark, input_dir, "*.txt")
+    hits = LG.extract_first_ip(lines)
+    batch = hits.groupBy(F.col("ip").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    return upsert_hits(batch, hit_table_name, attributes_path, batch_table)
+
+
+def log_records_ingest_over_files(spark: SparkSession, input_dir: str, logs_table: str) -> DataFrame:
+    """Append the positional ``(ip, time)`` records of every log file in ``input_dir`` to ``logs_table``.
+
+    The files are read by Spark's CSV reader with a space separator and
+    double-quote quoting; like that reader, it skips lines holding only
+    whitespace.
+    """
+    table_append(LG.records_from_fields(scan_delimited_log(spark, input_dir)), logs_table)
+    return read_table(spark, logs_table)
+
+
 def apply_settings(spark: SparkSession, settings: dict[str, str] | None) -> dict[str, str | None]:
     """Set the tuner's settings that a running session accepts.
 

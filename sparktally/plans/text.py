@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparktally.operators import text as TX
 from sparktally.plans.common import load, workspace
-from sparktally.sources.tables import table_overwrite
+from sparktally.sources.readers import scan_text_with_source
+from sparktally.sources.tables import read_table, table_overwrite
 
 
 def _books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,6 +31,20 @@ def corpus_word_count_job(spark: SparkSession, data_dir: str, database: str | No
     return stored
 
 
+def corpus_word_count_over_files(spark: SparkSession, corpus_dir: str, stop_words: DataFrame | list[str],
+                                 database: str) -> DataFrame:
+    """``corpus_word_count_job`` over a directory of text files, one source per file.
+
+    Every file is read in one scan and tagged with its literal base name, so
+    the corpus is counted with one shuffle whatever the number of files.
+    """
+    per_source = f"{database}.word_count_source"
+    table_overwrite(TX.word_count_by_source(scan_text_with_source(spark, corpus_dir), stop_words), per_source)
+    stored = read_table(spark, per_source)
+    table_overwrite(TX.word_count_total(stored), f"{database}.word_count")
+    return stored
+
+
 def raw_word_count_job(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Count raw lower-cased tokens per original file and store them as ``wordcount``."""
     db = workspace(spark, database)
