@@ -20,12 +20,22 @@ def drop_blank_tokens(df: DataFrame, col: str = "word") -> DataFrame:
     return df.na.drop().where(F.col(col) != "")
 
 
-def remove_stop_words(df: DataFrame, stop_words: DataFrame | list[str], col: str = "word") -> DataFrame:
+def default_stop_words() -> list[str]:
+    """Spark's English stop list, used when no list is given."""
+    from pyspark.ml.feature import StopWordsRemover
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
+def remove_stop_words(df: DataFrame, stop_words: DataFrame | list[str] | None = None,
+                      col: str = "word") -> DataFrame:
     """Drop tokens equal to a stop-list entry.
 
     A list becomes an ``IN`` set; a table is applied as a left anti join,
-    broadcast when its size is proven small.
+    broadcast when its size is proven small. Without a list, Spark's English
+    stop list is used.
     """
+    if stop_words is None:
+        stop_words = default_stop_words()
     if isinstance(stop_words, list):
         return df.where(~F.col(col).isin(stop_words)) if stop_words else df
     stops = stop_words.select(F.col(stop_words.columns[0]).alias("__stop")).where(F.col("__stop").isNotNull())
@@ -52,7 +62,7 @@ def add_word_key(df: DataFrame) -> DataFrame:
     return df.withColumn("index_wordcount", F.concat_ws("_", "source", "word"))
 
 
-def meaningful_words(lines: DataFrame, stop_words: DataFrame | list[str]) -> DataFrame:
+def meaningful_words(lines: DataFrame, stop_words: DataFrame | list[str] | None = None) -> DataFrame:
     """``(source, word)`` per cleaned, non-stop token; sources normalised first.
 
     Normalising before counting lets names that differ only in case or in
@@ -65,7 +75,7 @@ def meaningful_words(lines: DataFrame, stop_words: DataFrame | list[str]) -> Dat
     return remove_stop_words(pieces.where(F.col("word") != ""), stop_words)
 
 
-def word_count_by_source(lines: DataFrame, stop_words: DataFrame | list[str]) -> DataFrame:
+def word_count_by_source(lines: DataFrame, stop_words: DataFrame | list[str] | None = None) -> DataFrame:
     """Cleaned, non-stop word counts per normalised source.
 
     Output: ``(word, count, source, index_wordcount)``.

@@ -74,3 +74,17 @@ def test_name_map_groups_names_sharing_a_key(spark):
     assert rows["My Book.txt"] == ("my_book.txt", 2, 2)
     assert rows["my_book.txt"] == ("my_book.txt", 1, 2)
     assert rows["b+c.txt"] == ("b+c.txt", 2, 1)
+
+
+def test_default_stop_list_is_sparks_english_list(spark, data_root):
+    import os
+
+    from sparktally.plans.common import load
+    words = TX.default_stop_words()
+    assert "the" in words and "don't" in words
+    table = {r.word for r in load(spark, os.path.join(data_root, "sf0.001"), "stop_words").collect()}
+    # Entries with an apostrophe can never match a cleaned token; the others overlap heavily.
+    plain = {w for w in words if "'" not in w}
+    assert len(plain & table) >= 0.8 * len({w for w in table if "'" not in w})
+    got = {r.word for r in TX.word_count_by_source(_lines(spark)).collect()}
+    assert "the" not in got and "whale" in got
