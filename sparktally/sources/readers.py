@@ -7,7 +7,7 @@ out as ``<folder>/<name>.parquet`` or a catalog table name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.records import LOG_FIELDS_SCHEMA
@@ -84,6 +84,38 @@ def scan_text_with_source(spark: SparkSession, path: str, glob: str | None = Non
     return lines.select(file_base_name().alias("source"), F.col("value").alias("line"))
 
 
+def scan_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
+                        recursive: bool = True) -> DataFrame:
+    """Lines of every file under ``path`` with their 1-based position: ``(file, line_no, line)``.
+
+    ``file`` is the file's full path. Text scans carry no line index, so each
+    line is tagged with its file block's start offset and an id that grows
+    with the scan inside a task. A small per-block table (one row per file
+    block) then gives each block's first line number, and a line's number is
+    that plus its position inside the block. No task has to order a whole
+    file. The tagged lines are checkpointed (in the session's checkpoint
+    folder) first, so that both uses see the same ids. With ``recursive``,
+    files in nested folders are read too.
+    """
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    raw = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__id"),
+        F.col("value").alias("line"),
+    ).checkpoint()
+    blocks = raw.groupBy("file", "__start").agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
+    earlier = Window.partitionBy("file").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "file", "__start", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset")
+    )
+    numbered = raw.join(offsets, ["file", "__start"])
+    line_no = F.col("__offset") + (F.col("__id") - F.col("__first")) + 1
+    return numbered.select("file", line_no.alias("line_no"), "line")
+
+
 def scan_delimited_log(spark: SparkSession, path: str) -> DataFrame:
     """Headerless, space-separated log records as five positional strings ``_c0.._c4``."""
     return spark.read.schema(LOG_FIELDS_SCHEMA).option("sep", " ").csv(path)

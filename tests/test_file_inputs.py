@@ -60,3 +60,39 @@ def test_log_records_over_files_skip_empty_and_whitespace_lines(spark, tmp_path)
     got = logs.log_records_ingest_over_files(spark, str(tmp_path / "logs" / "d"), f"{db}.logs")
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
         [("1.2.3.4", "t1"), ("9.9.9.9", "t2"), (None, None)], key=repr)
+
+
+def test_numbered_lines_follow_file_order_across_splits(spark, tmp_path):
+    from sparktally.sources.readers import scan_numbered_lines
+    folder = tmp_path / "sheets"
+    texts = {f"s{i}.txt": [f"line {i}-{n} " + "x" * (n % 7) for n in range(1, 400 + 50 * i)] for i in range(3)}
+    texts["empty.txt"] = []
+    for name, lines in texts.items():
+        _write_files(str(folder), [(name, line) for line in lines] or [])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = scan_numbered_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file), {})[r.line_no] = r.line
+    for name, lines in texts.items():
+        if lines:
+            assert by_file[name] == {n: line for n, line in enumerate(lines, start=1)}
+
+
+def test_timing_report_over_files_equals_report_over_table(spark, data_root, tmp_path):
+    from sparktally.operators import timings as TM
+    from sparktally.plans import timings
+    data_dir = os.path.join(data_root, "sf0.01")
+    sheets = load(spark, data_dir, "timing_sheets").orderBy("sheet", "line_no")
+    _write_files(str(tmp_path / "results"), [(r.sheet, r.line) for r in sheets.collect()])
+    db = workspace(spark, None)
+    root = "file:" + str(tmp_path / "results") + "/"
+    got = sorted((r.sheet.removeprefix(root), r.Classification, round(r.Value, 9))
+                 for r in timings.timing_report_over_files(spark, str(tmp_path / "results"), db).collect())
+    want = sorted((r.sheet, r.Classification, round(r.Value, 9))
+                  for r in TM.sheet_means(TM.label_sections(sheets)).collect())
+    assert got == want
