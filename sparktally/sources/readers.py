@@ -66,7 +66,7 @@ def scan_text_glob(spark: SparkSession, path: str, glob: str = "*.txt") -> DataF
 
 
 def file_base_name(metadata_name: str = "_metadata.file_name"):
-    """Literal file name from Spark's percent-encoded ``_metadata.file_name``."""
+    """Literal file name (or path) from Spark's percent-encoded ``_metadata`` field."""
     encoded = F.replace(F.col(metadata_name), F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded)
 
@@ -101,7 +101,7 @@ def scan_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+        file_base_name("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("__start"),
         F.monotonically_increasing_id().alias("__id"),
         F.col("value").alias("line"),
@@ -116,6 +116,19 @@ def scan_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
     return numbered.select("file", line_no.alias("line_no"), "line")
 
 
+def scan_run_log_lines(spark: SparkSession, path: str, campaign: str, scenario: str,
+                       glob: str | None = None) -> DataFrame:
+    """One campaign's day files as run-log rows: ``(campaign, scenario, file_name, line_no, line)``."""
+    lines = scan_numbered_lines(spark, path, glob)
+    return lines.select(
+        F.lit(campaign).alias("campaign"),
+        F.lit(scenario).alias("scenario"),
+        F.regexp_extract("file", r"[^/]*$", 0).alias("file_name"),
+        "line_no",
+        "line",
+    )
+
+
 def scan_delimited_log(spark: SparkSession, path: str) -> DataFrame:
     """Headerless, space-separated log records as five positional strings ``_c0.._c4``."""
     return spark.read.schema(LOG_FIELDS_SCHEMA).option("sep", " ").csv(path)

@@ -96,3 +96,29 @@ def test_timing_report_over_files_equals_report_over_table(spark, data_root, tmp
     want = sorted((r.sheet, r.Classification, round(r.Value, 9))
                   for r in TM.sheet_means(TM.label_sections(sheets)).collect())
     assert got == want
+
+
+def test_run_log_over_files_equals_run_log_table(spark, data_root, tmp_path):
+    from sparktally.operators import runs as RN
+    from sparktally.sources.readers import scan_run_log_lines
+    data_dir = os.path.join(data_root, "odd")
+    table = load(spark, data_dir, "run_log")
+    campaign, scenario = table.select("campaign", "scenario").orderBy("campaign").first()
+    rows = table.where(f"campaign = '{campaign}'").orderBy("file_name", "line_no").collect()
+    _write_files(str(tmp_path / campaign), [(r.file_name, r.line) for r in rows])
+    from_files = scan_run_log_lines(spark, str(tmp_path / campaign), campaign, scenario)
+    # The table repeats whole day files, so positions in the written files are the line numbers.
+    positions, expected = {}, []
+    for r in rows:
+        positions[r.file_name] = positions.get(r.file_name, 0) + 1
+        expected.append((campaign, scenario, r.file_name, positions[r.file_name], r.line))
+    assert _rows(from_files) == sorted(expected)
+    assert _rows(RN.run_costs(RN.runs(from_files))) == _rows(RN.run_costs(RN.runs(
+        table.where(f"campaign = '{campaign}'"))))
+
+
+def test_numbered_lines_decode_file_names(spark, tmp_path):
+    from sparktally.sources.readers import scan_numbered_lines
+    _write_files(str(tmp_path / "d"), [("My Book+1.txt", "a"), ("My Book+1.txt", "b")])
+    got = sorted((os.path.basename(r.file), r.line_no, r.line) for r in scan_numbered_lines(spark, str(tmp_path / "d")).collect())
+    assert got == [("My Book+1.txt", 1, "a"), ("My Book+1.txt", 2, "b")]
