@@ -169,6 +169,25 @@ def daily_distinct_ips(lines: DataFrame) -> DataFrame:
     )
 
 
+def busiest_address_per_day(lines: DataFrame) -> DataFrame:
+    """Each day's busiest client address and its share of the day's records.
+
+    Output ``(day, requests, top_ip, top_requests, top_share)`` over records
+    with an address and a parseable time; ties go to the lower address text.
+    Counts per (day, address) are pre-aggregated before the per-day pick.
+    """
+    recs = timed_records(lines).select(F.to_date("ts").alias("day"), "ip")
+    per_pair = recs.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("n"))
+    best = per_pair.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("ip"))).alias("__top"),
+    )
+    return best.select(
+        "day", "requests", F.col("__top.ip").alias("top_ip"), (-F.col("__top.neg")).alias("top_requests"),
+        (-F.col("__top.neg") / F.col("requests")).alias("top_share"),
+    )
+
+
 def approx_distinct_ips_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Requests (exact) and a HyperLogLog++ estimate of distinct valid addresses per day."""
     return valid_daily_records(lines).groupBy("day").agg(

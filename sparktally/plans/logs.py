@@ -259,6 +259,11 @@ def daily_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.daily_distinct_ips(_access(spark, data_dir))
 
 
+def crawler_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's busiest client address and its share of the day's records, to watch a crawler's weight."""
+    return LG.busiest_address_per_day(_access(spark, data_dir))
+
+
 def approx_distinct_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day and an estimate of its distinct valid client addresses (about 1% error)."""
     return LG.approx_distinct_ips_per_day(_access(spark, data_dir))

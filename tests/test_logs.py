@@ -78,3 +78,23 @@ def test_instance_run_applies_and_restores_settings(spark, data_root):
     assert 0 < cost < 100000000
     assert table.count() > 0
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_busiest_address_per_day_matches_brute_force(spark):
+    import collections
+    # Made-up log lines for the test.
+    lines = [f"w GET {ip}\tu - 2026-03-0{d}T10:00:00 \"/\" 200 1 \"-\"" for d, ip in
+             [(1, "1.1.1.1"), (1, "1.1.1.1"), (1, "2.2.2.2"), (2, "3.3.3.3"), (2, "2.2.2.2"), (2, "bad"), (3, "9.9.9.9")]]
+    lines += ["w GET 4.4.4.4\tu - not-a-time", "   "]
+    rows = [("t", "a.txt", i + 1, line) for i, line in enumerate(lines)]
+    got = {str(r.day): (r.requests, r.top_ip, r.top_requests, r.top_share)
+           for r in LG.busiest_address_per_day(_access(spark, rows)).collect()}
+    per_day = collections.defaultdict(collections.Counter)
+    for d, ip in [(1, "1.1.1.1"), (1, "1.1.1.1"), (1, "2.2.2.2"), (2, "3.3.3.3"), (2, "2.2.2.2"), (2, "bad"), (3, "9.9.9.9")]:
+        per_day[f"2026-03-0{d}"][ip] += 1
+    want = {}
+    for day, counts in per_day.items():
+        top = min(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        total = sum(counts.values())
+        want[day] = (total, top[0], top[1], top[1] / total)
+    assert got == want
