@@ -212,13 +212,15 @@ def _domain_array(params: DataFrame) -> Column:
     return params.agg(F.collect_list(fields).alias("a")).scalar()
 
 
-def effective_settings(runs_df: DataFrame, params: DataFrame) -> DataFrame:
+def effective_settings(runs_df: DataFrame, params: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Every run's value for every setting: the recorded non-null value, else the default.
 
-    Output: ``(campaign, instance_id, configuration_id, setting, flag, value, is_default)``;
-    exactly one row per run and parameter-table row.
+    Output: ``(campaign, instance_id, configuration_id, setting, flag, value,
+    is_default)`` plus any ``carry`` columns of the run; exactly one row per
+    run and parameter-table row.
     """
-    expanded = runs_df.select(*RUN_KEY, "parameters", F.explode(_domain_array(params)).alias("d"))
+    carry = carry or []
+    expanded = runs_df.select(*RUN_KEY, *carry, "parameters", F.explode(_domain_array(params)).alias("d"))
     recorded = F.try_element_at(F.col("parameters"), F.col("d.flag"))
     return expanded.select(
         *RUN_KEY,
@@ -226,6 +228,7 @@ def effective_settings(runs_df: DataFrame, params: DataFrame) -> DataFrame:
         F.col("d.flag").alias("flag"),
         F.coalesce(recorded, F.col("d.default_value")).alias("value"),
         recorded.isNull().alias("is_default"),
+        *carry,
     )
 
 
@@ -366,12 +369,15 @@ def instance_split_costs(runs_df: DataFrame, run_instances: DataFrame) -> DataFr
 
 
 def cost_by_setting_value(runs_df: DataFrame, params: DataFrame) -> DataFrame:
-    """Runs, failures and mean successful seconds per scenario, setting and value."""
-    outcome = with_cost(runs_df).select(*RUN_KEY, "scenario", "execution_status", "seconds")
-    settings = effective_settings(runs_df, params).select(*RUN_KEY, "setting", "value")
-    joined = settings.join(outcome, RUN_KEY)
+    """Runs, failures and mean successful seconds per scenario, setting and value.
+
+    Each run's outcome is carried through its expansion into settings, so no
+    join back to the runs is needed.
+    """
+    outcome = with_cost(runs_df)
+    settings = effective_settings(outcome, params, carry=["scenario", "execution_status", "seconds"])
     ok = F.coalesce(F.col("execution_status"), F.lit(False))
-    return joined.groupBy("scenario", "setting", "value").agg(
+    return settings.groupBy("scenario", "setting", "value").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(failed()).alias("failures"),
         F.avg(F.when(ok, F.col("seconds"))).alias("mean_seconds"),
