@@ -307,10 +307,8 @@ def settings_of_top_configs(runs_df: DataFrame, params: DataFrame, k: int = 5) -
         F.min_by(F.struct("instance_id", "parameters"), "instance_id").alias("__r")
     ).select("campaign", "configuration_id", "__r.instance_id", "__r.parameters")
     chosen = first_run.join(top, ["campaign", "configuration_id"])
-    settings = effective_settings(chosen, params)
-    return settings.join(top, ["campaign", "configuration_id"]).select(
-        "campaign", "configuration_id", "rank", "setting", "value", "is_default"
-    )
+    settings = effective_settings(chosen, params, carry=["rank"])
+    return settings.select("campaign", "configuration_id", "rank", "setting", "value", "is_default")
 
 
 def config_mean_ranks(runs_df: DataFrame) -> DataFrame:
