@@ -130,3 +130,9 @@ def test_restartable_ingest_stores_each_valid_line_once(spark, data_root):
     _run_twice(spark, start, landing, "run_log", run_log.unionByName(run_log))
     stored = spark.read.schema(S.restartable_run_schema()).parquet(runs_path)
     assert_same_rows(stored, data_dir, S.RESTARTABLE_RUNS_SQL)
+
+
+def test_hourly_stream_query_equals_the_batch_report(spark, data_root):
+    from sparktally.plans import logs
+    data_dir = os.path.join(data_root, "sf0.01")
+    assert _rows(S.stream_requests_per_ip_hour(spark, data_dir)) == _rows(logs.requests_per_ip_hour(spark, data_dir))
