@@ -120,3 +120,19 @@ def test_published_samples_reproduce_published_means(spark, tmp_path):
     for config, published in PUBLISHED_MEANS.items():
         shown = len(published.split(".")[1])
         assert round(means[config], shown) == float(published)
+
+
+def test_typed_samples_and_quarantine_add_up_to_the_input(spark, data_root):
+    import os
+
+    from sparktally.plans import timings
+    from sparktally.plans.common import load, workspace
+    from sparktally.sources.tables import read_table
+    data_dir = os.path.join(data_root, "odd")
+    db = workspace(spark, None)
+    typed = timings.timing_samples_typed(spark, data_dir, db).count()
+    quarantined = read_table(spark, f"{db}.timing_samples_quarantine").count()
+    assert typed + quarantined == load(spark, data_dir, "timing_samples").count()
+    labelled = timings.label_sections(spark, data_dir, db)
+    rejected = {r.sheet for r in read_table(spark, f"{db}.rejected_sheets").collect()}
+    assert not rejected & {r.sheet for r in labelled.select("sheet").distinct().collect()}
