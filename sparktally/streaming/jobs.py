@@ -70,13 +70,36 @@ def start_ip_hit_counts(lines: DataFrame, result_table: str, stored_table: str,
     return _start(counts, checkpoint, "update", available_now, _upsert_into(result_table, ["word"], [stored_table]))
 
 
+# Source buckets of the live word-count table; a micro-batch rewrites only the
+# buckets of the sources it holds.
+WORD_COUNT_BUCKETS = 64
+
+
+def _add_word_counts(table: str, buckets: int):
+    """Micro-batch sink: add the batch's words per source into the source buckets of ``table``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
+        delta = delta.withColumn("bucket", F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("int"))
+        table_add_by_partition(delta, table, ["source", "word"], "count", "bucket", batch_id)
+    return sink
+
+
+def word_counts_from_live_table(live: DataFrame) -> DataFrame:
+    """``(word, count, source, index_wordcount)`` from the live word-count table."""
+    return TX.add_word_key(live.select("word", "count", "source")).select("word", "count", "source", "index_wordcount")
+
+
 def start_word_counts_by_source(lines: DataFrame, stop_words: DataFrame, result_table: str, checkpoint: str,
-                                available_now: bool = False) -> StreamingQuery:
-    """Keep cleaned, non-stop word counts per normalised source current."""
+                                available_now: bool = False, buckets: int = WORD_COUNT_BUCKETS) -> StreamingQuery:
+    """Keep cleaned, non-stop word counts per normalised source current.
+
+    The stream keeps no state: each micro-batch counts its own words and adds
+    them into the source buckets of ``result_table`` it touches, so neither
+    state nor the write per batch grows with the whole corpus. Read the
+    counts with ``word_counts_from_live_table``.
+    """
     words = TX.meaningful_words(lines.select("source", "line"), stop_words)
-    counts = TX.add_word_key(words.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count")))
-    counts = counts.select("word", "count", "source", "index_wordcount")
-    return _start(counts, checkpoint, "update", available_now, _upsert_into(result_table, ["source", "word"]))
+    return _start(words, checkpoint, "append", available_now, _add_word_counts(result_table, buckets))
 
 
 def _add_hourly_requests(table: str):
@@ -178,7 +201,7 @@ def stream_word_counts_by_source(spark: SparkSession, data_dir: str, database: s
     result = f"{db}.word_count_source_live"
     ckpt = output_path(spark, db, "_checkpoints/word_counts")
     _finish([start_word_counts_by_source(lines, load(spark, data_dir, "stop_words"), result, ckpt, True)])
-    return read_table(spark, result)
+    return word_counts_from_live_table(read_table(spark, result))
 
 
 def stream_requests_per_ip_hour(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

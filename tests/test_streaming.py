@@ -66,7 +66,8 @@ def test_word_counts_survive_restart(spark, data_root):
         return S.start_word_counts_by_source(stream, stops, f"{db}.words", ckpt, available_now=True)
 
     _run_twice(spark, start, landing, "book_lines", lines)
-    assert _rows(read_table(spark, f"{db}.words")) == _rows(TX.word_count_by_source(lines, stops))
+    live = S.word_counts_from_live_table(read_table(spark, f"{db}.words"))
+    assert _rows(live) == _rows(TX.word_count_by_source(lines, stops))
 
 
 def test_requests_per_hour_survive_restart(spark, data_root):
