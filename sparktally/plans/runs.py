@@ -270,7 +270,7 @@ AUDIT_RUN_PARAMS_SQL = TRACKED_RUNS_CTE + _ENTRIES + r"""
            CASE WHEN d.unit IS NOT NULL AND ends_with(s.value, d.unit)
                 THEN left(s.value, length(s.value) - length(d.unit)) ELSE s.value END AS bare
     FROM settings s LEFT JOIN param_domains d USING (flag)
-), judged AS (
+), classified_rows AS (
     SELECT campaign, instance_id, configuration_id, flag, value,
            CASE WHEN kind IS NULL THEN 'unknown'
                 WHEN kind = 'integer' AND NOT regexp_full_match(bare, '-?[0-9]+') THEN 'bad_type'
@@ -281,7 +281,7 @@ AUDIT_RUN_PARAMS_SQL = TRACKED_RUNS_CTE + _ENTRIES + r"""
            END AS problem
     FROM checked
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM classified_rows WHERE problem IS NOT NULL
 """
 
 TOP_CONFIGS_SQL = TRACKED_RUNS_CTE + _CONFIG_MEANS + """
@@ -441,7 +441,7 @@ WITH objects AS (
            json_extract_string(obj, '$.begin') AS b, json_extract_string(obj, '$.end') AS e,
            json_extract_string(obj, '$.total') AS t
     FROM objects
-), judged AS (
+), classified_rows AS (
     SELECT campaign, file_name, line_no, line,
            CASE WHEN trim(line) = '' THEN 'empty'
                 WHEN obj IS NULL THEN 'not_a_json_object'
@@ -455,5 +455,5 @@ WITH objects AS (
            END AS reason
     FROM fields
 )
-SELECT campaign, file_name, line_no, reason, line FROM judged WHERE reason IS NOT NULL
+SELECT campaign, file_name, line_no, reason, line FROM classified_rows WHERE reason IS NOT NULL
 """
