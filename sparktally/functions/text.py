@@ -39,6 +39,18 @@ def clean_tokens(c: str | Column) -> Column:
     return split_tokens(F.lower(clean_text(c)))
 
 
+def clean_token_pieces(c: str | Column) -> Column:
+    """Cleaned, lower-cased tokens, split so that only an empty line gives an empty piece.
+
+    Runs of separators become one space and the line's outer separators are
+    dropped before splitting, so positions count non-empty tokens without a
+    higher-order filter (which would leave whole-stage code generation).
+    """
+    text = F.lower(clean_text(c))
+    single = F.regexp_replace(text, f"{TOKEN_SEPARATORS}+", " ")
+    return F.split(F.regexp_replace(single, "^ | $", ""), " ")
+
+
 def raw_tokens(c: str | Column) -> Column:
     """Array of raw tokens, each lower-cased, punctuation kept."""
     return F.transform(split_tokens(c), lambda t: F.lower(t))

@@ -111,10 +111,10 @@ def union_counts(*frames: DataFrame) -> DataFrame:
 
 def token_rows(lines: DataFrame) -> DataFrame:
     """``(line_id, position, word)``: cleaned tokens with their 1-based position in the line."""
-    return lines.select(
-        "line_id",
-        F.posexplode(T.clean_tokens("line")).alias("position", "word"),
-    ).select("line_id", (F.col("position") + 1).cast("bigint").alias("position"), "word")
+    pieces = lines.select("line_id", F.posexplode(T.clean_token_pieces("line")).alias("position", "word"))
+    return pieces.where(F.col("word") != "").select(
+        "line_id", (F.col("position") + 1).cast("bigint").alias("position"), "word"
+    )
 
 
 def source_name_map(lines: DataFrame) -> DataFrame:

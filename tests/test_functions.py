@@ -180,3 +180,13 @@ def test_ip_info_on_invalid_modes(spark):
     except Exception:
         raised = True
     assert raised
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(text_chars, max_size=25).map("".join), min_size=1, max_size=30))
+def test_token_positions_follow_python(spark, lines):
+    from sparktally.operators.text import token_rows
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id long, line string")
+    got = sorted((r.line_id, r.position, r.word) for r in token_rows(df).collect())
+    want = sorted((i, p, w) for i, s in enumerate(lines) for p, w in enumerate(_python_clean_tokens(s), start=1))
+    assert got == want
