@@ -136,3 +136,10 @@ def test_typed_samples_and_quarantine_add_up_to_the_input(spark, data_root):
     labelled = timings.label_sections(spark, data_dir, db)
     rejected = {r.sheet for r in read_table(spark, f"{db}.rejected_sheets").collect()}
     assert not rejected & {r.sheet for r in labelled.select("sheet").distinct().collect()}
+
+
+def test_scenario_matrix_ignores_other_scenarios(spark):
+    rows = [("s", "all", "1", 10.0), ("s", "spark", "1", 20.0), ("s", "other", "2", 5.0), ("t", "all", "1", 30.0)]
+    df = spark.createDataFrame(rows, "study string, scenario string, config string, seconds double")
+    got = [tuple(r) for r in TM.scenario_matrix(df).collect()]
+    assert got == [("1", 20.0, 20.0, None)]
