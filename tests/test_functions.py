@@ -5,7 +5,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from sparktally.functions import address as A
 from sparktally.functions import text as T
