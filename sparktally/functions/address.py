@@ -15,7 +15,7 @@ LOOSE_IPV4 = r"([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})"
 
 # One decimal part from 0 to 255 without a leading zero ("0" alone is fine).
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
-STRICT_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+STRICT_IPV4 = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 # Ranges Python 3.13's ipaddress module reports as private, as
 # (first address, last address) pairs. 192.0.0.9 and 192.0.0.10 are carved out

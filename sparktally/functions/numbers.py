@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,4 +35,4 @@ def comma_decimal_value(c: str | Column) -> Column:
 def integer_text_value(c: str | Column) -> Column:
     """bigint of text that is an optional minus and digits; null otherwise."""
     text = _col(c)
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))

@@ -14,7 +14,7 @@ LOG_FIELDS_SCHEMA = "_c0 string, _c1 string, _c2 string, _c3 string, _c4 string"
 LOG_FIELDS_OPTIONS = {"sep": " ", "quote": '"', "mode": "PERMISSIVE"}
 
 # Record time: 'YYYY-MM-DDTHH:MM:SS', optionally followed by '+00:00'.
-LOG_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(\+00:00)?$"
+LOG_TIME_PATTERN = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(\+00:00)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -23,7 +23,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_trailing_cr(c: str | Column) -> Column:
     """Remove one trailing carriage return, which belongs to the line end."""
-    return F.regexp_replace(_col(c), r"\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def log_fields(c: str | Column) -> Column:

@@ -25,7 +25,7 @@ RUN_RECORD_SCHEMA = (
 RUN_RECORD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 # Timestamps as the tuner writes them: no fraction when the microseconds are 0.
-RUN_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+RUN_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Cost the tuner assigns to a failed run, in seconds.
 FAILED_RUN_COST = 100_000_000.0

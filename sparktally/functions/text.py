@@ -48,7 +48,7 @@ def clean_token_pieces(c: str | Column) -> Column:
     """
     text = F.lower(clean_text(c))
     single = F.regexp_replace(text, f"{TOKEN_SEPARATORS}+", " ")
-    return F.split(F.regexp_replace(single, "^ | $", ""), " ")
+    return F.split(F.regexp_replace(single, r"\A | \z", ""), " ")
 
 
 def raw_tokens(c: str | Column) -> Column:

@@ -195,7 +195,7 @@ def normalize_run_params(runs_df: DataFrame, unit_suffixes: dict[str, str] | Non
     entries = _setting_entries(runs_df)
     value = F.col("value")
     for flag, unit in unit_suffixes.items():
-        stripped = F.regexp_replace(value, f"({unit})*$", "")
+        stripped = F.regexp_replace(value, f"({unit})*\\z", "")
         value = F.when(F.col("flag") == flag, F.concat(stripped, F.lit(unit))).otherwise(value)
     return entries.select(*RUN_KEY, "flag", value.alias("value"))
 
@@ -242,7 +242,7 @@ def audit_run_params(runs_df: DataFrame, params: DataFrame) -> DataFrame:
     bare = F.when(has_unit, F.expr("substring(value, 1, length(value) - length(coalesce(unit, '')))")).otherwise(
         F.col("value")
     )
-    as_int = F.when(bare.rlike(r"^-?[0-9]+$"), bare.try_cast("double"))
+    as_int = F.when(bare.rlike(r"\A-?[0-9]+\z"), bare.try_cast("double"))
     as_real = F.when(F.col("value").rlike(DECIMAL_PATTERN), F.col("value").try_cast("double"))
     problem = (
         F.when(F.col("kind").isNull(), F.lit("unknown"))

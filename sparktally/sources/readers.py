@@ -123,7 +123,7 @@ def scan_run_log_lines(spark: SparkSession, path: str, campaign: str, scenario:
     return lines.select(
         F.lit(campaign).alias("campaign"),
         F.lit(scenario).alias("scenario"),
-        F.regexp_extract("file", r"[^/]*$", 0).alias("file_name"),
+        F.regexp_extract("file", r"[^/]*\z", 0).alias("file_name"),
         "line_no",
         "line",
     )
@@ -145,7 +145,7 @@ def scan_timings(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .csv(path)
     )
-    scenario = F.regexp_replace(file_base_name(), r"\.[^.]*$", "")
+    scenario = F.regexp_replace(file_base_name(), r"\.[^.]*\z", "")
     return raw.select(scenario.alias("scenario"), "config", "tempo")
 
 

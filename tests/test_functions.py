@@ -5,6 +5,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sparktally.functions import address as A
 from sparktally.functions import text as T
@@ -189,3 +190,18 @@ def test_token_positions_follow_python(spark, lines):
     got = sorted((r.line_id, r.position, r.word) for r in token_rows(df).collect())
     want = sorted((i, p, w) for i, s in enumerate(lines) for p, w in enumerate(_python_clean_tokens(s), start=1))
     assert got == want
+
+
+def test_patterns_do_not_end_before_a_trailing_line_separator(spark):
+    from sparktally.functions.numbers import decimal_value
+    from sparktally.functions.records import parse_log_time, strip_trailing_cr
+    from sparktally.functions.runlog import run_time
+    # Java's "$" would also match before a final U+0085, U+2028 or \r\n; these must all fail.
+    row = spark.range(1).select(
+        A.is_valid_ipv4(F.lit("1.2.3.4 ")).alias("ip"),
+        decimal_value(F.lit("176.5\x85")).alias("number"),
+        run_time(F.lit("2026-03-05 10:00:00 ")).alias("begin"),
+        parse_log_time(F.lit("2026-03-05T10:00:00\x85")).alias("time"),
+        strip_trailing_cr(F.lit("a\r\x85")).alias("line"),
+    ).collect()[0]
+    assert (row.ip, row.number, row.begin, row.time, row.line) == (False, None, None, None, "a\r\x85")
