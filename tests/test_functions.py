@@ -198,9 +198,9 @@ def test_patterns_do_not_end_before_a_trailing_line_separator(spark):
     from sparktally.functions.runlog import run_time
     # Java's "$" would also match before a final U+0085, U+2028 or \r\n; these must all fail.
     row = spark.range(1).select(
-        A.is_valid_ipv4(F.lit("1.2.3.4 ")).alias("ip"),
+        A.is_valid_ipv4(F.lit("1.2.3.4\u2028")).alias("ip"),
         decimal_value(F.lit("176.5\x85")).alias("number"),
-        run_time(F.lit("2026-03-05 10:00:00 ")).alias("begin"),
+        run_time(F.lit("2026-03-05 10:00:00\n")).alias("begin"),
         parse_log_time(F.lit("2026-03-05T10:00:00\x85")).alias("time"),
         strip_trailing_cr(F.lit("a\r\x85")).alias("line"),
     ).collect()[0]
