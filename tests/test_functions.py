@@ -93,7 +93,7 @@ def _python_clean_tokens(line: str) -> list[str]:
     return [t for t in re.split(r"[ \r\n]", cleaned) if t]
 
 
-text_chars = st.sampled_from(list("aZ9 -'!,.\t\r\n  ​　\u0085\x1cé’İ—") + ["ab", "Cd"])
+text_chars = st.sampled_from(list("aZ9 -'!,.\t\r\n\xa0\u2003\u200b\u3000\u0085\x1c\xe9\u2019\u0130\u2014") + ["ab", "Cd"])
 
 
 @settings(max_examples=40, deadline=None)
