@@ -269,6 +269,28 @@ def config_instance_costs(runs_df: DataFrame) -> DataFrame:
     )
 
 
+def config_instance_wins(runs_df: DataFrame) -> DataFrame:
+    """Per campaign and configuration: instances it ran on and instances where it was cheapest.
+
+    The winner of an instance has the lowest mean cost there, ties to the
+    lower configuration id. One aggregation per instance picks the winner;
+    no configurations are paired. Output ``(campaign, configuration_id,
+    instances_run, instances_won)``.
+    """
+    per_instance = config_instance_costs(runs_df)
+    ran = per_instance.groupBy("campaign", "configuration_id").agg(F.count(F.lit(1)).alias("instances_run"))
+    winners = per_instance.groupBy("campaign", "instance").agg(
+        F.min(F.struct("mean_cost", "configuration_id")).alias("__w")
+    )
+    won = winners.groupBy("campaign", F.col("__w.configuration_id").alias("configuration_id")).agg(
+        F.count(F.lit(1)).alias("instances_won")
+    )
+    return ran.join(won, ["campaign", "configuration_id"], "left").select(
+        "campaign", "configuration_id", "instances_run",
+        F.coalesce(F.col("instances_won"), F.lit(0)).alias("instances_won"),
+    )
+
+
 def config_means(runs_df: DataFrame) -> DataFrame:
     """Per configuration: mean over instances of the mean cost per instance.
 

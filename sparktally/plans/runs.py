@@ -116,6 +116,11 @@ def config_instance_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame
     return RN.config_instance_costs(_runs(spark, data_dir))
 
 
+def config_instance_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instances each configuration ran on and won (lowest mean cost), per campaign."""
+    return RN.config_instance_wins(_runs(spark, data_dir))
+
+
 def config_mean_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rank of each configuration over the instances it ran on, ties sharing their average position."""
     return RN.config_mean_ranks(_runs(spark, data_dir))
@@ -457,3 +462,20 @@ WITH objects AS (
 )
 SELECT campaign, file_name, line_no, reason, line FROM classified_rows WHERE reason IS NOT NULL
 """
+
+CONFIG_INSTANCE_WINS_SQL = TRACKED_RUNS_CTE + """
+, per_instance AS (
+    SELECT campaign, configuration_id, instance, avg(cost) AS c FROM runs
+    GROUP BY campaign, configuration_id, instance
+), winners AS (
+    SELECT campaign, instance, configuration_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY campaign, instance ORDER BY c, configuration_id) AS k
+        FROM per_instance)
+    WHERE k = 1
+)
+SELECT p.campaign, p.configuration_id, CAST(count(*) AS BIGINT) AS instances_run,
+       CAST(count(w.instance) AS BIGINT) AS instances_won
+FROM per_instance p LEFT JOIN winners w
+  ON w.campaign = p.campaign AND w.instance = p.instance AND w.configuration_id = p.configuration_id
+GROUP BY p.campaign, p.configuration_id
+"""

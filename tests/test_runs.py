@@ -101,3 +101,14 @@ def test_ingested_parameters_keep_their_json_types(spark):
     rows = typed_run_records(classify_run_lines(_log(spark, [RUN_1, RUN_1]))).collect()
     assert len(rows) == 1
     assert rows[0].parameters == '{"seed":11,"executorMemory":"4G","driverCores":2}'
+
+
+def test_instance_wins_break_ties_by_configuration(spark):
+    def run(cfg, inst, secs):
+        return (f'{{"instance": "i{inst}", "instance_id": "{inst}{cfg}", "configuration_id": "{cfg}", '
+                f'"parameters": {{}}, "begin": "2024-01-01 12:00:00", "end": "2024-01-01 12:00:{secs:02d}", '
+                f'"total": "{secs}", "execution_status": true}}')
+    lines = [run(1, 1, 10), run(2, 1, 10), run(2, 2, 5), run(1, 2, 9), run(3, 3, 1)]
+    got = {r.configuration_id: (r.instances_run, r.instances_won)
+           for r in RN.config_instance_wins(RN.runs(_log(spark, lines))).collect()}
+    assert got == {1: (2, 1), 2: (2, 1), 3: (1, 1)}
