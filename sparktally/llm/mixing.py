@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparktally.llm.ranks import placed_in_groups
 from sparktally.llm.storage import stored
 from sparktally.sources.readers import read_folder_table
 
@@ -52,29 +53,29 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     taken more than twice. The same rows and seed give the same result.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", words.alias("size"))
-    order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
-    spread = sized.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Row ids count up inside a task, and tasks hold neighbouring ranges. So a row's place in its source
-    # is its distance from the task's first row of the source, plus the source's rows in earlier tasks.
-    row = F.monotonically_increasing_id()
-    ordered = stored(spread.select("*", row.alias("row")).withColumn("task", F.shiftright("row", 33)), "sizes")
-    shares = ordered.groupBy("source", "task").agg(
-        F.min("row").alias("first"), F.count(F.lit(1)).alias("rows"), F.sum("size").alias("words")
-    )
-    earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    shares = shares.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
-    targets = source_targets(shares.groupBy("source").agg(F.sum("words").alias("source_size")))
-    shares = shares.join(targets, shares["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    shares = shares.select(F.col("source").alias("own"), F.col("task").alias("part"), "first", "before", "source_size", "target")
-    placed = ordered.join(shares, (F.col("task") == F.col("part")) & F.col("source").eqNullSafe(F.col("own")))
+    sized = stored(docs.select("doc_id", "source", words.alias("size")), "sizes")
+    placed = placed_in_groups(sized, "source", [F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")])
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    placed = placed.join(targets.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed), F.lit("offset")), F.lit(1024)) / 1024
-    place = F.col("before") + F.col("row") - F.col("first")
-    copies = F.floor(offset + expected * (place + 1)) - F.floor(offset + expected * place)
+    copies = F.floor(offset + expected * (F.col("place") + 1)) - F.floor(offset + expected * F.col("place"))
     return placed.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
 
 
+def take(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with all their columns.
+
+    ``docs`` needs a ``doc_id`` for each document. Rows that repeat one share its
+    copies, rounded up.
+    """
+    copies = mix(docs, seed).groupBy("doc_id").agg(F.sum("copies").alias("__copies"), F.count(F.lit(1)).alias("__rows"))
+    named = copies.withColumnRenamed("doc_id", "__id")
+    share = F.ceil(F.col("__copies") / F.col("__rows")).cast("int")
+    taken = docs.join(named, F.col("doc_id").eqNullSafe(F.col("__id"))).where("__copies > 0")
+    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), share)).alias("__copy")).drop("__copy")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from every document, with its source's target."""
     mixed = mix(read_folder_table(spark, data_dir, "documents"))

@@ -235,6 +235,16 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     return found.select("doc_id", F.coalesce("group", "doc_id").alias("group_id"))
 
 
+def keep_first(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` that come first in their group of near duplicates, with all their columns.
+
+    A row that repeats a document is left out too. Rows with a null text stay.
+    """
+    groups = group_near_duplicates(docs, least)
+    later = groups.where("doc_id != group_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return group_near_duplicates(read_folder_table(spark, data_dir, "documents"))

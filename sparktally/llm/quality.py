@@ -110,12 +110,10 @@ def learn(docs: DataFrame, labels: DataFrame, size: int = TRAINING_TEXTS) -> np.
     return train(examples)
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Chance that each whole text is of good quality: ``(doc_id, score, predicted)``.
+def good_chance(text, weights: np.ndarray):
+    """Column with the chance that each whole text is of good quality.
 
-    Every row of ``docs (doc_id, text)`` gives one row; other columns are
-    ignored. Null and empty texts have no features and get the score of the
-    bias alone. ``predicted`` is 1 from a score of one half.
+    Null and empty texts have no features and get the chance of the bias alone.
     """
 
     @F.arrow_udf("double")
@@ -128,10 +126,24 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 scores.append(SCALE * (sums[first[1:]] - sums[first[:-1]]) / np.maximum(1, np.diff(first)))
             yield pa.array(sigmoid(np.concatenate(scores) + weights[BUCKETS]))
 
-    scored = docs.select("doc_id", chance("text").alias("score"))
+    return chance(text)
+
+
+def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Quality of each whole text: ``(doc_id, score, predicted)``.
+
+    Every row of ``docs (doc_id, text)`` gives one row; other columns are
+    ignored. ``predicted`` is 1 from a score of one half.
+    """
+    scored = docs.select("doc_id", good_chance("text", weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def keep_good(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores one half or more, with all their columns."""
+    return docs.where(good_chance("text", weights) >= 0.5)
+
+
 def held_out():
     """Whether a document never takes part in training: a third of them, by a checksum of the id."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
