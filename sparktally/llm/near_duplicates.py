@@ -31,6 +31,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5  # two texts with a similarity of 0.8 share a band with a chance of 0.9999
 COORDINATES = BANDS * BAND_SIZE
+FINER = 3  # coordinates by which a bucket is split after each round
 
 
 def shingles(chunk: Chunk, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,16 +171,16 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     return rows.join(sizes, "bucket")
 
 
-def similar_pairs(members: DataFrame, sets: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar members of the buckets ``(id, bucket, size)``.
+def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
+    """Components ``(node, component)`` of the links among similar members of the buckets ``(id, bucket, size)``.
 
     In each round every bucket compares its members with the one that shares
     most buckets, so that a group around one original needs one round. Where
-    a member differs from it, the others go on without it, in finer buckets:
-    texts that are alike stay together, and buckets of unlike texts fall apart.
+    a member differs from it, the others go on without it, unless links have
+    joined them all by then. They go on in finer buckets: texts that are alike
+    stay together, and buckets of unlike texts fall apart.
     """
-    links = None
-    step = 0
+    links, groups, step = None, None, 0
     while True:
         weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
         ranked = members.join(weight, "id")
@@ -192,16 +193,20 @@ def similar_pairs(members: DataFrame, sets: DataFrame, signatures: DataFrame, le
         checked = checked.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         checked = stored(checked.select("a", "b", (jaccard("left", "right") >= least).alias("alike")), "pairs")
         alike = checked.where("alike").select("a", "b")
-        links = alike if links is None else links.union(alike)
+        if links is None or not alike.isEmpty():
+            links = alike if links is None else links.union(alike)
+            groups = stored(components(links), "components")
         unlike = pairs.join(checked.where("not alike"), ["a", "b"]).select("bucket").distinct()
-        if unlike.isEmpty():
-            return links
-        rest = pairs.join(unlike, "bucket").select(F.col("a").alias("id"), "bucket").join(signatures, "id")
-        finer = F.xxhash64("bucket", F.element_at("signature", F.lit(1 + step % COORDINATES)))
-        members = stored(shared_buckets(rest.select("id", finer.alias("bucket")).distinct()), "buckets")
-        step += 1
+        rest = pairs.join(unlike, "bucket").select(F.col("a").alias("id"), "bucket")
+        named = rest.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
+        split = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        finer = [F.element_at("signature", F.lit(1 + (step + i) % COORDINATES)) for i in range(FINER)]
+        rest = rest.join(split.select("bucket"), "bucket").join(signatures, "id")
+        rest = rest.select("id", F.xxhash64("bucket", *finer).alias("bucket")).distinct()
+        members = stored(shared_buckets(rest), "buckets")
+        step += FINER
         if members.isEmpty():
-            return links
+            return groups
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -228,7 +233,7 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     members = stored(shared_buckets(signatures.select("id", F.explode(bands).alias("bucket"))), "buckets")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id")
     sets = stored(texts.select("id", shingle_set("text").alias("shingles")).dropDuplicates(["id"]), "shingles")
-    groups = components(similar_pairs(members, sets, signatures, least))
+    groups = similar_groups(members, sets, signatures, least)
     named = firsts.select("copy", "id").join(groups, F.col("id") == F.col("node"), "left")
     named = named.select("copy", F.coalesce("component", "id").alias("group"))
     found = sketched.select("doc_id", "copy").join(named, "copy", "left")
