@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from sparktally.llm.texts import chunks
 
@@ -123,7 +124,7 @@ def agreement(left: str, right: str) -> float:
     return min(covered, size, other_size) / max(size, other_size)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """Column with the likeness of two fingerprints, from 0 to 1; 1 for equal texts, null beside a null."""
     pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from sparktally.llm.components import components
 from sparktally.llm.storage import stored
@@ -153,7 +154,7 @@ def shingle_set(text):
     return collect(text)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Shared part of two shingle sets."""
     found = []
@@ -176,8 +177,8 @@ def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, l
 
     In each round every bucket compares its members with the one that shares
     most buckets, so that a group around one original needs one round. Where
-    a member differs from it, the others go on without it, unless links have
-    joined them all by then. They go on in finer buckets: texts that are alike
+    a member differs from it, the others go on without it, unless the first
+    round's links have joined them all. They go on in finer buckets: texts that are alike
     stay together, and buckets of unlike texts fall apart.
     """
     links, groups, step = None, None, 0
@@ -193,9 +194,8 @@ def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, l
         checked = checked.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         checked = stored(checked.select("a", "b", (jaccard("left", "right") >= least).alias("alike")), "pairs")
         alike = checked.where("alike").select("a", "b")
-        if links is None or not alike.isEmpty():
-            links = alike if links is None else links.union(alike)
-            groups = stored(components(links), "components")
+        links = alike if links is None else links.union(alike)
+        groups = groups or stored(components(links), "components")
         unlike = pairs.join(checked.where("not alike"), ["a", "b"]).select("bucket").distinct()
         rest = pairs.join(unlike, "bucket").select(F.col("a").alias("id"), "bucket")
         named = rest.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
@@ -206,7 +206,7 @@ def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, l
         members = stored(shared_buckets(rest), "buckets")
         step += FINER
         if members.isEmpty():
-            return groups
+            return components(links) if step > FINER else groups
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
