@@ -40,3 +40,9 @@ def parse_log_time(c: str | Column) -> Column:
     """Record time as ``timestamp_ntz``; null when it does not match the layout."""
     body = F.regexp_extract(_col(c), LOG_TIME_PATTERN, 1)
     return F.when(body != "", body.try_cast("timestamp_ntz"))
+
+
+def clock_hour(time: str | Column) -> Column:
+    """Start of the hour that a ``timestamp_ntz`` names; no time zone takes part, unlike in ``date_trunc``."""
+    whole = _col(time)
+    return whole - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(whole), F.date_part(F.lit("SECOND"), whole))

@@ -15,14 +15,14 @@ from sparktally.functions.numbers import decimal_value, integer_text_value
 CORRUPT = "_corrupt_record"
 
 # Explicit read schema of one run record. Every scalar is text so that quoted
-# numbers survive; the status is a JSON boolean.
+# numbers survive; the status is read as text too, and converted.
 RUN_RECORD_SCHEMA = (
     "instance string, instance_id string, configuration_id string, "
     "parameters map<string,string>, begin string, end string, total string, "
-    f"execution_status boolean, {CORRUPT} string"
+    "execution_status string"
 )
 
-RUN_RECORD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+RUN_RECORD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 # Timestamps as the tuner writes them: no fraction when the microseconds are 0.
 RUN_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
@@ -42,8 +42,21 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_run_record(c: str | Column) -> Column:
-    """Struct of a JSON run line; ``_corrupt_record`` is set for torn JSON."""
-    return F.from_json(_col(c), RUN_RECORD_SCHEMA, RUN_RECORD_OPTIONS)
+    """Struct of a run line that is one JSON object, else null.
+
+    The line is parsed inside an outer object with a field behind it, which is
+    only reached if the line holds one whole value and nothing after it.
+    """
+    outer = F.concat(F.lit('{"record":'), _col(c), F.lit(',"end":1}'))
+    schema = f"record struct<{RUN_RECORD_SCHEMA}>, end int, {CORRUPT} string"
+    parsed = F.from_json(outer, schema, RUN_RECORD_OPTIONS)
+
+    def checked(whole: Column) -> Column:
+        status = F.lower(whole["record"]["execution_status"])
+        record = whole["record"].withField("execution_status", F.when(status == "true", True).when(status == "false", False))
+        return F.when((whole["end"] == 1) & whole[CORRUPT].isNull(), record)
+
+    return F.get(F.transform(F.array(parsed), checked), 0)
 
 
 def run_time(c: str | Column) -> Column:

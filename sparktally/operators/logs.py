@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sparktally.functions import address as A
 from sparktally.functions import records as R
-from sparktally.operators.joins import small_side
 from sparktally.operators.once import with_non_null
 
 ATTRIBUTE_COLUMNS = ["network", "version", "is_private", "broadcast", "network_address", "subnet_mask"]
@@ -146,7 +145,7 @@ def timed_records(lines: DataFrame) -> DataFrame:
 
 def requests_per_ip_hour(lines: DataFrame) -> DataFrame:
     """Records per client address and clock hour the record names."""
-    recs = timed_records(lines).select("ip", F.date_trunc("hour", "ts").alias("hour"))
+    recs = timed_records(lines).select("ip", R.clock_hour("ts").alias("hour"))
     return recs.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -324,7 +323,7 @@ def replay_hit_upserts(per_instance: DataFrame, stored: DataFrame, order: DataFr
     keeps the stored count; the sequence of upserts collapses into one
     ``max_by`` aggregation, with no per-batch loop.
     """
-    ordered = per_instance.join(small_side(order), "instance")
+    ordered = per_instance.join(order, "instance")
     last = ordered.groupBy("word").agg(
         F.max_by(F.struct("count", "instance"), "step").alias("__last")
     )
@@ -340,7 +339,4 @@ def instance_order(run_instances: DataFrame) -> DataFrame:
     """``(instance, step)``: training instances by name, then test instances by name."""
     split_rank = F.when(F.col("split") == "training", 0).when(F.col("split") == "test", 1)
     listed = run_instances.where(split_rank.isNotNull())
-    step = split_rank * F.lit(1 << 20)
-    # Rank instances by name inside each split; the table is small and fixed.
-    w = Window.partitionBy("split").orderBy("instance")
-    return listed.select("instance", (step + F.row_number().over(w)).alias("step"))
+    return listed.select("instance", F.struct(split_rank.alias("split_rank"), "instance").alias("step"))

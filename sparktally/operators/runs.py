@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from sparktally.functions import runlog as RL
 from sparktally.functions.numbers import DECIMAL_PATTERN
-from sparktally.operators.joins import BROADCAST_ROW_LIMIT, has_at_most, small_side
 from sparktally.operators.once import evaluated_once
 
 RUN_KEY = ["campaign", "instance_id", "configuration_id"]
@@ -34,7 +33,7 @@ def parse_run_lines(run_log: DataFrame) -> DataFrame:
     rec = RL.parse_run_record("line")
     keep = ["campaign", "scenario", "file_name", "line_no", "line"]
     parsed = run_log.select(*keep, rec.alias("r"))
-    is_object = F.col("r").isNotNull() & F.col(f"r.{RL.CORRUPT}").isNull()
+    is_object = F.col("r").isNotNull()
     # Typed in a generator, so the filters callers apply do not re-parse the JSON.
     return evaluated_once(
         parsed, keep,
@@ -203,11 +202,9 @@ def normalize_run_params(runs_df: DataFrame, unit_suffixes: dict[str, str] | Non
 def _domain_array(params: DataFrame) -> Column:
     """All settings of the parameter table as one array, attached to every row.
 
-    The table is checked to be small, then evaluated once as a scalar
+    The table has a row per setting. It is evaluated once as a scalar
     subquery, so each run expands into its settings without a join.
     """
-    if not has_at_most(params, BROADCAST_ROW_LIMIT):
-        raise ValueError("parameter table is too large to attach to every run")
     fields = F.struct("setting", "flag", "default_value")
     return params.agg(F.collect_list(fields).alias("a")).scalar()
 
@@ -236,7 +233,7 @@ def audit_run_params(runs_df: DataFrame, params: DataFrame) -> DataFrame:
     """Recorded settings that are ``unknown``, ``bad_type`` or ``out_of_domain``."""
     entries = _setting_entries(runs_df)
     domains = params.select("flag", "kind", "lo", "hi", "choices", "unit")
-    joined = entries.join(small_side(domains), "flag", "left")
+    joined = entries.join(domains, "flag", "left")
     unit = F.coalesce(F.col("unit"), F.lit(""))
     has_unit = (unit != "") & F.col("value").endswith(unit)
     bare = F.when(has_unit, F.expr("substring(value, 1, length(value) - length(coalesce(unit, '')))")).otherwise(
@@ -382,7 +379,7 @@ def campaign_summary(runs_df: DataFrame) -> DataFrame:
 
 def instance_split_costs(runs_df: DataFrame, run_instances: DataFrame) -> DataFrame:
     """Mean cost of each configuration on training versus test instances."""
-    splits = small_side(run_instances.select("instance", "split"))
+    splits = run_instances.select("instance", "split")
     return with_cost(runs_df).join(splits, "instance").groupBy("campaign", "configuration_id", "split").agg(
         F.count(F.lit(1)).alias("runs"), F.avg("cost").alias("mean_cost")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions import text as T
-from sparktally.operators.joins import small_side
 
 
 def drop_blank_tokens(df: DataFrame, col: str = "word") -> DataFrame:
@@ -39,7 +38,7 @@ def remove_stop_words(df: DataFrame, stop_words: DataFrame | list[str] | None =
     if isinstance(stop_words, list):
         return df.where(~F.col(col).isin(stop_words)) if stop_words else df
     stops = stop_words.select(F.col(stop_words.columns[0]).alias("__stop")).where(F.col("__stop").isNotNull())
-    return df.join(small_side(stops), F.col(col) == F.col("__stop"), "left_anti")
+    return df.join(stops, F.col(col) == F.col("__stop"), "left_anti")
 
 
 def clean_text(df: DataFrame, col: str = "line") -> DataFrame:
@@ -101,14 +100,6 @@ def word_count_raw(lines: DataFrame) -> DataFrame:
     return counts.select("word", "count", "source")
 
 
-def union_counts(*frames: DataFrame) -> DataFrame:
-    """Concatenate count tables by column name, keeping duplicates."""
-    first, *rest = frames
-    for f in rest:
-        first = first.unionByName(f)
-    return first
-
-
 def token_rows(lines: DataFrame) -> DataFrame:
     """``(line_id, position, word)``: cleaned tokens with their 1-based position in the line."""
     pieces = lines.select("line_id", F.posexplode(T.clean_token_pieces("line")).alias("position", "word"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,8 +112,8 @@ def log_ip_hits_for_instance_run(spark: SparkSession, data_dir: str, instance: s
                                  database: str | None = None) -> tuple[DataFrame, float]:
     """One run of the log job for one input directory, as the tuner launches it.
 
-    Returns the stored hit table afterwards and the run's cost: elapsed
-    seconds, or the failure penalty when the run raised.
+    Returns the stored hit table afterwards and the run's cost in seconds. A
+    run that fails costs the failure penalty, and its error is logged.
     """
     db = workspace(spark, database)
     table = hit_table(spark, data_dir, db)
@@ -123,6 +124,7 @@ def log_ip_hits_for_instance_run(spark: SparkSession, data_dir: str, instance: s
         upsert_hits(batch, table, output_path(spark, db, f"ip_info_{instance}"), f"{db}.ip_hits_batch")
         cost = time.monotonic() - started
     except Exception:
+        logging.getLogger(__name__).exception("the log job failed for %s", instance)
         cost = FAILED_RUN_COST
     finally:
         restore_settings(spark, previous)
@@ -130,8 +132,10 @@ def log_ip_hits_for_instance_run(spark: SparkSession, data_dir: str, instance: s
 
 
 def log_ip_hits_for_instance(spark: SparkSession, data_dir: str, instance: str = "test_01") -> DataFrame:
-    """The stored hit table after one log-job run for ``instance``."""
-    table, _ = log_ip_hits_for_instance_run(spark, data_dir, instance)
+    """The stored hit table after one log-job run for ``instance``; raises if the run fails."""
+    table, cost = log_ip_hits_for_instance_run(spark, data_dir, instance)
+    if cost == FAILED_RUN_COST:
+        raise RuntimeError(f"the log job failed for {instance}; its error is in the log")
     return table
 
 

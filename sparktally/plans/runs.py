@@ -431,11 +431,6 @@ def setting_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.setting_importance(_runs(spark, data_dir), _params(spark, data_dir))
 
 
-def racing_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay of the elimination race over each campaign's recorded runs."""
-    from sparktally.operators import racing
-    return racing.racing_survivors(_runs(spark, data_dir))
-
 QUARANTINED_LINES_SQL = r"""
 WITH objects AS (
     SELECT campaign, file_name, line_no, line,

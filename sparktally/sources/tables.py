@@ -84,12 +84,6 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(qualified)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """Current data folder of a table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(spark, table)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
-
-
 def _same_columns(a: DataFrame, b: DataFrame) -> bool:
     return [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
 
@@ -173,42 +167,50 @@ def table_upsert(batch: DataFrame, table: str, keys: list[str],
     _publish(spark, merge_by_key(stored, batch, keys), table, fmt, options)
 
 
+class StreamChangedError(ValueError):
+    """Another stream wrote this table: its batch numbers say nothing about what was applied."""
+
+
 def table_add_by_partition(delta: DataFrame, table: str, keys: list[str], value: str, partition: str,
-                           batch_id: int) -> None:
+                           batch_id: int, stream_id: str) -> None:
     """Add ``delta``'s ``value`` to the stored value of the same key, one partition at a time.
 
     Only the partitions ``delta`` touches are rewritten: each is written to a
     new folder and the table's partition is repointed there, one catalog
-    update per partition. Every row records the ``batch_id`` that last wrote
-    its partition, and partitions already at or past ``batch_id`` are
-    skipped, so replaying a batch after a failure adds nothing twice.
+    update per partition. Every row records the stream and the batch that last
+    wrote its partition. A batch that the same stream already applied is
+    skipped, so replaying it after a failure adds nothing twice. A stream that
+    starts anew, with a new checkpoint, counts its batches from 0 again: it
+    gets a ``StreamChangedError`` and needs a table of its own.
     """
     spark = delta.sparkSession
     qualified = _quoted(spark, table)
-    delta = delta.select(*keys, value, partition).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    # The partitions one batch touches (for example, days) form a short list.
-    touched = [r[0] for r in delta.select(partition).distinct().collect()]
-    if not touched:
-        return
-    if not table_exists(spark, table):
-        delta.write.partitionBy(partition).option("path", _new_snapshot(spark, table)).saveAsTable(qualified)
-        return
-    stored = spark.table(qualified).where(F.col(partition).isin(touched))
-    applied = {
-        r[0] for r in stored.groupBy(partition).agg(F.max("batch_id").alias("b"))
-        .where(F.col("b") >= batch_id).collect()
-    }
-    todo = [p for p in touched if p not in applied]
-    if not todo:
-        return
-    old = stored.where(F.col(partition).isin(todo)).select(*keys, partition, F.col(value).alias("__old"))
-    new = delta.where(F.col(partition).isin(todo)).select(*keys, partition, F.col(value).alias("__new"))
-    total = F.coalesce(F.col("__old"), F.lit(0)) + F.coalesce(F.col("__new"), F.lit(0))
-    merged = old.join(new, [*keys, partition], "full_outer").select(
-        *keys, total.alias(value), F.lit(batch_id).cast("bigint").alias("batch_id"), partition
-    )
-    path = _new_snapshot(spark, table)
-    merged.write.partitionBy(partition).parquet(path)
+    marks = {"batch_id": F.lit(batch_id).cast("bigint"), "stream_id": F.lit(stream_id)}
+    delta = delta.select(*keys, value, partition).withColumns(marks).persist()
+    try:
+        if not table_exists(spark, table):
+            path = _new_snapshot(spark, table)
+            delta.hint("rebalance", partition).write.partitionBy(partition).option("path", path).saveAsTable(qualified)
+            return
+        # The partitions one batch touches (for example, days) form a short list.
+        touched = [r[0] for r in delta.select(partition).distinct().collect()]
+        stored = spark.table(qualified).where(F.col(partition).isin(touched))
+        writers = stored.groupBy(partition, "stream_id").agg(F.max("batch_id").alias("b")).collect()
+        if any(r["stream_id"] != stream_id for r in writers):
+            raise StreamChangedError(f"{table} holds counts of another stream than {stream_id}")
+        applied = {r[0] for r in writers if r["b"] >= batch_id}
+        todo = [p for p in touched if p not in applied]
+        if not todo:
+            return
+        old = stored.where(F.col(partition).isin(todo)).select(*keys, partition, F.col(value).alias("__old"))
+        new = delta.where(F.col(partition).isin(todo)).select(*keys, partition, F.col(value).alias("__new"))
+        total = F.coalesce(F.col("__old"), F.lit(0)) + F.coalesce(F.col("__new"), F.lit(0))
+        merged = old.join(new, [*keys, partition], "full_outer").withColumns({value: total, **marks})
+        path = _new_snapshot(spark, table)
+        merged = merged.select(*keys, value, *marks, partition).hint("rebalance", partition)
+        merged.write.partitionBy(partition).parquet(path)
+    finally:
+        delta.unpersist()
     for p in todo:
         spec = f"PARTITION (`{partition}` = '{p}')"
         location = f"{path}/{partition}={p}"

@@ -13,6 +13,7 @@ from sparktally.plans.common import load, output_path, workspace
 from sparktally.operators.runs import quarantined_lines, typed_run_records
 from sparktally.plans import runs as plan_runs
 from sparktally.sources.readers import TABLE_SCHEMAS
+from sparktally.functions.records import clock_hour
 from sparktally.sources.tables import read_table, table_add_by_partition, table_exists, table_overwrite, table_upsert
 
 RESTARTABLE_RUN_COLUMNS = [
@@ -75,12 +76,17 @@ def start_ip_hit_counts(lines: DataFrame, result_table: str, stored_table: str,
 WORD_COUNT_BUCKETS = 64
 
 
+def _stream_id(batch: DataFrame) -> str:
+    """Id of the stream a micro-batch belongs to; it lives as long as the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def _add_word_counts(table: str, buckets: int):
     """Micro-batch sink: add the batch's words per source into the source buckets of ``table``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
         delta = delta.withColumn("bucket", F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("int"))
-        table_add_by_partition(delta, table, ["source", "word"], "count", "bucket", batch_id)
+        table_add_by_partition(delta, table, ["source", "word"], "count", "bucket", batch_id, _stream_id(batch))
     return sink
 
 
@@ -107,7 +113,7 @@ def _add_hourly_requests(table: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("requests"))
         delta = delta.withColumn("day", F.to_date("hour"))
-        table_add_by_partition(delta, table, ["ip", "hour"], "requests", "day", batch_id)
+        table_add_by_partition(delta, table, ["ip", "hour"], "requests", "day", batch_id, _stream_id(batch))
     return sink
 
 
@@ -120,7 +126,7 @@ def start_requests_per_ip_hour(lines: DataFrame, result_table: str, checkpoint:
     touches. Lines may arrive in any order and none is dropped for lateness,
     yet neither the state nor the write per batch grows with the history.
     """
-    records = LG.timed_records(lines).select("ip", F.date_trunc("hour", "ts").alias("hour"))
+    records = LG.timed_records(lines).select("ip", clock_hour("ts").alias("hour"))
     return _start(records, checkpoint, "append", available_now, _add_hourly_requests(result_table))
 
 

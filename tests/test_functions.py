@@ -205,3 +205,16 @@ def test_patterns_do_not_end_before_a_trailing_line_separator(spark):
         strip_trailing_cr(F.lit("a\r\x85")).alias("line"),
     ).collect()[0]
     assert (row.ip, row.number, row.begin, row.time, row.line) == (False, None, None, None, "a\r\x85")
+
+
+def test_clock_hour_ignores_the_session_time_zone(spark):
+    from sparktally.functions.records import clock_hour
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # This hour does not exist on New York's clocks.
+        hours = spark.sql("select timestamp_ntz'2026-03-08 02:30:05.25' as ts").select(clock_hour("ts").alias("hour"))
+        assert hours.schema["hour"].dataType.simpleString() == "timestamp_ntz"
+        assert str(hours.first().hour) == "2026-03-08 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

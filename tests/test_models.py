@@ -1,11 +1,10 @@
-"""Held-out accuracy of the run models, and the race replay on built inputs."""
+"""Held-out accuracy of the run models."""
 
 import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparktally.operators import racing
 from sparktally.operators import runs as RN
 from sparktally.plans import runs
 from sparktally.plans.common import load
@@ -43,61 +42,3 @@ def test_setting_importance_ranks_every_setting(spark, data_root):
     for _, group in imp.groupby("scenario"):
         assert sorted(group["rank"]) == list(range(1, n_settings + 1))
         assert abs(group.importance.sum() - 1.0) < 1e-6
-
-
-def _runs_frame(spark, costs):
-    """Built runs: costs[config][instance] seconds, all successful (made up for the test)."""
-    rows = []
-    for cfg, per_instance in costs.items():
-        for inst, seconds in enumerate(per_instance, start=1):
-            rows.append(("camp", inst, cfg, "all", f"i{inst}", float(seconds)))
-    df = spark.createDataFrame(rows, "campaign string, instance_id long, configuration_id long, scenario string, "
-                                     "instance string, s double")
-    begin = F.lit("2026-03-02 00:00:00").cast("timestamp_ntz")
-    return df.select(
-        "campaign", "instance_id", "configuration_id", "scenario", "instance",
-        begin.alias("begin_ts"),
-        (begin + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("s"))).alias("end_ts"),
-        F.lit(True).alias("execution_status"),
-    )
-
-
-def test_race_eliminates_a_clearly_worse_configuration(spark):
-    rng = np.random.default_rng(3)
-    costs = {c: list(100 + 10 * c + rng.normal(0, 1, 8)) for c in range(1, 6)}
-    costs[9] = [500.0] * 8  # always the slowest
-    result = racing.racing_survivors(_runs_frame(spark, costs)).toPandas()
-    assert result["round"].max() == 8
-    early = result[result["round"] < racing.FIRST_TEST]
-    assert early.survives.all()
-    worst = result[result.configuration_id == 9]
-    assert not worst.survives.all()
-    assert worst["round"].max() == worst[~worst.survives]["round"].min()
-    best = result[result.configuration_id == 1]
-    assert best.survives.all() and best["round"].max() == 8
-
-
-def test_race_keeps_indistinguishable_configurations(spark):
-    costs = {c: [100.0 + (c + i) % 3 for i in range(8)] for c in range(1, 4)}
-    result = racing.racing_survivors(_runs_frame(spark, costs)).toPandas()
-    assert result.survives.all()
-
-
-def test_race_ranks_tied_costs_with_their_mean_position(spark):
-    costs = {1: [10.0] * 6, 2: [10.0] * 6, 3: [20.0] * 6}
-    result = racing.racing_survivors(_runs_frame(spark, costs)).toPandas()
-    first = result[result["round"] == 1].set_index("configuration_id").mean_rank
-    assert first[1] == first[2] == 1.5 and first[3] == 3.0
-
-
-def test_race_skips_configurations_missing_an_instance(spark):
-    costs = {1: [10.0] * 6, 2: [11.0] * 6, 3: [12.0] * 6}
-    frame = _runs_frame(spark, costs).where(~((F.col("configuration_id") == 3) & (F.col("instance_id") == 2)))
-    result = racing.racing_survivors(frame).toPandas()
-    assert set(result[result["round"] >= 2].configuration_id) == {1, 2}
-
-
-def test_quantile_helpers_match_known_values():
-    assert abs(racing._normal_quantile(0.975) - 1.959964) < 1e-5
-    assert abs(racing._chi2_quantile(0.95, 5) - 11.0705) < 0.05
-    assert abs(racing._t_quantile(0.975, 20) - 2.0860) < 0.01

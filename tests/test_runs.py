@@ -1,6 +1,7 @@
 """Run parsing, deduplication, costs and settings on built run logs."""
 
 
+from sparktally.functions import runlog as RL
 from sparktally.operators import runs as RN
 
 # Made-up run records for the test.
@@ -112,3 +113,13 @@ def test_instance_wins_break_ties_by_configuration(spark):
     got = {r.configuration_id: (r.instances_run, r.instances_won)
            for r in RN.config_instance_wins(RN.runs(_log(spark, lines))).collect()}
     assert got == {1: (2, 1), 2: (2, 1), 3: (1, 1)}
+
+
+def test_a_run_line_must_be_one_json_object(spark):
+    # Made up for the test.
+    good = '{"instance_id": "1", "configuration_id": "2", "execution_status": true}'
+    texts = [good, good + good, good + " x", good.replace('"', "'"), good[:-5], "", "[1]", "null", good.replace("true", '"true"')]
+    lines = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "line_no int, line string")
+    rows = lines.select("line_no", RL.parse_run_record("line").alias("r")).orderBy("line_no").collect()
+    assert [row.r is not None for row in rows] == [True] + [False] * 7 + [True]
+    assert rows[0].r.execution_status is True and rows[8].r.execution_status is True

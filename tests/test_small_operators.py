@@ -22,12 +22,6 @@ def test_source_key_and_row_key(spark):
     assert [tuple(r) for r in keyed.collect()] == [("my_book.txt", "whale", "my_book.txt_whale")]
 
 
-def test_union_counts_keeps_repeats(spark):
-    a = spark.createDataFrame([("w", 1, "s")], "word string, count long, source string")
-    b = spark.createDataFrame([("s", "w", 1)], "source string, word string, count long")
-    assert sorted(tuple(r) for r in TX.union_counts(a, b, a).collect()) == [("w", 1, "s")] * 3
-
-
 def test_prefix_filter_reaches_the_scan(spark, tmp_path):
     path = str(tmp_path / "hits")
     spark.createDataFrame([("44.1.1.1", 1), ("144.1.1.1", 1)], "word string, count long").write.parquet(path)

@@ -4,6 +4,8 @@ with the same result as the batch jobs over the whole table."""
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sparktally.operators import logs as LG
@@ -86,15 +88,18 @@ def test_requests_per_hour_survive_restart(spark, data_root):
 
 
 def test_replayed_hourly_batch_adds_nothing_twice(spark):
-    from sparktally.sources.tables import table_add_by_partition
+    from sparktally.sources.tables import StreamChangedError, table_add_by_partition
     db = workspace(spark, None)
     rows = [("1.1.1.1", "2026-03-05 10:00:00", 2), ("1.1.1.1", "2026-03-06 11:00:00", 1)]
     delta = spark.createDataFrame(rows, "ip string, hour string, requests long").select(
         "ip", F.col("hour").cast("timestamp_ntz").alias("hour"), "requests").withColumn("day", F.to_date("hour"))
     for batch_id in (0, 0, 1, 1):
-        table_add_by_partition(delta, f"{db}.h", ["ip", "hour"], "requests", "day", batch_id)
+        table_add_by_partition(delta, f"{db}.h", ["ip", "hour"], "requests", "day", batch_id, "stream 1")
     got = sorted((str(r.hour), r.requests) for r in read_table(spark, f"{db}.h").collect())
     assert got == [("2026-03-05 10:00:00", 4), ("2026-03-06 11:00:00", 2)]
+    # A stream with a new checkpoint counts its batches anew; its counts must not vanish silently.
+    with pytest.raises(StreamChangedError):
+        table_add_by_partition(delta, f"{db}.h", ["ip", "hour"], "requests", "day", 0, "stream 2")
 
 
 def test_run_costs_survive_restart_and_repeats(spark, data_root):
