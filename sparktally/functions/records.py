@@ -31,6 +31,12 @@ def log_fields(c: str | Column) -> Column:
     return F.from_csv(_col(c), LOG_FIELDS_SCHEMA, LOG_FIELDS_OPTIONS)
 
 
+def status_field(c: str | Column) -> Column:
+    """The seventh positional field of a log line, the HTTP status; null where the line is shorter."""
+    schema = ", ".join(f"_c{i} string" for i in range(7))
+    return F.from_csv(_col(c), schema, LOG_FIELDS_OPTIONS)["_c6"]
+
+
 def client_address(field: str | Column) -> Column:
     """The client field up to, not including, its first tab."""
     return F.substring_index(_col(field), "\t", 1)

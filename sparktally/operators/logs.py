@@ -149,6 +149,17 @@ def requests_per_ip_hour(lines: DataFrame) -> DataFrame:
     return recs.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def status_counts_per_instance(lines: DataFrame) -> DataFrame:
+    """Records per input directory and HTTP status class: ``(instance, status_class, requests)``.
+
+    The class is ``1xx`` to ``5xx``, or null where the status field is missing or holds anything else.
+    """
+    records = lines.select("instance", R.strip_trailing_cr("line").alias("line")).where(F.col("line") != "")
+    status = records.select("instance", R.status_field("line").alias("status"))
+    known = F.when(F.col("status").rlike(r"\A[1-5][0-9]{2}\z"), F.concat(F.left("status", F.lit(1)), F.lit("xx")))
+    return status.groupBy("instance", known.alias("status_class")).agg(F.count(F.lit(1)).alias("requests"))
+
+
 def valid_daily_records(lines: DataFrame) -> DataFrame:
     """``(day, ip)`` of records whose client address is a valid IPv4 address."""
     recs = timed_records(lines).where(A.is_valid_ipv4("ip"))

@@ -131,6 +131,11 @@ def log_ip_hits_for_instance_run(spark: SparkSession, data_dir: str, instance: s
     return read_table(spark, table), cost
 
 
+def status_counts_per_instance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per HTTP status class in each input directory."""
+    return LG.status_counts_per_instance(_access(spark, data_dir))
+
+
 def log_ip_hits_for_instance(spark: SparkSession, data_dir: str, instance: str = "test_01") -> DataFrame:
     """The stored hit table after one log-job run for ``instance``; raises if the run fails."""
     table, cost = log_ip_hits_for_instance_run(spark, data_dir, instance)

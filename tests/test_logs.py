@@ -98,3 +98,11 @@ def test_busiest_address_per_day_matches_brute_force(spark):
         total = sum(counts.values())
         want[day] = (total, top[0], top[1], top[1] / total)
     assert got == want
+
+
+def test_status_counts_per_instance(spark):
+    # Made-up log lines.
+    line = 's GET 10.0.0.1 - 2026-03-05T10:00:00 "/a b" {} 17 "agent"'
+    rows = [("x", line.format(200)), ("x", line.format(204) + "\r"), ("x", line.format("20")), ("x", ""), ("x", "torn"), ("y", line.format(503))]
+    counts = LG.status_counts_per_instance(spark.createDataFrame(rows, "instance string, line string"))
+    assert {tuple(row) for row in counts.collect()} == {("x", "2xx", 2), ("x", None, 2), ("y", "5xx", 1)}
