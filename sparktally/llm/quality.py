@@ -81,7 +81,7 @@ def learn(docs: DataFrame, labels: DataFrame, size: int = TRAINING_TEXTS) -> np.
 
     ``labels (doc_id, quality)`` may repeat a document; its lowest quality
     counts. Rows without a label or text are not used. Without any, all scores
-    are one half. Only hashed counts of the sampled texts come to Spark's driver.
+    are one half. Only hashed features of the sampled texts come to Spark's driver.
     """
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     marked = marked.withColumn("draw", F.xxhash64("doc_id", F.lit("quality")))
@@ -89,24 +89,26 @@ def learn(docs: DataFrame, labels: DataFrame, size: int = TRAINING_TEXTS) -> np.
     if total > size:
         marked = marked.where(F.pmod("draw", F.lit(1 << 30)) < int(size / total * (1 << 30)))
 
-    @F.arrow_udf("struct<buckets: binary, counts: binary>")
+    @F.arrow_udf("struct<buckets: binary, shares: binary>")
     def hashed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             rows = []
             for chunk in chunks(batch):
                 grams, first = features(chunk)
                 for a, b in zip(first[:-1], first[1:], strict=True):
-                    buckets, counts = np.unique(grams[a:b].astype(np.int32), return_counts=True)
-                    rows.append({"buckets": buckets.tobytes(), "counts": counts.astype(np.int32).tobytes()})
-            yield pa.array(rows, pa.struct([("buckets", pa.binary()), ("counts", pa.binary())]))
+                    buckets, counts = np.unique(grams[a:b], return_counts=True)
+                    shares = np.r_[SCALE * counts / max(1, b - a), 1.0].astype(np.float32)
+                    rows.append({"buckets": np.r_[buckets, BUCKETS].astype(np.int32).tobytes(), "shares": shares.tobytes()})
+            yield pa.array(rows, pa.struct([("buckets", pa.binary()), ("shares", pa.binary())]))
 
     texts = docs.where("text is not null").select("doc_id", "text").join(marked, "doc_id")
-    rows = texts.select("draw", "doc_id", "quality", hashed("text").alias("found")).select("draw", "doc_id", "quality", "found.*").collect()
+    # The examples stay in the Arrow buffers they arrive in, which keeps them small on Spark's driver.
+    rows = texts.select("draw", "doc_id", "quality", hashed("text").alias("found")).select("draw", "doc_id", "quality", "found.*").toArrow()
     examples = []
-    for row in sorted(rows, key=lambda row: (row.draw, row.doc_id)):
-        buckets, counts = np.frombuffer(row.buckets, np.int32), np.frombuffer(row.counts, np.int32)
-        values = SCALE * counts / max(1, counts.sum())
-        examples.append((np.r_[buckets, BUCKETS], np.r_[values, 1.0], int(row.quality)))
+    for i in np.lexsort((rows["doc_id"].to_numpy(), rows["draw"].to_numpy())):
+        buckets = np.frombuffer(rows["buckets"][i].as_buffer(), np.int32)
+        shares = np.frombuffer(rows["shares"][i].as_buffer(), np.float32)
+        examples.append((buckets, shares, rows["quality"][i].as_py()))
     return train(examples)
 
 
