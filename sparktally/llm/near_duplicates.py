@@ -10,7 +10,8 @@ document's total weight are looked at, so the cost hardly depends on the
 length of the signature.
 
 Documents that agree in a band of coordinates meet in a bucket. There they are
-compared with the bucket's most connected document, never all with all.
+compared with the bucket's most connected document, then with the few that
+this has not joined to the rest, never all with all.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -32,7 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5  # two texts with a similarity of 0.8 share a band with a chance of 0.9999
 COORDINATES = BANDS * BAND_SIZE
-FINER = 3  # coordinates by which a bucket is split after each round
+FINER = 3  # coordinates by which a bucket is split where one round can't finish it
+LEADS = 8  # members that a bucket compares with all others in one round
 
 
 def shingles(chunk: Chunk, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,41 +174,72 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     return rows.join(sizes, "bucket")
 
 
+def most_connected(members: DataFrame) -> DataFrame:
+    """The member of each bucket that shares most buckets: ``(bucket, lead)``."""
+    weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    lead = F.max(F.struct("weight", (-F.col("id")).alias("id")))
+    return members.join(weight, "id").groupBy("bucket").agg((-lead["id"]).alias("lead"))
+
+
+def outsiders(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members ``a`` of each bucket as ``(id, bucket, odd)``; ``odd`` are those outside the bucket's largest group.
+
+    Buckets whose members are all in one group are left out.
+    """
+    named = pairs.join(groups, F.col("a") == F.col("node"), "left")
+    named = named.select(F.col("a").alias("id"), "bucket", F.coalesce("component", "a").alias("group"))
+    shares = named.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("members"))
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("members", "group")).alias("most"), F.count(F.lit(1)).alias("groups"))
+    largest = largest.where("groups > 1").select("bucket", F.col("most.group").alias("largest"))
+    return named.join(largest, "bucket").select("id", "bucket", (F.col("group") != F.col("largest")).alias("odd"))
+
+
+def narrowed(rows: DataFrame, signatures: DataFrame, step: int) -> DataFrame:
+    """The rows ``(id, bucket, odd)`` of buckets that still have links to find.
+
+    A bucket with more than ``LEADS`` odd members is split by further
+    coordinates of the signatures: texts that are alike stay together.
+    """
+    def open_buckets(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.count_if("odd").alias("left"))
+        return rows.join(counts.where("size > 1 and left > 0"), "bucket")
+
+    finer = [F.element_at("signature", F.lit(1 + (step + i) % COORDINATES)) for i in range(FINER)]
+    bucket = F.when(F.col("left") > LEADS, F.xxhash64("bucket", *finer)).otherwise(F.col("bucket"))
+    split = open_buckets(rows).join(signatures, "id").select("id", bucket.alias("bucket"), "odd")
+    return open_buckets(split).select("id", "bucket", "odd")
+
+
 def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
     """Components ``(node, component)`` of the links among similar members of the buckets ``(id, bucket, size)``.
 
-    In each round every bucket compares its members with the one that shares
-    most buckets, so that a group around one original needs one round. Where
-    a member differs from it, the others go on without it, unless the first
-    round's links have joined them all. They go on in finer buckets: texts that are alike
-    stay together, and buckets of unlike texts fall apart.
+    First every bucket compares its members with the one that shares most
+    buckets, so that a group around one original needs one round. Links
+    inside the groups found so far tell nothing new. So in later rounds a
+    bucket compares all its members with up to ``LEADS`` of those outside its
+    largest group, who are then done, until none is left outside.
     """
+    leads = most_connected(members)
     links, groups, step = None, None, 0
     while True:
-        weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
-        ranked = members.join(weight, "id")
-        lead = ranked.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("lead"))
-        pairs = stored(
-            members.join(lead, "bucket").select("bucket", F.col("id").alias("a"), (-F.col("lead.id")).alias("b")).where("a != b"),
-            "pairs",
-        )
-        checked = pairs.select("a", "b").distinct()
+        pairs = members.join(leads, "bucket").select("bucket", F.col("id").alias("a"), F.col("lead").alias("b")).where("a != b")
+        pairs = stored(pairs, "pairs")
+        checked = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         checked = checked.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        checked = stored(checked.select("a", "b", (jaccard("left", "right") >= least).alias("alike")), "pairs")
-        alike = checked.where("alike").select("a", "b")
-        links = alike if links is None else links.union(alike)
-        groups = groups or stored(components(links), "components")
-        unlike = pairs.join(checked.where("not alike"), ["a", "b"]).select("bucket").distinct()
-        rest = pairs.join(unlike, "bucket").select(F.col("a").alias("id"), "bucket")
-        named = rest.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
-        split = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        finer = [F.element_at("signature", F.lit(1 + (step + i) % COORDINATES)) for i in range(FINER)]
-        rest = rest.join(split.select("bucket"), "bucket").join(signatures, "id")
-        rest = rest.select("id", F.xxhash64("bucket", *finer).alias("bucket")).distinct()
-        members = stored(shared_buckets(rest), "buckets")
+        alike = stored(checked.where(jaccard("left", "right") >= least).select("a", "b"), "alike")
+        if groups is None:
+            links, groups = alike, stored(components(alike), "components")
+            rest = outsiders(pairs, groups)
+        else:
+            links = links.union(alike)
+            rest = members.join(leads.toDF("bucket", "id"), ["bucket", "id"], "left_anti")
+        members = stored(narrowed(rest, signatures, step), "buckets")
         step += FINER
         if members.isEmpty():
             return components(links) if step > FINER else groups
+        order = Window.partitionBy("bucket").orderBy("id")
+        leads = members.where("odd").select("bucket", F.col("id").alias("lead"), F.row_number().over(order).alias("place"))
+        leads = leads.where(F.col("place") <= LEADS).drop("place")
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
