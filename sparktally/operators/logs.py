@@ -286,26 +286,17 @@ def repeated_log_lines(lines: DataFrame, block: int = REPEAT_BLOCK_LINES) -> Dat
 
     Lines are compared with their predecessor by ``lag`` inside blocks of
     ``block`` line numbers, so a very large file is spread over many tasks
-    and the table is shuffled once. The first line of a block takes the last
+    and the lines are shuffled once. The first line of a block takes the last
     line of the nearest earlier non-empty block from a small per-block table,
-    joined on the same keys the window already partitioned by. Blank lines
-    never qualify.
+    which is aggregated before its own shuffle. Blank lines never qualify.
     """
     file_keys = ["instance", "file_name"]
     rows = lines.select(
         "line_id", *file_keys, "line_no", "line", F.floor(F.col("line_no") / block).alias("__block")
     )
     in_block = Window.partitionBy(*file_keys, "__block").orderBy("line_no")
-    whole_block = Window.partitionBy(*file_keys, "__block")
-    with_prev = rows.select(
-        "*",
-        F.lag("line").over(in_block).alias("__prev"),
-        F.max("line_no").over(whole_block).alias("__block_end"),
-    )
-    # The last line of each block, one row per block, from the same shuffle.
-    block_last = with_prev.where(F.col("line_no") == F.col("__block_end")).select(
-        *file_keys, "__block", F.col("line").alias("__last")
-    )
+    with_prev = rows.select("*", F.lag("line").over(in_block).alias("__prev"))
+    block_last = rows.groupBy(*file_keys, "__block").agg(F.max_by("line", "line_no").alias("__last"))
     earlier = Window.partitionBy(*file_keys).orderBy("__block")
     carried = block_last.select(*file_keys, "__block", F.lag("__last").over(earlier).alias("__carry"))
     joined = with_prev.join(carried, [*file_keys, "__block"], "left")

@@ -432,17 +432,17 @@ def tuning_gain(runs_df: DataFrame, default_configuration: int = 1) -> DataFrame
 def best_config_over_time(runs_df: DataFrame) -> DataFrame:
     """The best configuration of each campaign as known at the end of each run day.
 
-    Costs are summed per (configuration, instance, day), extended to every
-    later day of the campaign and accumulated with a running sum, so each day
-    sees all runs up to and including it.
+    Costs are summed per (configuration, instance, day) and accumulated over
+    the days on which the configuration ran. Its mean then holds until it runs
+    again, so each day sees all runs up to and including it.
     """
     costed = with_cost(runs_df).withColumn("run_date", RL.run_date("begin_ts"))
     daily = costed.groupBy("campaign", "configuration_id", "instance", "run_date").agg(
         F.sum("cost").alias("s"), F.count(F.lit(1)).alias("n")
     )
-    days = costed.select("campaign", F.col("run_date").alias("day")).distinct()
+    days = daily.select("campaign", "configuration_id", F.col("run_date").alias("day")).distinct()
     starts = daily.groupBy("campaign", "configuration_id", "instance").agg(F.min("run_date").alias("first_day"))
-    grid = starts.join(days, "campaign").where(F.col("day") >= F.col("first_day")).drop("first_day")
+    grid = starts.join(days, ["campaign", "configuration_id"]).where(F.col("day") >= F.col("first_day")).drop("first_day")
     filled = grid.join(
         daily.withColumnRenamed("run_date", "day"), ["campaign", "configuration_id", "instance", "day"], "left"
     )
@@ -454,9 +454,15 @@ def best_config_over_time(runs_df: DataFrame) -> DataFrame:
         (F.sum(F.coalesce("s", F.lit(0.0))).over(w) / F.sum(F.coalesce("n", F.lit(0))).over(w)).alias("c"),
     )
     means = cum.groupBy("campaign", "day", "configuration_id").agg(F.avg("c").alias("mean_cost"))
-    best = means.groupBy("campaign", "day").agg(F.min(F.struct("mean_cost", "configuration_id")).alias("b"))
+    runs_of_config = Window.partitionBy("campaign", "configuration_id").orderBy("day")
+    held = means.withColumn("until", F.lead("day").over(runs_of_config))
+    campaign_days = days.select("campaign", F.col("day").alias("run_date")).distinct()
+    known = held.join(campaign_days, "campaign").where(
+        (F.col("run_date") >= F.col("day")) & (F.col("until").isNull() | (F.col("run_date") < F.col("until")))
+    )
+    best = known.groupBy("campaign", "run_date").agg(F.min(F.struct("mean_cost", "configuration_id")).alias("b"))
     return best.select(
-        "campaign", F.col("day").alias("run_date"),
+        "campaign", "run_date",
         F.col("b.configuration_id").alias("configuration_id"), F.col("b.mean_cost").alias("mean_cost"),
     )
 

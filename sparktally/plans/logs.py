@@ -208,10 +208,14 @@ def ip_attribute_columns(spark: SparkSession, data_dir: str, database: str | Non
 
 
 def ip_hit_counts_upsert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """The stored hit table after upserting the log job's batch by word."""
+    """The stored hit table after upserting the log job's batch by word.
+
+    The batch is stored first, so that the key check and the merge read it instead of the log.
+    """
     db = workspace(spark, database)
     table = hit_table(spark, data_dir, db)
-    table_upsert(LG.ip_hit_counts(_access(spark, data_dir)), table, ["word"])
+    table_overwrite(LG.ip_hit_counts(_access(spark, data_dir)), f"{db}.ip_hits_batch")
+    table_upsert(read_table(spark, f"{db}.ip_hits_batch"), table, ["word"])
     return spark.table(table)
 
 

@@ -9,7 +9,7 @@ from sparktally.functions import runlog as RL
 from sparktally.operators import runs as RN
 from sparktally.operators.runs import quarantined_lines
 from sparktally.plans.common import load, output_path, workspace
-from sparktally.sources.tables import table_append
+from sparktally.sources.tables import read_table, table_append, table_overwrite
 
 INGESTED_RUN_COLUMNS = [
     "id", "campaign", "scenario", "instance", "instance_id", "configuration_id", "parameters",
@@ -23,6 +23,13 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return RN.runs(load(spark, data_dir, "run_log"))
 
 
+def _stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``_runs`` written once, for models that pass over them many times."""
+    table = f"{workspace(spark, None)}.latest_runs"
+    table_overwrite(_runs(spark, data_dir), table)
+    return read_table(spark, table)
+
+
 def _params(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "param_domains")
 
@@ -66,6 +73,7 @@ def run_log_daily_export(spark: SparkSession, data_dir: str, database: str | Non
     db = workspace(spark, database)
     path = output_path(spark, db, "run_log_daily")
     records = daily_export_records(load(spark, data_dir, "run_log"))
+    records = records.hint("rebalance", "campaign", "run_date")
     records.write.partitionBy("campaign", "run_date").mode("append").text(path)
     written = spark.read.schema("value string, campaign string, run_date date").text(path)
     return written.groupBy("campaign", "run_date").agg(F.count(F.lit(1)).alias("records"))
@@ -416,19 +424,19 @@ FROM valid WHERE b IS NOT NULL GROUP BY 1, 2
 def run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out successful runs with actual and predicted seconds."""
     from sparktally.operators import models
-    return models.run_time_model(_runs(spark, data_dir), _params(spark, data_dir))
+    return models.run_time_model(_stored_runs(spark, data_dir), _params(spark, data_dir))
 
 
 def run_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out runs with whether they failed and the predicted failure probability."""
     from sparktally.operators import models
-    return models.run_failure_model(_runs(spark, data_dir), _params(spark, data_dir))
+    return models.run_failure_model(_stored_runs(spark, data_dir), _params(spark, data_dir))
 
 
 def setting_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings ranked by how much they explain run duration, per scenario."""
     from sparktally.operators import models
-    return models.setting_importance(_runs(spark, data_dir), _params(spark, data_dir))
+    return models.setting_importance(_stored_runs(spark, data_dir), _params(spark, data_dir))
 
 
 QUARANTINED_LINES_SQL = r"""

@@ -120,6 +120,9 @@ def table_append(df: DataFrame, table: str, keys: list[str] | None = None,
         table_upsert(df, table, keys, fmt=fmt, **options)
         return
     qualified = _quoted(spark, table)
+    if partition_by:
+        # Rows of one partition meet in few tasks, so that a small partition gets one file.
+        df = df.hint("rebalance", *partition_by)
     if table_exists(spark, table):
         df.select(*spark.table(qualified).columns).write.mode("append").insertInto(qualified)
         return

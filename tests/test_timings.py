@@ -143,3 +143,17 @@ def test_scenario_matrix_ignores_other_scenarios(spark):
     df = spark.createDataFrame(rows, "study string, scenario string, config string, seconds double")
     got = [tuple(r) for r in TM.scenario_matrix(df).collect()]
     assert got == [("1", 20.0, 20.0, None)]
+
+
+def test_comparison_over_files_keeps_names_and_labels(spark, tmp_path):
+    from sparktally.plans import timings
+    # Made-up sheets whose names and labels hold characters with a meaning in files and paths.
+    lines = ["Default", "4", "6", 'Configuration "a;b" \\ c', "2", "2.5", "Default", "5"]
+    rows = [("007", i, line) for i, line in enumerate(lines, 1)] + [("a/b=c %.txt", 1, "Configuration 1"), ("a/b=c %.txt", 2, "0")]
+    spark.createDataFrame(rows, "sheet string, line_no bigint, line string").write.parquet(f"{tmp_path}/timing_sheets.parquet")
+    got = {(r.sheet, r.config): tuple(r)[2:] for r in timings.timing_files_comparison_job(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("007", "Default"): (3, 5.0, 5.0, 5.0, 1.0),
+        ("007", 'Configuration "a;b" \\ c'): (2, 2.25, 2.25, 5.0, 5.0 / 2.25),
+        ("a/b=c %.txt", "Configuration 1"): (1, 0.0, 0.0, None, None),
+    }
