@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5  # two texts with a similarity of 0.8 share a band with a chance of 0.9999
 COORDINATES = BANDS * BAND_SIZE
 FINER = 3  # coordinates by which a bucket is split where one round can't finish it
-LEADS = 8  # members that a bucket compares with all others in one round
+LEADS = 32  # members that a bucket compares with all others in one round
 
 
 def shingles(chunk: Chunk, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,8 +194,8 @@ def outsiders(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return named.join(largest, "bucket").select("id", "bucket", (F.col("group") != F.col("largest")).alias("odd"))
 
 
-def narrowed(rows: DataFrame, signatures: DataFrame, step: int) -> DataFrame:
-    """The rows ``(id, bucket, odd)`` of buckets that still have links to find.
+def narrowed(rows: DataFrame, step: int) -> DataFrame:
+    """The rows ``(id, bucket, odd, signature)`` of buckets that still have links to find.
 
     A bucket with more than ``LEADS`` odd members is split by further
     coordinates of the signatures: texts that are alike stay together.
@@ -206,8 +206,13 @@ def narrowed(rows: DataFrame, signatures: DataFrame, step: int) -> DataFrame:
 
     finer = [F.element_at("signature", F.lit(1 + (step + i) % COORDINATES)) for i in range(FINER)]
     bucket = F.when(F.col("left") > LEADS, F.xxhash64("bucket", *finer)).otherwise(F.col("bucket"))
-    split = open_buckets(rows).join(signatures, "id").select("id", bucket.alias("bucket"), "odd")
-    return open_buckets(split).select("id", "bucket", "odd")
+    split = open_buckets(rows).select("id", bucket.alias("bucket"), "odd", "signature")
+    return open_buckets(split).select("id", "bucket", "odd", "signature")
+
+
+def least_agreement(least: float) -> int:
+    """Coordinates in which two texts with a similarity of ``least`` agree, less six standard deviations."""
+    return int(COORDINATES * least - 6 * (COORDINATES * least * (1 - least)) ** 0.5)
 
 
 def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
@@ -217,29 +222,32 @@ def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, l
     buckets, so that a group around one original needs one round. Links
     inside the groups found so far tell nothing new. So in later rounds a
     bucket compares all its members with up to ``LEADS`` of those outside its
-    largest group, who are then done, until none is left outside.
+    largest group, who are then done, until none is left outside. Most of
+    these are no near duplicates at all: only pairs whose signatures agree
+    well enough go on to the comparison of their shingles.
     """
-    leads = most_connected(members)
-    links, groups, step = None, None, 0
-    while True:
-        pairs = members.join(leads, "bucket").select("bucket", F.col("id").alias("a"), F.col("lead").alias("b")).where("a != b")
-        pairs = stored(pairs, "pairs")
+    def alike(pairs: DataFrame) -> DataFrame:
         checked = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         checked = checked.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        alike = stored(checked.where(jaccard("left", "right") >= least).select("a", "b"), "alike")
-        if groups is None:
-            links, groups = alike, stored(components(alike), "components")
-            rest = outsiders(pairs, groups)
-        else:
-            links = links.union(alike)
-            rest = members.join(leads.toDF("bucket", "id"), ["bucket", "id"], "left_anti")
-        members = stored(narrowed(rest, signatures, step), "buckets")
-        step += FINER
+        return stored(checked.where(jaccard("left", "right") >= least).select("a", "b"), "alike")
+
+    pairs = members.join(most_connected(members), "bucket").where("id != lead")
+    pairs = stored(pairs.select("bucket", F.col("id").alias("a"), F.col("lead").alias("b")), "pairs")
+    first = alike(pairs)
+    groups = stored(components(first), "components")
+    rest, links, step = outsiders(pairs, groups).join(signatures, "id"), first, 0
+    while True:
+        members = stored(narrowed(rest, step), "buckets")
         if members.isEmpty():
-            return components(links) if step > FINER else groups
+            return components(links) if step else groups
+        step += FINER
         order = Window.partitionBy("bucket").orderBy("id")
-        leads = members.where("odd").select("bucket", F.col("id").alias("lead"), F.row_number().over(order).alias("place"))
-        leads = leads.where(F.col("place") <= LEADS).drop("place")
+        leads = members.where("odd").withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADS)
+        leads = leads.select("bucket", F.col("id").alias("lead"), F.col("signature").alias("other"))
+        agreeing = F.size(F.array_intersect("signature", "other")) >= least_agreement(least)
+        pairs = members.join(leads, "bucket").where((F.col("id") != F.col("lead")) & agreeing)
+        links = links.union(alike(pairs.select(F.col("id").alias("a"), F.col("lead").alias("b"))))
+        rest = members.join(leads.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
