@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5  # two texts with a similarity of 0.8 share a band with a chance of 0.9999
 COORDINATES = BANDS * BAND_SIZE
 FINER = 3  # coordinates by which a bucket is split where one round can't finish it
-LEADS = 32  # members that a bucket compares with all others in one round
+LEADS = 8  # members that a bucket compares with all others in one round
 
 
 def shingles(chunk: Chunk, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,8 +211,11 @@ def narrowed(rows: DataFrame, step: int) -> DataFrame:
 
 
 def least_agreement(least: float) -> int:
-    """Coordinates in which two texts with a similarity of ``least`` agree, less six standard deviations."""
-    return int(COORDINATES * least - 6 * (COORDINATES * least * (1 - least)) ** 0.5)
+    """Coordinates in which two texts with a similarity of ``least`` agree, less four standard deviations.
+
+    Chance puts one such pair in 20,000 below it.
+    """
+    return int(COORDINATES * least - 4 * (COORDINATES * least * (1 - least)) ** 0.5)
 
 
 def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
