@@ -170,6 +170,31 @@ def table_upsert(batch: DataFrame, table: str, keys: list[str],
     _publish(spark, merge_by_key(stored, batch, keys), table, fmt, options)
 
 
+def table_upsert_by_partition(batch: DataFrame, table: str, keys: list[str], partition: str) -> list:
+    """Merge ``batch`` into ``table`` by key, rewriting only the partitions it touches; returns their values.
+
+    ``partition`` must follow from the keys, so that a key never moves. The
+    first batch creates the table, even without rows. Applying the same batch
+    twice gives the same table, so a batch that failed between two partitions
+    is simply applied again.
+    """
+    spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        check_unique_keys(batch, keys)
+        # Partitions are hash buckets, days and the like: a short list.
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
+        if not table_exists(spark, table):
+            writer = batch.hint("rebalance", partition).write.partitionBy(partition)
+            writer.option("path", _new_snapshot(spark, table)).saveAsTable(_quoted(spark, table))
+        elif touched:
+            stored = read_table(spark, table).where(F.col(partition).isin(touched))
+            _publish_partitions(merge_by_key(stored, batch, keys), table, partition, touched)
+    finally:
+        batch.unpersist()
+    return touched
+
+
 class StreamChangedError(ValueError):
     """Another stream wrote this table: its batch numbers say nothing about what was applied."""
 
@@ -209,12 +234,18 @@ def table_add_by_partition(delta: DataFrame, table: str, keys: list[str], value:
         new = delta.where(F.col(partition).isin(todo)).select(*keys, partition, F.col(value).alias("__new"))
         total = F.coalesce(F.col("__old"), F.lit(0)) + F.coalesce(F.col("__new"), F.lit(0))
         merged = old.join(new, [*keys, partition], "full_outer").withColumns({value: total, **marks})
-        path = _new_snapshot(spark, table)
-        merged = merged.select(*keys, value, *marks, partition).hint("rebalance", partition)
-        merged.write.partitionBy(partition).parquet(path)
+        _publish_partitions(merged.select(*keys, value, *marks, partition), table, partition, todo)
     finally:
         delta.unpersist()
-    for p in todo:
+
+
+def _publish_partitions(rows: DataFrame, table: str, partition: str, values: list) -> None:
+    """Write ``rows`` to a new folder and point the partitions ``values`` of ``table`` there, one catalog update each."""
+    spark = rows.sparkSession
+    qualified = _quoted(spark, table)
+    path = _new_snapshot(spark, table)
+    rows.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+    for p in values:
         spec = f"PARTITION (`{partition}` = '{p}')"
         location = f"{path}/{partition}={p}"
         spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {spec} LOCATION '{location}'")

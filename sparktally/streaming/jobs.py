@@ -14,7 +14,7 @@ from sparktally.operators.runs import quarantined_lines, typed_run_records
 from sparktally.plans import runs as plan_runs
 from sparktally.sources.readers import TABLE_SCHEMAS
 from sparktally.functions.records import clock_hour
-from sparktally.sources.tables import read_table, table_add_by_partition, table_exists, table_overwrite, table_upsert
+from sparktally.sources.tables import read_table, table_add_by_partition, table_exists, table_upsert_by_partition
 
 RESTARTABLE_RUN_COLUMNS = [
     "campaign", "scenario", "instance", "instance_id", "configuration_id",
@@ -47,14 +47,23 @@ def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool,
     return writer.start()
 
 
-def _upsert_into(table: str, keys: list[str], also: list[str] | None = None):
-    """A micro-batch sink that upserts the batch into ``table`` (and ``also``) by key."""
+# Hash buckets of the live tables; a micro-batch rewrites only the buckets of
+# the keys it holds.
+BUCKETS = 64
+
+
+def bucketed(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with the ``bucket`` of its keys, by which the live tables are partitioned."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int"))
+
+
+def _upsert_hits(*tables: str):
+    """A micro-batch sink that upserts the batch's hit counts into each of ``tables``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            table_upsert(batch, table, keys)
-            for other in also or []:
-                table_upsert(batch, other, keys)
+            for table in tables:
+                table_upsert_by_partition(bucketed(batch, "word"), table, ["word"], "bucket")
         finally:
             batch.unpersist()
     return sink
@@ -65,15 +74,11 @@ def start_ip_hit_counts(lines: DataFrame, result_table: str, stored_table: str,
     """Keep per-address hit counts of ``*.txt`` log lines current.
 
     After each micro-batch, ``result_table`` holds the running counts and
-    ``stored_table`` the stored counts overlaid with them.
+    ``stored_table`` the stored counts overlaid with them. Both are
+    partitioned by ``bucket``, as ``bucketed`` gives it.
     """
     counts = LG.ip_hit_counts(lines)
-    return _start(counts, checkpoint, "update", available_now, _upsert_into(result_table, ["word"], [stored_table]))
-
-
-# Source buckets of the live word-count table; a micro-batch rewrites only the
-# buckets of the sources it holds.
-WORD_COUNT_BUCKETS = 64
+    return _start(counts, checkpoint, "update", available_now, _upsert_hits(result_table, stored_table))
 
 
 def _stream_id(batch: DataFrame) -> str:
@@ -81,11 +86,10 @@ def _stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _add_word_counts(table: str, buckets: int):
+def _add_word_counts(table: str):
     """Micro-batch sink: add the batch's words per source into the source buckets of ``table``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
-        delta = delta.withColumn("bucket", F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("int"))
+        delta = bucketed(batch.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count")), "source")
         table_add_by_partition(delta, table, ["source", "word"], "count", "bucket", batch_id, _stream_id(batch))
     return sink
 
@@ -96,7 +100,7 @@ def word_counts_from_live_table(live: DataFrame) -> DataFrame:
 
 
 def start_word_counts_by_source(lines: DataFrame, stop_words: DataFrame, result_table: str, checkpoint: str,
-                                available_now: bool = False, buckets: int = WORD_COUNT_BUCKETS) -> StreamingQuery:
+                                available_now: bool = False) -> StreamingQuery:
     """Keep cleaned, non-stop word counts per normalised source current.
 
     The stream keeps no state: each micro-batch counts its own words and adds
@@ -105,7 +109,7 @@ def start_word_counts_by_source(lines: DataFrame, stop_words: DataFrame, result_
     counts with ``word_counts_from_live_table``.
     """
     words = TX.meaningful_words(lines.select("source", "line"), stop_words)
-    return _start(words, checkpoint, "append", available_now, _add_word_counts(result_table, buckets))
+    return _start(words, checkpoint, "append", available_now, _add_word_counts(result_table))
 
 
 def _add_hourly_requests(table: str):
@@ -131,19 +135,17 @@ def start_requests_per_ip_hour(lines: DataFrame, result_table: str, checkpoint:
 
 
 def _config_costs(runs_table: str, summary_table: str):
-    """Micro-batch sink: upsert changed runs, then refresh the configurations they touch."""
+    """Micro-batch sink: upsert changed runs, then refresh the summary of the buckets they touch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table_upsert(batch, runs_table, RN.RUN_KEY)
-        stored = spark.table(runs_table)
-        touched = batch.select("campaign", "configuration_id").distinct()
-        runs = stored.join(touched, ["campaign", "configuration_id"], "left_semi")
-        summary = RN.with_cost(runs).groupBy("campaign", "configuration_id").agg(
+        config = ["campaign", "configuration_id"]
+        touched = table_upsert_by_partition(bucketed(batch, *config), runs_table, RN.RUN_KEY, "bucket")
+        runs = read_table(batch.sparkSession, runs_table).where(F.col("bucket").isin(touched))
+        summary = RN.with_cost(runs).groupBy(*config, "bucket").agg(
             F.count(F.lit(1)).alias("runs"),
             F.count_if(RN.failed()).alias("failures"),
             F.avg("cost").alias("mean_cost"),
         )
-        table_upsert(summary, summary_table, ["campaign", "configuration_id"])
+        table_upsert_by_partition(summary, summary_table, config, "bucket")
     return sink
 
 
@@ -153,7 +155,8 @@ def start_run_costs_by_config(run_log: DataFrame, runs_table: str, summary_table
 
     The state keeps the winning record per run key (latest end, then greatest
     line), so a record that arrives again, or a later record for the same
-    run, replaces rather than adds.
+    run, replaces rather than adds. Both tables are partitioned by the
+    ``bucket`` of the configuration.
     """
     latest = RN.latest_per_key(RN.tracked_run_records(run_log))
     return _start(latest, checkpoint, "update", available_now,
@@ -185,10 +188,10 @@ def _finish(queries: list[StreamingQuery]) -> None:
 
 
 def _seeded_hit_tables(spark: SparkSession, data_dir: str, db: str) -> tuple[str, str]:
-    stored = f"{db}.stored_ip_counts"
+    stored = f"{db}.stored_ip_counts_live"
     if not table_exists(spark, stored):
-        table_overwrite(load(spark, data_dir, "stored_ip_counts"), stored)
-    return f"{db}.ip_hit_counts", stored
+        table_upsert_by_partition(bucketed(load(spark, data_dir, "stored_ip_counts"), "word"), stored, ["word"], "bucket")
+    return f"{db}.ip_hit_counts_live", stored
 
 
 def stream_ip_hit_counts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -197,7 +200,7 @@ def stream_ip_hit_counts(spark: SparkSession, data_dir: str, database: str | Non
     result, stored = _seeded_hit_tables(spark, data_dir, db)
     lines = table_stream(spark, data_dir, "access_lines")
     _finish([start_ip_hit_counts(lines, result, stored, output_path(spark, db, "_checkpoints/ip_hits"), True)])
-    return read_table(spark, result)
+    return read_table(spark, result).select("word", "count")
 
 
 def stream_word_counts_by_source(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -226,7 +229,7 @@ def stream_run_costs_by_config(spark: SparkSession, data_dir: str, database: str
     summary = f"{db}.run_costs_by_config"
     ckpt = output_path(spark, db, "_checkpoints/run_costs")
     _finish([start_run_costs_by_config(run_log, f"{db}.runs_live", summary, ckpt, True)])
-    return read_table(spark, summary)
+    return read_table(spark, summary).drop("bucket")
 
 
 def run_log_restartable_ingest(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

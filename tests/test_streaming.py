@@ -12,7 +12,7 @@ from sparktally.operators import logs as LG
 from sparktally.operators import runs as RN
 from sparktally.operators import text as TX
 from sparktally.plans.common import load, output_path, workspace
-from sparktally.sources.tables import read_table, table_overwrite
+from sparktally.sources.tables import read_table, table_upsert_by_partition
 from sparktally.streaming import jobs as S
 from tests.compare import assert_same_rows
 
@@ -42,7 +42,8 @@ def test_ip_hit_counts_survive_restart(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     landing = tempfile.mkdtemp(prefix="run-")
     db = workspace(spark, None)
-    table_overwrite(load(spark, data_dir, "stored_ip_counts"), f"{db}.stored_ip_counts")
+    seed = S.bucketed(load(spark, data_dir, "stored_ip_counts"), "word")
+    table_upsert_by_partition(seed, f"{db}.stored_ip_counts", ["word"], "bucket")
     ckpt = output_path(spark, db, "_checkpoints/hits")
     access = load(spark, data_dir, "access_lines")
 
@@ -51,10 +52,10 @@ def test_ip_hit_counts_survive_restart(spark, data_root):
 
     _run_twice(spark, start, landing, "access_lines", access)
     expected = LG.ip_hit_counts(access)
-    assert _rows(read_table(spark, f"{db}.hits")) == _rows(expected)
+    assert _rows(read_table(spark, f"{db}.hits").drop("bucket")) == _rows(expected)
     stored = load(spark, data_dir, "stored_ip_counts")
     overlay = stored.join(expected, "word", "left_anti").unionByName(expected)
-    assert _rows(read_table(spark, f"{db}.stored_ip_counts")) == _rows(overlay)
+    assert _rows(read_table(spark, f"{db}.stored_ip_counts").drop("bucket")) == _rows(overlay)
 
 
 def test_word_counts_survive_restart(spark, data_root):
@@ -114,9 +115,9 @@ def test_run_costs_survive_restart_and_repeats(spark, data_root):
 
     # Every record arrives twice, in different deliveries.
     _run_twice(spark, start, landing, "run_log", run_log.unionByName(run_log))
-    assert_same_rows(read_table(spark, f"{db}.summary"), data_dir, S.RUN_COSTS_BY_CONFIG_SQL)
+    assert_same_rows(read_table(spark, f"{db}.summary").drop("bucket"), data_dir, S.RUN_COSTS_BY_CONFIG_SQL)
     batch = RN.failure_rate_by_config(RN.runs(run_log)).select("campaign", "configuration_id", "runs", "failures")
-    assert _rows(read_table(spark, f"{db}.summary").drop("mean_cost")) == _rows(batch)
+    assert _rows(read_table(spark, f"{db}.summary").drop("mean_cost", "bucket")) == _rows(batch)
 
 
 def test_restartable_ingest_stores_each_valid_line_once(spark, data_root):

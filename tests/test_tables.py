@@ -64,6 +64,25 @@ def test_upsert_may_read_the_table_it_replaces(spark, db):
     assert _content(spark, f"{db}.t") == [("a", 2), ("b", 4)]
 
 
+def test_partitioned_upsert_leaves_other_partitions_alone(spark, db):
+    def rows(values):
+        return spark.createDataFrame(values, "word string, count bigint, bucket int")
+
+    def files(bucket):
+        return set(TB.read_table(spark, f"{db}.p").where(f"bucket = {bucket}").inputFiles())
+
+    TB.table_upsert_by_partition(rows([]), f"{db}.p", ["word"], "bucket")
+    assert TB.read_table(spark, f"{db}.p").count() == 0
+    TB.table_upsert_by_partition(rows([("a", 1, 1), ("b", 2, 1), ("c", 3, 2)]), f"{db}.p", ["word"], "bucket")
+    first, second = files(1), files(2)
+    for _ in range(2):
+        assert TB.table_upsert_by_partition(rows([("b", 5, 1), ("d", 4, 1)]), f"{db}.p", ["word"], "bucket") == [1]
+        assert _content(spark, f"{db}.p") == [("a", 1, 1), ("b", 5, 1), ("c", 3, 2), ("d", 4, 1)]
+    assert files(2) == second and not files(1) & first
+    with pytest.raises(TB.DuplicateKeyError):
+        TB.table_upsert_by_partition(rows([("b", 5, 1), ("b", 6, 1)]), f"{db}.p", ["word"], "bucket")
+
+
 def test_multi_key_upsert_keeps_column_order(spark, db):
     df = spark.createDataFrame([("w", 1, "s")], "word string, count bigint, source string")
     TB.table_overwrite(df, f"{db}.t")
