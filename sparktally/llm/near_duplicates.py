@@ -11,7 +11,8 @@ length of the signature.
 
 Documents that agree in a band of coordinates meet in a bucket. There they are
 compared with the bucket's most connected document, then with the few that
-this has not joined to the rest, never all with all.
+this has not joined to the rest, never all with all. Where too many are left
+for that, documents that share a rare shingle are compared.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ BANDS, BAND_SIZE = 24, 5  # two texts with a similarity of 0.8 share a band with
 COORDINATES = BANDS * BAND_SIZE
 FINER = 3  # coordinates by which a bucket is split where one round can't finish it
 LEADS = 8  # members that a bucket compares with all others in one round
+COUNTER_BITS = 20  # leading bits of a shingle's hash, by which shingles are counted
 
 
 def shingles(chunk: Chunk, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,24 +183,24 @@ def most_connected(members: DataFrame) -> DataFrame:
     return members.join(weight, "id").groupBy("bucket").agg((-lead["id"]).alias("lead"))
 
 
-def outsiders(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members ``a`` of each bucket as ``(id, bucket, odd)``; ``odd`` are those outside the bucket's largest group.
+def outsiders(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows ``(id, bucket, ...)`` with their ``group``; ``odd`` are those outside the bucket's largest group.
 
     Buckets whose members are all in one group are left out.
     """
-    named = pairs.join(groups, F.col("a") == F.col("node"), "left")
-    named = named.select(F.col("a").alias("id"), "bucket", F.coalesce("component", "a").alias("group"))
+    named = rows.join(groups, F.col("id") == F.col("node"), "left")
+    named = named.withColumn("group", F.coalesce("component", "id")).drop("node", "component")
     shares = named.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("members"))
     largest = shares.groupBy("bucket").agg(F.max(F.struct("members", "group")).alias("most"), F.count(F.lit(1)).alias("groups"))
     largest = largest.where("groups > 1").select("bucket", F.col("most.group").alias("largest"))
-    return named.join(largest, "bucket").select("id", "bucket", (F.col("group") != F.col("largest")).alias("odd"))
+    return named.join(largest, "bucket").withColumn("odd", F.col("group") != F.col("largest")).drop("largest")
 
 
 def narrowed(rows: DataFrame, step: int) -> DataFrame:
     """The rows ``(id, bucket, odd, signature)`` of buckets that still have links to find.
 
     A bucket with more than ``LEADS`` odd members is split by further
-    coordinates of the signatures: texts that are alike stay together.
+    coordinates of the signatures: texts that are alike mostly stay together.
     """
     def open_buckets(rows: DataFrame) -> DataFrame:
         counts = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.count_if("odd").alias("left"))
@@ -218,6 +220,63 @@ def least_agreement(least: float) -> int:
     return int(COORDINATES * least - 4 * (COORDINATES * least * (1 - least)) ** 0.5)
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets (shingles)`` have each value of the leading ``COUNTER_BITS``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint32)
+            slots, times = np.unique(values >> np.uint32(32 - COUNTER_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(times)], ["slot", "times"])
+
+    found = sets.select("shingles").mapInArrow(count, "slot int, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[found["slot"].to_numpy()] = found["times"].to_numpy()
+    return counts
+
+
+def rare_shingles(sets: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of each of ``sets (id, shingles)``: ``(id, bucket, size, room)``, the shingle being the bucket.
+
+    With all shingles in one order, rare ones first, two sets share nothing
+    before the first shingle that they share. So it must come early in both,
+    or too little is left for a similarity of ``least``. ``room`` is the
+    largest size of another set for which enough is left from this shingle on.
+    """
+    counts = shingle_counts(sets)
+    part = least / (1 + least)  # of both sizes together, that similar sets share at least
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(np.empty(0, np.int64), np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0))]
+            for name, packed in zip(batch.column("id").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
+                values = np.frombuffer(packed, np.uint32)
+                times = counts[values >> np.uint32(32 - COUNTER_BITS)]
+                order = np.argsort(times, kind="stable")[: int(len(values) * (1 - least) + 1e-6) + 1]
+                room = (len(values) - np.arange(len(order))) / part - len(values) + 1e-6
+                shared = times[order] > 1
+                own = values[order][shared]
+                found.append((np.full(len(own), name), own, np.full(len(own), len(values)), room[shared]))
+            ids, own, sizes, rooms = (np.concatenate(column) for column in zip(*found, strict=True))
+            columns = [pa.array(ids), pa.array(own.astype(np.int64)), pa.array(sizes), pa.array(rooms)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "bucket", "size", "room"])
+
+    return sets.select("id", "shingles").mapInArrow(pick, "id long, bucket long, size long, room double")
+
+
+def parted_pairs(sets: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``sets (id, shingles)`` in different groups; none with a similarity of ``least`` is missing."""
+    rows = stored(outsiders(rare_shingles(sets, least), groups), "rare")
+    larger = rows.toDF(*(f"other_{name}" if name != "bucket" else name for name in rows.columns))
+    ordered = F.struct("size", "id") < F.struct("other_size", "other_id")
+    fits = ordered & (F.col("other_size") <= F.col("room")) & (F.col("size") <= F.col("other_room")) & (F.col("group") != F.col("other_group"))
+    smaller = rows.where("size <= room")
+    # The members of a bucket's largest group never meet each other.
+    pairs = smaller.where("odd").join(larger, "bucket").where(fits)
+    pairs = pairs.union(smaller.where("not odd").join(larger.where("other_odd"), "bucket").where(fits))
+    return pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+
+
 def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
     """Components ``(node, component)`` of the links among similar members of the buckets ``(id, bucket, size)``.
 
@@ -228,6 +287,10 @@ def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, l
     largest group, who are then done, until none is left outside. Most of
     these are no near duplicates at all: only pairs whose signatures agree
     well enough go on to the comparison of their shingles.
+
+    A bucket with too many outsiders is split on the way, which can part two
+    similar members. So at last all members of such buckets that share a rare
+    shingle, but no group, are compared.
     """
     def alike(pairs: DataFrame) -> DataFrame:
         checked = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -238,11 +301,14 @@ def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, l
     pairs = stored(pairs.select("bucket", F.col("id").alias("a"), F.col("lead").alias("b")), "pairs")
     first = alike(pairs)
     groups = stored(components(first), "components")
-    rest, links, step = outsiders(pairs, groups).join(signatures, "id"), first, 0
+    rest = stored(outsiders(pairs.select(F.col("a").alias("id"), "bucket"), groups), "outsiders")
+    crowded = rest.groupBy("bucket").agg(F.count_if("odd").alias("left")).where(F.col("left") > LEADS)
+    crowded = stored(rest.join(crowded, "bucket", "left_semi").select("id").distinct(), "crowded")
+    rest, links, step = rest.join(signatures, "id"), first, 0
     while True:
         members = stored(narrowed(rest, step), "buckets")
         if members.isEmpty():
-            return components(links) if step else groups
+            break
         step += FINER
         order = Window.partitionBy("bucket").orderBy("id")
         leads = members.where("odd").withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADS)
@@ -251,6 +317,11 @@ def similar_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, l
         pairs = members.join(leads, "bucket").where((F.col("id") != F.col("lead")) & agreeing)
         links = links.union(alike(pairs.select(F.col("id").alias("a"), F.col("lead").alias("b"))))
         rest = members.join(leads.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
+    groups = stored(components(links), "components") if step else groups
+    if crowded.isEmpty():
+        return groups
+    parted = alike(parted_pairs(sets.join(crowded, "id"), groups, least))
+    return groups if parted.isEmpty() else components(links.union(parted))
 
 
 def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

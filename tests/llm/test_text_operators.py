@@ -77,6 +77,14 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates.group_near_duplicates(no_docs).collect() == []
 
 
+def test_near_duplicates_among_texts_with_a_common_template(spark):
+    # Made-up texts: any two share a template, at a similarity of 0.79, and two neighbours also a few words, at 0.82.
+    template = [f"form{i}" for i in range(180)]
+    rows = [(i, " ".join(template + [f"pair{i // 2}x{j}" for j in range(3)] + [f"own{i}x{j}" for j in range(20)])) for i in range(800)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.group_id for row in found} == {i: i - i % 2 for i in range(800)}
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(2)
     elements = draw.integers(1, 2**63, 300).astype(np.uint64)
