@@ -47,35 +47,44 @@ CONTAINED = 0.8
 BLOCK_WORDS = 64  # a block starts every half of it, so any notice of up to 32 words lies in one
 
 
-def n_words(text: str | Column) -> Column:
-    """Number of words of a text."""
-    return F.regexp_count(text, F.lit(f"{WORD}+")).cast("long")
+def plain(text: str | Column) -> Column:
+    """The lower-cased words of a text with one space between them."""
+    # The Kelvin sign is no ASCII letter, but its lower case is.
+    lowered = F.lower(F.replace(text, F.lit("\u212a"), F.lit("\u00e5")))
+    return F.trim(F.regexp_replace(lowered, GAP, " "))
 
 
 def words(text: str | Column) -> Column:
     """Lower-cased words of a text as an array."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), GAP, " ")), " ")
+    return F.split(plain(text), " ")
 
 
-def phrase_places(text: str | Column, phrase: str) -> Column:
-    """The text cut at each place where the phrase's words follow each other; case counts for no ASCII letter."""
-    pattern = GAP.join(f"(?i:{word})" for word in phrase.split())
-    return F.split(text, f"(?<!{WORD}){pattern}(?!{WORD})")
+def spaces(text: Column) -> Column:
+    """Number of spaces in a text."""
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
 def with_phrases(docs: DataFrame, phrases: list[tuple[str, str]]) -> DataFrame:
-    """Add ``n_words``, ``n_base``, ``first_word``, ``last_word`` and ``base_labels``, an array, from the column ``text``."""
-    cut = docs.select("*", n_words("text").alias("n_words"), *[phrase_places("text", phrase).alias(f"__cut{i}") for i, (_, phrase) in enumerate(phrases)])
+    """Add ``n_words``, ``n_base``, ``first_word``, ``last_word`` and ``base_labels``, an array, from the column ``text``.
+
+    The text is cut at each phrase; the words before and after are then
+    counted by the space in front of each.
+    """
+    kept = [name for name in docs.columns if name != "text"]
+    lines = docs.select(*kept, F.concat(F.lit(" "), plain("text"), F.lit(" ")).alias("line"))
+    cuts = [F.when(F.contains("line", F.lit(f" {phrase} ")), F.split("line", f" {phrase}(?= )")).alias(f"__cut{i}") for i, (_, phrase) in enumerate(phrases)]
+    n_words = F.when(F.col("line") == "  ", 0).otherwise(spaces(F.col("line")) - 1)
+    cut = lines.select(*kept, n_words.cast("long").alias("n_words"), *cuts)
     counts, firsts, lasts, labels = [], [], [], []
     for i, (label, phrase) in enumerate(phrases):
-        pieces, found = F.col(f"__cut{i}"), F.size(f"__cut{i}") > 1
-        counts.append(F.size(pieces) - 1)
-        firsts.append(F.when(found, n_words(pieces[0])))
-        lasts.append(F.when(found, F.col("n_words") - n_words(F.element_at(pieces, -1)) - len(phrase.split())))
-        labels.append(F.when(found, F.lit(label)))
+        pieces = F.col(f"__cut{i}")
+        counts.append(F.coalesce(F.array_size(pieces) - 1, F.lit(0)))
+        firsts.append(spaces(pieces[0]))
+        lasts.append(F.col("n_words") - (spaces(F.element_at(pieces, -1)) - 1) - len(phrase.split()))
+        labels.append(F.when(pieces.isNotNull(), F.lit(label)))
     return cut.select(
-        *docs.columns, "n_words", sum(counts, F.lit(0)).cast("long").alias("n_base"),
-        F.array_min(F.array(*firsts)).alias("first_word"), F.array_max(F.array(*lasts)).alias("last_word"),
+        *kept, "n_words", sum(counts, F.lit(0)).cast("long").alias("n_base"),
+        F.array_min(F.array(*firsts)).cast("long").alias("first_word"), F.array_max(F.array(*lasts)).alias("last_word"),
         F.array_compact(F.array(*labels)).alias("base_labels"),
     )
 
@@ -140,7 +149,7 @@ def scan(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, notices: lis
     texts = texts.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text")))
     held = notices_held(texts.select("key", "text"), notices)
     held = held.groupBy("key").agg(F.collect_set("label").alias("more"), F.max("held").alias("held"))
-    found = with_phrases(texts, phrases).drop("text").join(held, "key", "left")
+    found = with_phrases(texts, phrases).join(held, "key", "left")
     none = F.array().cast("array<string>")
     labels = F.array_union("base_labels", F.coalesce("more", none))
     return found.select(

@@ -31,7 +31,7 @@ def test_scan_equals_a_plain_search(spark):
     # Texts made up for the test: notices whole, broken off and shuffled, among other words.
     draw = random.Random(8)
     plain = ["river", "the", "of", "license", "under", "is", "to", "Éa", "2"]
-    texts = [None, "", "...", "Under the MIT license! under  THE\nmit-License", "xunder the mit license", "under the mit licenses", "CC BY-NC 4.0 cc by nc", "Apache License, Version 2.0", "cc by ncé", "ſoftware under the mit license"]
+    texts = [None, "", "...", "Under the MIT license! under  THE\nmit-License", "xunder the mit license", "under the mit licenses", "CC BY-NC 4.0 cc by nc", "Apache License, Version 2.0", "cc by ncé", "ſoftware under the mit license", "cc by nc cc by nc", "mİt under the MİT license"]
     for _, notice in licenses.NOTICES * 6:
         words = notice.split()
         kept = [word for word in words if draw.random() > draw.choice([0, 0.1, 0.25])]
