@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Positional layout read from each record; wider records keep their first five
-# fields, shorter ones get nulls.
-LOG_FIELDS_SCHEMA = "_c0 string, _c1 string, _c2 string, _c3 string, _c4 string"
+
+def log_fields_schema(fields: int = 5) -> str:
+    """Positional layout of a record: wider records keep their first fields, shorter ones get nulls."""
+    return ", ".join(f"_c{i} string" for i in range(fields))
+
+
+LOG_FIELDS_SCHEMA = log_fields_schema()
 
 # Spark's CSV parser with a space separator: double quotes group a field that
 # holds spaces, and two spaces in a row make an empty (null) field.
@@ -26,15 +30,24 @@ def strip_trailing_cr(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"\r\z", "")
 
 
-def log_fields(c: str | Column) -> Column:
-    """Struct of the first five positional fields, parsed by Spark's CSV reader."""
-    return F.from_csv(_col(c), LOG_FIELDS_SCHEMA, LOG_FIELDS_OPTIONS)
+def holds_record(c: str | Column) -> Column:
+    """Whether a line holds more than spaces and control characters, that is, any character above U+0020."""
+    return _col(c).rlike(r"[^\x00-\x20]")
+
+
+def log_fields(c: str | Column, fields: int = 5) -> Column:
+    """Struct of the first positional fields, parsed by Spark's CSV reader."""
+    return F.from_csv(_col(c), log_fields_schema(fields), LOG_FIELDS_OPTIONS)
 
 
 def status_field(c: str | Column) -> Column:
     """The seventh positional field of a log line, the HTTP status; null where the line is shorter."""
-    schema = ", ".join(f"_c{i} string" for i in range(7))
-    return F.from_csv(_col(c), schema, LOG_FIELDS_OPTIONS)["_c6"]
+    return log_fields(c, 7)["_c6"]
+
+
+def status_class(status: str | Column) -> Column:
+    """``1xx`` to ``5xx``, or null if the status is missing or anything but three digits of these classes."""
+    return F.when(_col(status).rlike(r"\A[1-5][0-9]{2}\z"), F.concat(F.left(_col(status), F.lit(1)), F.lit("xx")))
 
 
 def client_address(field: str | Column) -> Column:

@@ -14,16 +14,19 @@ from sparktally.functions.numbers import decimal_value, integer_text_value
 
 CORRUPT = "_corrupt_record"
 
-# Explicit read schema of one run record. Every scalar is text so that quoted
-# numbers survive; the status is read as text too, and converted.
+# Explicit read schema of one run record. Scalars are read as text, so that quoted
+# numbers survive; ids are read with their JSON type, which must be text.
 RUN_RECORD_SCHEMA = (
-    "instance string, instance_id string, configuration_id string, "
+    "instance string, instance_id variant, configuration_id variant, "
     "parameters map<string,string>, begin string, end string, total string, "
     "execution_status string"
 )
 
 RUN_RECORD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
+# Stands for an id that is not written as a JSON string; no integer, so it fails the check of ids.
+NOT_QUOTED = "not quoted"
+
 # Timestamps as the tuner writes them: no fraction when the microseconds are 0.
 RUN_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
@@ -44,17 +47,26 @@ def _col(c: str | Column) -> Column:
 def parse_run_record(c: str | Column) -> Column:
     """Struct of a run line that is one JSON object, else null.
 
-    The line is parsed inside an outer object with a field behind it, which is
-    only reached if the line holds one whole value and nothing after it.
+    The line is parsed as the only element of a list inside an outer object
+    with a field behind it. The list has one element and the field is reached
+    only if the line holds one whole value and nothing after it. An id counts
+    as read only if it is written as a JSON string, or null.
     """
-    outer = F.concat(F.lit('{"record":'), _col(c), F.lit(',"end":1}'))
-    schema = f"record struct<{RUN_RECORD_SCHEMA}>, end int, {CORRUPT} string"
+    outer = F.concat(F.lit('{"record":['), _col(c), F.lit('],"end":1}'))
+    schema = f"record array<struct<{RUN_RECORD_SCHEMA}>>, end int, {CORRUPT} string"
     parsed = F.from_json(outer, schema, RUN_RECORD_OPTIONS)
 
+    def id_text(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        return F.when(kind == "STRING", F.try_variant_get(value, "$", "string")).when(kind != "VOID", F.lit(NOT_QUOTED))
+
     def checked(whole: Column) -> Column:
-        status = F.lower(whole["record"]["execution_status"])
-        record = whole["record"].withField("execution_status", F.when(status == "true", True).when(status == "false", False))
-        return F.when((whole["end"] == 1) & whole[CORRUPT].isNull(), record)
+        record = F.get(whole["record"], F.lit(0))
+        status = F.lower(record["execution_status"])
+        typed = record.withField("execution_status", F.when(status == "true", True).when(status == "false", False))
+        for name in ("instance_id", "configuration_id"):
+            typed = typed.withField(name, id_text(record[name]))
+        return F.when((whole["end"] == 1) & (F.size(whole["record"]) == 1) & whole[CORRUPT].isNull(), typed)
 
     return F.get(F.transform(F.array(parsed), checked), 0)
 

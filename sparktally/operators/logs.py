@@ -108,13 +108,14 @@ def prefix_count(table: DataFrame, prefix: str = "44.", col: str = "word") -> Da
 def project_log_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Client address and time by position from space-separated log lines.
 
-    A trailing carriage return ends the line; lines then empty give no record.
+    A trailing carriage return ends the line; lines that hold only spaces and
+    control characters give no record.
     Output: ``keep`` columns, ``ip`` (third field up to its first tab) and
     ``time`` (fifth field, unparsed).
     """
     keep = keep or []
     body = R.strip_trailing_cr("line")
-    parsed = lines.select(*keep, body.alias("__line")).where(F.col("__line") != "")
+    parsed = lines.where(R.holds_record("line")).select(*keep, body.alias("__line"))
     fields = parsed.select(*keep, R.log_fields("__line").alias("__f"))
     return fields.select(*keep, R.client_address("__f._c2").alias("ip"), F.col("__f._c4").alias("time"))
 
@@ -136,7 +137,7 @@ def timed_records(lines: DataFrame) -> DataFrame:
     fields inside a generator, so the null checks do not parse again.
     """
     body = R.strip_trailing_cr("line")
-    parsed = lines.select(body.alias("__line")).where(F.col("__line") != "")
+    parsed = lines.where(R.holds_record("line")).select(body.alias("__line"))
     fields = parsed.select(R.log_fields("__line").alias("__f"))
     return with_non_null(
         fields, [], ip=R.client_address("__f._c2"), ts=R.parse_log_time("__f._c4")
@@ -154,10 +155,9 @@ def status_counts_per_instance(lines: DataFrame) -> DataFrame:
 
     The class is ``1xx`` to ``5xx``, or null where the status field is missing or holds anything else.
     """
-    records = lines.select("instance", R.strip_trailing_cr("line").alias("line")).where(F.col("line") != "")
+    records = lines.where(R.holds_record("line")).select("instance", R.strip_trailing_cr("line").alias("line"))
     status = records.select("instance", R.status_field("line").alias("status"))
-    known = F.when(F.col("status").rlike(r"\A[1-5][0-9]{2}\z"), F.concat(F.left("status", F.lit(1)), F.lit("xx")))
-    return status.groupBy("instance", known.alias("status_class")).agg(F.count(F.lit(1)).alias("requests"))
+    return status.groupBy("instance", R.status_class("status").alias("status_class")).agg(F.count(F.lit(1)).alias("requests"))
 
 
 def valid_daily_records(lines: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ def scan_timings(spark: SparkSession, path: str) -> DataFrame:
 def scan_run_log_files(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines run log files read with an explicit schema (ids and total as text)."""
     return (
-        spark.read.schema(f"{RUN_RECORD_SCHEMA}, _corrupt_record string")
+        spark.read.schema(f"{RUN_RECORD_SCHEMA.replace(' variant', ' string')}, _corrupt_record string")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .json(path)

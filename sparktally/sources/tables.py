@@ -88,6 +88,17 @@ def _same_columns(a: DataFrame, b: DataFrame) -> bool:
     return [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
 
 
+def _publish_partitioned(df: DataFrame, table: str, fmt: str, partition_by: list[str]) -> None:
+    """Write ``df`` to a new snapshot with a folder per partition, then replace the catalog entry."""
+    spark, qualified = df.sparkSession, _quoted(df.sparkSession, table)
+    path = _new_snapshot(spark, table)
+    df.hint("rebalance", *partition_by).write.format(fmt).partitionBy(*partition_by).save(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING {fmt} PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+
+
 def _publish(spark: SparkSession, df: DataFrame, table: str, fmt: str, options: dict) -> None:
     """Write ``df`` to a new snapshot and point ``table`` at it."""
     path = _new_snapshot(spark, table)
@@ -102,8 +113,12 @@ def _publish(spark: SparkSession, df: DataFrame, table: str, fmt: str, options:
     spark.catalog.createTable(qualified, path=path, source=fmt, schema=df.schema, **options)
 
 
-def table_overwrite(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT, **options: str) -> None:
-    """Replace a table's contents in one step."""
+def table_overwrite(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None,
+                    **options: str) -> None:
+    """Replace a table's contents in one step; a partitioned table's catalog entry is made anew."""
+    if partition_by:
+        _publish_partitioned(df, table, fmt, partition_by)
+        return
     _publish(df.sparkSession, df, table, fmt, options)
 
 

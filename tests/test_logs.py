@@ -106,3 +106,10 @@ def test_status_counts_per_instance(spark):
     rows = [("x", line.format(200)), ("x", line.format(204) + "\r"), ("x", line.format("20")), ("x", ""), ("x", "torn"), ("y", line.format(503))]
     counts = LG.status_counts_per_instance(spark.createDataFrame(rows, "instance string, line string"))
     assert {tuple(row) for row in counts.collect()} == {("x", "2xx", 2), ("x", None, 2), ("y", "5xx", 1)}
+
+
+def test_lines_of_spaces_and_control_characters_are_no_records(spark):
+    rows = [("x", "a.txt", i, line) for i, line in enumerate(["", " ", "\t \x01\r", "   \r", " ", "a b 1.2.3.4\tu"])]
+    lines = _access(spark, rows)
+    assert [tuple(row) for row in LG.project_log_fields(lines).collect()] == [(None, None), ("1.2.3.4", None)]
+    assert [tuple(row) for row in LG.status_counts_per_instance(lines).collect()] == [("x", None, 2)]

@@ -123,3 +123,13 @@ def test_a_run_line_must_be_one_json_object(spark):
     rows = lines.select("line_no", RL.parse_run_record("line").alias("r")).orderBy("line_no").collect()
     assert [row.r is not None for row in rows] == [True] + [False] * 7 + [True]
     assert rows[0].r.execution_status is True and rows[8].r.execution_status is True
+
+
+def test_a_run_line_is_one_object_with_quoted_ids(spark):
+    torn = [RUN_1 + ',"x":1', RUN_1 + "," + RUN_1, RUN_1 + RUN_1, f"[{RUN_1}]", "{}", "7", '"text"', "null"]
+    unquoted = [RUN_1.replace('"instance_id": "1"', '"instance_id": 1'), RUN_1.replace('"configuration_id": "7"', '"configuration_id": 7')]
+    assert RN.runs(_log(spark, torn + unquoted)).count() == 0
+    reasons = {r.line: r.reason for r in RN.quarantined_lines(_log(spark, [*torn, *unquoted, RUN_1, NO_ID])).collect()}
+    assert [reasons[line] for line in torn[:4]] == ["not_a_json_object"] * 4
+    assert [reasons[line] for line in unquoted] == ["bad_instance_id", "bad_configuration_id"]
+    assert RUN_1 not in reasons and NO_ID not in reasons
