@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparktally.functions.address import is_valid_ipv4
 from sparktally.operators import logs as LG
 from sparktally.operators import traffic as TR
+from sparktally.operators.templates import line_templates
 from sparktally.plans.common import load, workspace
 from sparktally.sources.tables import read_table, table_overwrite
 
@@ -39,3 +40,8 @@ def page_traffic_job(spark: SparkSession, data_dir: str, database: str | None =
     table_overwrite(TR.page_traffic(records), f"{db}.page_traffic", partition_by=["day"])
     columns = ["day", "page", "requests", "clients", "errors", "bytes"]
     return read_table(spark, f"{db}.page_traffic").select(*map(F.col, columns))
+
+
+def log_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layouts that log lines share, with their number of lines and an example; those with few lines are unusual."""
+    return line_templates(load(spark, data_dir, "access_lines").select("line_id", "line"))

@@ -9,6 +9,7 @@ import pytest
 
 from sparktally.operators import logs as LG
 from sparktally.operators import traffic as TR
+from sparktally.operators.templates import line_templates
 from sparktally.plans import logs, traffic
 
 DAY = dt.datetime(2026, 3, 5, 23, 0)
@@ -108,3 +109,19 @@ def test_page_traffic_is_stored_by_day(spark, data_root):
     rejects = spark.table(f"{database}.page_traffic_rejects").count()
     assert sum(row.requests for row in report.collect()) + rejects == logs.project_log_fields(spark, folder).count()
     assert spark.sql(f"SHOW PARTITIONS {database}.page_traffic").count() == report.select("day").distinct().count()
+
+
+def test_templates_do_not_depend_on_partitions(spark):
+    draw = random.Random(5)
+    # Made-up log lines.
+    lines = [f"{draw.choice('xy')} GET /{draw.choice('abcdefghijklmnopq')} {draw.choice(['ok', 'bad'])} {draw.random()}" for _ in range(300)]
+    lines += [f"start {draw.choice('abcdefghijklmnopq')} {draw.choice('ab')}{draw.randrange(3)}\r" for _ in range(200)] + ["", "start", "torn line", "a <*> b c"]
+    frame = spark.createDataFrame([*enumerate(lines), (999, None)], "line_id long, line string")
+    found = [sorted(map(tuple, line_templates(frame.repartition(n, "line")).collect())) for n in (1, 7)]
+    assert found[0] == found[1]
+    counts = {template: n for template, n, _ in found[0]}
+    assert sum(counts.values()) == len(lines)
+    assert counts["start"] == counts[""] == counts["torn line"] == 1
+    assert sum(n for template, n in counts.items() if template.startswith("start <*> ")) == 200
+    assert {template for template in counts if "GET" in template} == {f"{a} GET <*> {b} #.#" for a in "xy" for b in ("ok", "bad")}
+    assert all(lines[first].split(" ")[0] in (template.split(" ")[0], "") for template, _, first in found[0])
