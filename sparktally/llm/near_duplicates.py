@@ -36,6 +36,7 @@ BANDS, BAND_SIZE = 24, 5  # two texts with a similarity of 0.8 share a band with
 COORDINATES = BANDS * BAND_SIZE
 FINER = 3  # coordinates by which a bucket is split where one round can't finish it
 LEADS = 8  # members that a bucket compares with all others in one round
+FILTER_BITS = 1 << 25
 COUNTER_BITS = 20  # leading bits of a shingle's hash, by which shingles are counted
 
 
@@ -170,6 +171,27 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.float64())
 
 
+def likely_in(ids: DataFrame, column: str):
+    """Column that is true for all of ``ids (id)``, and for few other values of ``column`` while ids are few.
+
+    The ids' hashes are marked in ``FILTER_BITS`` bits, which are all that
+    comes to Spark's driver. With very many ids most values pass.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    marks = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, mark in marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).toLocalIterator():
+        bits[part - 1] = np.frombuffer(mark, np.uint8)
+    bits = bits.reshape(-1)
+
+    @F.arrow_udf("boolean")
+    def marked(slots: pa.Array) -> pa.Array:
+        slots = np.asarray(slots)
+        return pa.array((bits[slots >> 3] >> (slots & 7) & 1).astype(bool))
+
+    return marked(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+
+
 def shared_buckets(rows: DataFrame) -> DataFrame:
     """The rows of ``(id, bucket)`` whose bucket has other members, with its ``size``."""
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -346,7 +368,9 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     signatures = firsts.where("signature is not null").select("id", "signature")
     bands = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, slice(signature, i * {BAND_SIZE} + 1, {BAND_SIZE})))")
     members = stored(shared_buckets(signatures.select("id", F.explode(bands).alias("bucket"))), "buckets")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id")
+    wanted = members.select("id").distinct()
+    # Most texts share no bucket; they are left out before any text is moved.
+    texts = docs.where(likely_in(wanted, "doc_id")).select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
     sets = stored(texts.select("id", shingle_set("text").alias("shingles")).dropDuplicates(["id"]), "shingles")
     groups = similar_groups(members, sets, signatures, least)
     named = firsts.select("copy", "id").join(groups, F.col("id") == F.col("node"), "left")

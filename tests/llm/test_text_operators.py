@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sparktally.llm import language, mixing, near_duplicates, packing, pii, quality
 from sparktally.llm.fingerprints import PrefixHashes, fingerprint, likeness
@@ -164,3 +165,11 @@ def test_quality_of_held_out_texts(spark, docs, no_docs):
     assert found == {i: 1 - bad for i, _, bad in rows}
     assert quality.score(docs, weights).count() == 10
     assert {row.score for row in quality.score(docs, quality.learn(no_docs, labels)).collect()} == {0.5}
+
+
+def test_the_filter_of_ids_passes_all_of_them_and_few_others(spark):
+    numbers = spark.range(-20_000, 20_000).withColumn("doc_id", F.col("id"))
+    wanted = numbers.where("id % 7 = 0").select("id")
+    passed = {row.doc_id for row in numbers.where(near_duplicates.likely_in(wanted, "doc_id")).collect()}
+    right = {row.id for row in wanted.collect()}
+    assert right <= passed and len(passed) < len(right) + 100
