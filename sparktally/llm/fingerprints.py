@@ -4,8 +4,10 @@ The running sums of a text's bytes times the powers of a base, modulo a prime,
 give the hash of any span from two look-ups. So spans are compared without
 reading them, and the longest common extension of two places is found by
 binary search. A fingerprint keeps the hash of the whole text, and the hashes
-of its beginnings and its ends at lengths that grow by an eighth of an octave,
-so that two fingerprints alone show how much of their texts agrees.
+of its beginnings and its ends at lengths that grow by an eighth of an octave.
+From the middle it keeps the lowest hashes of short spans that begin behind a
+space, wherever they stand. So two fingerprints alone show how much of their
+texts agrees, also where both ends differ.
 """
 
 from __future__ import annotations
@@ -19,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from sparktally.llm.texts import chunks
+from sparktally.llm.texts import chunks, mix
 
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (1_000_003, 998_244_353)
 STEPS = 8
 MARK_BYTES = 3
+SPAN_BYTES = 24
+SPANS = 32  # short spans that a fingerprint keeps
 
 
 def power_table(base: int, prime: int, size: int) -> np.ndarray:
@@ -73,11 +77,29 @@ def mark_lengths(size: int) -> np.ndarray:
     return lengths[lengths < size]
 
 
+def short_marks(hashes: np.ndarray) -> np.ndarray:
+    """The leading bytes of each hash once it is scrambled, so that no bit depends on few others."""
+    return mix(hashes.astype(np.uint64)).astype("<u8").view(np.uint8).reshape(*hashes.shape, 8)[..., :MARK_BYTES]
+
+
+def lowest_spans(data: np.ndarray, offsets: np.ndarray, hashes: PrefixHashes) -> list[np.ndarray]:
+    """For each text the ``SPANS`` lowest short hashes of spans that begin behind a space, as numbers in order."""
+    starts = np.flatnonzero(data[: max(0, len(data) - SPAN_BYTES)] == ord(" ")) + 1
+    text = np.searchsorted(offsets, starts, "right") - 1
+    whole = starts + SPAN_BYTES <= offsets[text + 1]
+    starts, text = starts[whole], text[whole]
+    marks = short_marks(hashes.spans(starts, starts + SPAN_BYTES)).astype(np.int64) @ (1 << 8 * np.arange(MARK_BYTES)[::-1])
+    keys = np.unique(text << 8 * MARK_BYTES | marks)
+    first = np.searchsorted(keys >> 8 * MARK_BYTES, np.arange(len(offsets)))
+    return [keys[a : min(b, a + SPANS)] & (1 << 8 * MARK_BYTES) - 1 for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
 def fingerprint(text):
     """Column with each text's fingerprint; null counts as empty. Equal texts have equal fingerprints.
 
-    It reads ``size-hash-marks``: the bytes of the text, the hash of all of
-    them, and the short hashes of its beginnings and ends.
+    It reads ``size-hash-marks-spans``: the bytes of the text, the hash of all
+    of them, the short hashes of its beginnings and ends, and those of spans
+    from anywhere. Rows with the same id need no care, and an empty table gives no row.
     """
 
     @F.arrow_udf("string")
@@ -97,31 +119,43 @@ def fingerprint(text):
                 lengths = np.concatenate(marks)
                 heads, tails = np.repeat(begins, counts), np.repeat(ends, counts)
                 both = np.stack([hashes.spans(heads, heads + lengths), hashes.spans(tails - lengths, tails)])
-                short = (both ^ both >> 31).astype("<i8").view(np.uint8).reshape(2, -1, 8)[:, :, :MARK_BYTES]
+                short = short_marks(both)
+                inner = [base64.b64encode(own.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :MARK_BYTES].tobytes()).decode() for own in lowest_spans(chunk.data, chunk.offsets, hashes)]
                 edges = np.r_[0, np.cumsum(counts)].tolist()
                 for i, (size, value) in enumerate(zip((ends - begins).tolist(), whole.tolist(), strict=True)):
                     packed = base64.b64encode(short[:, edges[i] : edges[i + 1]].tobytes()).decode()
-                    found.append(f"{size}-{value:016x}-{packed}")
+                    found.append(f"{size}-{value:016x}-{packed}-{inner[i]}")
             yield pa.array(found, pa.string())
 
     return take(text)
 
 
+def marks_of(packed: str) -> list[bytes]:
+    """The short hashes that a part of a fingerprint holds."""
+    data = base64.b64decode(packed)
+    return [data[i : i + MARK_BYTES] for i in range(0, len(data), MARK_BYTES)]
+
+
 def agreement(left: str, right: str) -> float:
-    """Part of two fingerprinted texts that their common beginning and end cover, by binary search."""
+    """How much of two fingerprinted texts agrees.
+
+    That is the part that their common beginning and end cover, found by
+    binary search, or the part of short spans that they share, whichever is greater.
+    """
     if left == right:
         return 1.0
-    (size, _, marks), (other_size, _, other_marks) = left.split("-"), right.split("-")
+    (size, _, marks, spans), (other_size, _, other_marks, other_spans) = left.split("-"), right.split("-")
     size, other_size = int(size), int(other_size)
     lengths = mark_lengths(min(size, other_size))
-    covered = 0
+    own, other, covered = marks_of(marks), marks_of(other_marks), 0
     for side in (0, 1):
-        own, other = (base64.b64decode(packed) for packed in (marks, other_marks))
-        own, other = own[side * len(own) // 2 :], other[side * len(other) // 2 :]
-        differs = lambda i, a=own, b=other: a[MARK_BYTES * i : MARK_BYTES * (i + 1)] != b[MARK_BYTES * i : MARK_BYTES * (i + 1)]
-        same = bisect_left(range(len(lengths)), True, key=differs)
+        a, b = own[side * len(own) // 2 :], other[side * len(other) // 2 :]
+        same = bisect_left(range(len(lengths)), True, key=lambda i, a=a, b=b: a[i] != b[i])
         covered += int(lengths[same - 1]) if same else 0
-    return min(covered, size, other_size) / max(size, other_size)
+    own, other = set(marks_of(spans)), set(marks_of(other_spans))
+    lowest = sorted(own | other, key=lambda mark: mark[::-1])[: max(len(own), len(other))]
+    shared = sum(mark in own and mark in other for mark in lowest) / max(SPANS // 2, len(lowest))
+    return max(shared, min(covered, size, other_size) / max(size, other_size))
 
 
 @F.arrow_udf(DoubleType())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparktally.llm import language, mixing, near_duplicates, packing, pii, quality
-from sparktally.llm.fingerprints import PrefixHashes, fingerprint, likeness
+from sparktally.llm.fingerprints import PrefixHashes, fingerprint, likeness, marks_of
 from sparktally.llm.texts import chunks
 from sparktally.llm.tokens import BYTE_VOCABULARY, BytePairEncoder, count_tokens, tokenizer_path
 
@@ -104,6 +104,20 @@ def test_fingerprints(docs):
     assert close > 0.8 and far < 0.1 and same == 1 and none == 0
 
 
+def test_likeness_of_edited_texts(spark):
+    # Made-up texts and edits: first byte, both ends, the last quarter, everything.
+    draw = random.Random(2)
+    text = " ".join("".join(draw.choices("abcdefgh", k=draw.randrange(2, 9))) for _ in range(400))
+    other = " ".join("".join(draw.choices("abcdefgh", k=draw.randrange(2, 9))) for _ in range(400))
+    edits = [("y" + text, "z" + text), ("y" * 50, "z" + "y" * 49), (text, "X" + text[1:-1] + "X"), (text, text[:1500] + other[:500]), (text, other), (text, ""), ("y", "z")]
+    marked = spark.createDataFrame([(i, *pair) for i, pair in enumerate(edits)], "i int, a string, b string").select("i", fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    rows = {row.i: row for row in marked.select("*", likeness("a", "b").alias("like")).collect()}
+    starts = [set(range(len(a))) - {i for i in range(len(a)) if a[i] != b[i]} for a, b in [(marks_of(row.a.split("-")[2]), marks_of(row.b.split("-")[2])) for row in (rows[0], rows[1])]]
+    assert all(min(same) >= len(marks_of(rows[i].a.split("-")[2])) // 2 for i, same in enumerate(starts) if same)
+    assert rows[0].like > 0.9 and rows[2].like > 0.9 and 0.6 < rows[3].like < 0.95
+    assert rows[4].like < 0.05 and rows[5].like == rows[6].like == 0
+
+
 def test_common_extension_by_binary_search():
     text = np.frombuffer(b"--abcdefgh==abcdefxx", np.uint8)
     hashes = PrefixHashes(text)
