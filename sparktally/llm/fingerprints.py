@@ -25,6 +25,7 @@ from sparktally.llm.texts import chunks, mix
 
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (1_000_003, 998_244_353)
+PIECE_BYTES = 1 << 16
 STEPS = 8
 MARK_BYTES = 3
 SPAN_BYTES = 24
@@ -32,29 +33,52 @@ SPANS = 32  # short spans that a fingerprint keeps
 
 
 def power_table(base: int, prime: int, size: int) -> np.ndarray:
-    """The powers of ``base`` modulo ``prime``, from 0 to ``size`` at least."""
+    """The first ``size`` powers of ``base`` modulo ``prime``, from 0 on."""
     powers = np.ones(1, np.int64)
-    while len(powers) <= size:
+    while len(powers) < size:
         powers = np.r_[powers, powers * pow(base, len(powers), prime) % prime]
-    return powers
+    return powers[:size]
+
+
+class Powers:
+    """Powers of a base modulo a prime up to 2 ** 31, from two tables of 32,768 and 65,536 entries."""
+
+    def __init__(self, base: int, prime: int) -> None:
+        self.prime = prime
+        self.low = power_table(base, prime, PIECE_BYTES)
+        self.high = power_table(pow(base, PIECE_BYTES, prime), prime, (1 << 31) // PIECE_BYTES)
+
+    def at(self, exponents: np.ndarray) -> np.ndarray:
+        """The powers with these exponents."""
+        return self.low[exponents % PIECE_BYTES] * self.high[exponents // PIECE_BYTES] % self.prime
+
+
+def hash_tables() -> list[tuple[Powers, Powers]]:
+    """Powers of the bases and of their inverses."""
+    return [(Powers(base, prime), Powers(pow(base, -1, prime), prime)) for base, prime in zip(BASES, PRIMES, strict=True)]
 
 
 class PrefixHashes:
-    """Hashes of any span of one array of bytes."""
+    """Hashes of any span of one array of bytes. It takes 8 bytes of memory for each byte."""
 
-    def __init__(self, data: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]] | None = None) -> None:
-        self.tables = tables or hash_tables(len(data))
+    def __init__(self, data: np.ndarray, tables: list[tuple[Powers, Powers]] | None = None) -> None:
+        self.tables = tables or hash_tables()
         self.sums = []
-        for (powers, _), prime in zip(self.tables, PRIMES, strict=True):
-            sums = np.zeros(len(data) + 1, np.int64)
-            np.cumsum((data + np.int64(1)) * powers[: len(data)] % prime, out=sums[1:])
-            self.sums.append(sums % prime)
+        for powers, _ in self.tables:
+            sums = np.zeros(len(data) + 1, np.uint32)
+            total = 0
+            for piece, start in enumerate(range(0, len(data), PIECE_BYTES)):
+                values = data[start : start + PIECE_BYTES] + np.int64(1)
+                own = values * powers.low[: len(values)] % powers.prime * powers.high[piece] % powers.prime
+                sums[start + 1 : start + 1 + len(own)] = (np.cumsum(own) + total) % powers.prime
+                total = int(sums[start + len(own)])
+            self.sums.append(sums)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 62-bit hash of each span, the same wherever equal bytes stand."""
         first, second = (
-            (sums[ends] - sums[starts]) % prime * inverse[starts] % prime
-            for sums, (_, inverse), prime in zip(self.sums, self.tables, PRIMES, strict=True)
+            (sums[ends].astype(np.int64) - sums[starts].astype(np.int64)) % inverse.prime * inverse.at(starts) % inverse.prime
+            for sums, (_, inverse) in zip(self.sums, self.tables, strict=True)
         )
         return first << 31 | second
 
@@ -65,11 +89,6 @@ class PrefixHashes:
         return bisect_left(range(most), True, key=differs) - 1
 
 
-def hash_tables(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Powers of the bases and of their inverses, for arrays of up to ``size`` bytes."""
-    return [(power_table(b, p, size), power_table(pow(b, -1, p), p, size)) for b, p in zip(BASES, PRIMES, strict=True)]
-
-
 def mark_lengths(size: int) -> np.ndarray:
     """Lengths below ``size`` at which a fingerprint keeps hashes: 1 to 15, then 16, 18, ... 30, 32, 36, ..."""
     octaves = max(0, int(size).bit_length() - 3)
@@ -104,13 +123,10 @@ def fingerprint(text):
 
     @F.arrow_udf("string")
     def take(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables, reach = None, 0
+        tables = hash_tables()
         for batch in batches:
             found = []
             for chunk in chunks(batch):
-                if not tables or len(chunk.data) > reach:
-                    reach = max(2 * reach, len(chunk.data), 1 << 20)
-                    tables = hash_tables(reach)
                 hashes = PrefixHashes(chunk.data, tables)
                 begins, ends = chunk.offsets[:-1], chunk.offsets[1:]
                 whole = hashes.spans(begins, ends)
