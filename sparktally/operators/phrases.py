@@ -11,7 +11,7 @@ from sparktally.functions import text as T
 from sparktally.operators.in_order import in_order
 
 # Lines of a source are put in order in blocks of this many line numbers.
-BLOCK_LINES = 50_000
+BLOCK_LINES = 5_000
 
 # The index is stored in this many parts by a checksum of the word.
 INDEX_PARTS = 64
