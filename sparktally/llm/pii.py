@@ -2,10 +2,10 @@
 
 Strict patterns with checks find e-mail addresses, IP addresses, card and phone
 numbers. Wider patterns propose further spans, which may overlap. Boosted trees
-learn from a sample how format and surroundings of the strict finds differ from
-those of other candidates, and a threshold calibrated on rows kept out of
-training picks the candidates to redact as well. All of it runs as SQL
-expressions, the trees too.
+tell those that hold personal data from dates, ids and other numbers. They learn
+from a sample of the strict finds, written the way people disguise them, and of
+numbers that are none. A threshold calibrated on rows kept out of training picks
+the candidates to redact as well. All of it runs as SQL expressions, the trees too.
 """
 
 from __future__ import annotations
@@ -45,16 +45,28 @@ WIDE = {
 # What a text must hold for a pattern to match at all; most texts are spared most patterns.
 NEEDS = {
     "email": "contains(text, '@')",
-    "ip": "numbered",
-    "card": "numbered",
+    "ip": "__numbered",
+    "card": "__numbered",
     "phone": "contains(text, '+')",
     "wide_email": "contains(text, '@') or contains(text, 'at)') or contains(text, 'at]')",
-    "wide_number": "numbered",
+    "wide_number": "__numbered",
 }
-WIDE_KIND = """CASE WHEN c.value rlike '[A-Za-z]' THEN 0 WHEN c.value rlike '^[0-9]+([.][0-9]+){3}$' THEN 1
+WIDE_KIND = """CASE WHEN c.value rlike '[A-Za-z]' THEN 0 WHEN c.value rlike '^[0-9]{1,3}([.][0-9]{1,3}){3}$' THEN 1
     WHEN length(regexp_replace(c.value, '[^0-9]', '')) > 12 THEN 2 ELSE 3 END"""
 MATCHES = "array<struct<start: int, value: string, before: string, after: string>>"
 CONTEXT = 24
+# How people write a strict find so that its pattern misses it; ``digits`` are its digits, ``pick`` is a number.
+DISGUISES = {
+    "email": r"replace(value, '@', element_at(array(' (at) ', '(at)', '[at]', ' [at] '), 1 + pick % 4))",
+    "card": r"regexp_replace(digits, '([0-9]{4})(?=[0-9])', element_at(array('$1.', '$1  '), 1 + pick % 2))",
+    "phone": "substring(value, 2)",
+}
+# Numbers that are no personal data, to stand in the same places: a card number with a wrong last digit, dates and ids.
+DECOYS = {
+    "email": "date_format(timestamp_seconds(pick * 90001L), element_at(array('yyyy-MM-dd HH.mm', 'dd.MM.yyyy'), 1 + pick % 2))",
+    "card": r"regexp_replace(concat(left(digits, length(digits) - 1), (right(digits, 1) + 1 + pick % 9) % 10), '([0-9]{4})(?=[0-9])', '$1.')",
+    "phone": "element_at(array(date_format(timestamp_seconds(pick * 90001L), 'yyyy-MM-dd'), cast(pick * 7919L + 1000000 as string)), 1 + pick % 2)",
+}
 SAMPLE_TEXTS = 20_000
 PRECISION = 0.98
 TREES, TREE_DEPTH = 8, 3
@@ -63,6 +75,7 @@ FEATURES = {
     "length": "length(c.value)",
     "groups": "size(split(c.value, '[^0-9]+'))",
     "first_group": "length(regexp_extract(c.value, '[0-9]+', 0))",
+    "checksum": "int(length(regexp_replace(c.value, '[^0-9]', '')) <= 19 and luhn_check(regexp_replace(c.value, '[^0-9]', '')))",
     "dots": "length(c.value) - length(replace(c.value, '.', ''))",
     "joined_before": "int(c.before rlike '[A-Za-z0-9_#$=\"./-]$')",
     "joined_after": "int(c.after rlike '^[A-Za-z0-9_#$=\"/-]')",
@@ -112,7 +125,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     whether it overlaps a strict span.
     """
     columns = docs.columns
-    ready = evaluated_once(docs, columns, numbered=F.expr("text rlike '[0-9]'"))
+    ready = evaluated_once(docs, columns, __numbered=F.expr("text rlike '[0-9]'"))
     patterns = STRICT | WIDE
     cuts = {f"__{name}": F.when(F.expr(NEEDS[name]), parts(F.col("text"), pattern)) for name, pattern in patterns.items()}
     cut = evaluated_once(ready, columns, **cuts)
@@ -140,21 +153,46 @@ def tree_sql(node) -> str:
     return f"CASE WHEN c.features[{split.featureIndex()}] <= {float(split.threshold())!r} THEN {below} ELSE {above} END"
 
 
+def rewritten_finds(found: DataFrame) -> DataFrame:
+    """The surroundings of each strict find with its disguise or a decoy in its place.
+
+    From ``found (doc_id, learn, text, strict)`` to ``(learn, label, text, from,
+    to)``: the label is 1 for a disguise, and the new part lies between the two places.
+    """
+    finds = found.select("doc_id", "learn", "text", F.inline("strict")).where("rank != 1")
+    finds = finds.selectExpr(
+        "learn", "rank", "substring(text, start + 1, end - start) as value", "cast(pmod(xxhash64(doc_id, start), 100000) as int) as pick",
+        f"substring(text, greatest(0, start - {CONTEXT}) + 1, least(start, {CONTEXT})) as before",
+        f"substring(text, end + 1, {CONTEXT}) as after",
+    ).withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
+    forms = ((1, DISGUISES), (0, DECOYS))
+    kinds = [" ".join(f"when {KINDS.index(kind)} then {form}" for kind, form in table.items()) for _, table in forms]
+    made = ", ".join(f"struct(double({label}) as label, case rank {cases} end as part)" for (label, _), cases in zip(forms, kinds, strict=True))
+    parts = finds.select("learn", "before", "after", F.inline(F.expr(f"array({made})")))
+    return parts.selectExpr(
+        "learn", "label", "concat(before, part, after) as text", "length(before) as `from`", "length(before) + length(part) as `to`",
+    )
+
+
 def learn(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISION) -> SpanModel:
     """Fit the trees on the candidates of about ``texts`` texts of ``docs (doc_id, text)``.
 
-    Candidates that overlap a strict span are the examples of personal data.
-    The threshold is the lowest score from which ``precision`` of the
-    candidates of the texts kept out of training are such examples. Without
-    examples of both kinds no candidate is ever chosen.
+    Strict finds, as they are and disguised, are the examples of personal data.
+    All other candidates are counterexamples, and so are decoys in the places
+    of strict finds. The threshold is the lowest score from which ``precision``
+    of the candidates of the texts kept out of training are personal data.
+    Without examples of both kinds no candidate is ever chosen. A document that
+    occurs twice is an example twice.
     """
     none = SpanModel("0D", 2.0)
     share = texts / max(1, docs.count())
     draw = F.pmod(F.xxhash64("doc_id", F.lit("spans")), F.lit(1 << 30)) / F.lit(1 << 30)
     learns = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(10)) < 7
-    sample = candidates(docs.select("doc_id", "text").where(draw < share))
+    sample = stored(candidates(docs.select("doc_id", "text").where(draw < share)), "candidates")
     rows = sample.select(learns.alias("learn"), F.inline("wide")).select("learn", "features", F.col("known").cast("double").alias("label"))
-    rows = stored(rows, "candidates").coalesce(2)
+    rewritten = candidates(rewritten_finds(sample.select("*", learns.alias("learn"))))
+    rewritten = rewritten.select("learn", "label", "from", "to", F.inline("wide")).where("not known and start < `to` and end > `from`")
+    rows = stored(rows.unionByName(rewritten.select("learn", "features", "label")), "examples").coalesce(2)
     if rows.where("learn").select("label").distinct().count() < 2:
         return none
     columns = [F.get("features", F.lit(i)).alias(name) for i, name in enumerate(FEATURES)]
@@ -164,7 +202,7 @@ def learn(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISI
     trees = [tree_sql(tree._call_java("rootNode")) for tree in model.trees]
     margin = " + ".join(f"{weight!r} * ({tree})" for weight, tree in zip(model.treeWeights, trees, strict=True))
     score = f"1 / (1 + exp(-2 * ({margin})))"
-    held = rows.where("not learn").select("label", F.struct("features").alias("c")).select("label", F.expr(f"round({score}, 3)").alias("score"))
+    held = rows.where("not learn").select("label", F.struct("features").alias("c")).select("label", F.expr(f"floor(1000 * {score}) / 1000").alias("score"))
     counts = held.groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("score")).collect()
     threshold, right, total = 2.0, 0, 0
     for row in counts:
@@ -178,8 +216,9 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with two more columns: ``strict`` spans, and ``spans`` with those that the trees add.
 
     Both are arrays of ``(start, rank, end)`` by start, in code points, the end
-    exclusive. A null or empty text has none. ``docs`` needs a ``text``; columns
-    of its own named ``strict`` or ``spans`` are replaced.
+    exclusive. A null or empty text has none, and a repeated row is a row of its
+    own. ``docs`` needs a ``text``; columns of its own named ``strict``,
+    ``spans`` or ``wide`` are left out.
     """
     found = candidates(docs.drop("strict", "spans", "wide"))
     added = f"transform(filter(wide, c -> not c.known and {model.score} >= {model.threshold}), c -> struct(c.start as start, c.rank as rank, c.end as end))"
@@ -191,7 +230,8 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one, named after the first. ``n_chars``, if there
-    is one, is counted again. A null text stays null.
+    is one, is counted again. A null text stays null. All columns of ``docs``
+    stay, whatever their names.
     """
     names = ", ".join(f"'[{kind.upper()}]'" for kind in KINDS)
     # Each stretch of text that stays, with the name of the span behind it.
@@ -200,9 +240,11 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         ELSE struct(s.end as at, concat(state.kept, array(substring(text, state.at + 1, s.start - state.at), array({names})[s.rank])) as kept) END,
         state -> concat(array_join(state.kept, ''), substring(text, state.at + 1)))"""
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.expr(pieces))
-    columns = [name for name in docs.columns if name not in ("strict", "spans", "wide")]
-    clean = evaluated_once(find_spans(docs, model), [name for name in columns if name != "text"], text=text).select(*columns)
-    return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in columns else clean
+    # The other columns travel in a struct, so that none can clash with those of the spans.
+    found = find_spans(docs.select("text", F.struct(*docs.columns).alias("__row")), model)
+    clean = evaluated_once(found, ["__row"], text=text)
+    clean = clean.select(*(F.col("text") if name == "text" else F.col("__row")[name].alias(name) for name in docs.columns))
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,6 +143,42 @@ def test_personal_data(spark, no_docs):
     assert pii.learn(no_docs).threshold > 1
 
 
+def test_trees_add_disguised_personal_data(spark):
+    # All addresses, numbers and dates are made up for the test.
+    draw = random.Random(8)
+
+    def card(right: bool) -> str:
+        digits = [4, *(draw.randrange(10) for _ in range(14))]
+        total = sum(sum(divmod(d * 2, 10)) if i % 2 == 0 else d for i, d in enumerate(digits))
+        return "".join(map(str, [*digits, (-total + (0 if right else draw.randrange(1, 10))) % 10]))
+
+    def phone() -> str:
+        return f"+1 ({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+
+    def mail() -> str:
+        return f"{draw.choice(['ann', 'bo', 'kim'])}.{draw.randrange(99)}@mail{draw.randrange(9)}.example.com"
+
+    plain = [mail, phone, lambda: card(True), lambda: card(False), lambda: "%040x" % draw.getrandbits(160)]
+    rows = [(i, f"some words {draw.choice(plain)()} and {draw.choice(plain)()} more", i, "x", None) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, numbered int, strict string, spans string")
+    model = pii.learn(docs)
+
+    def dotted(number: str) -> str:
+        return ".".join(number[i : i + 4] for i in range(0, 16, 4))
+
+    personal = [lambda: mail().replace("@", " (at) "), lambda: phone()[1:], lambda: dotted(card(True))]
+    other = [lambda: dotted(card(False)), lambda: f"20{draw.randrange(10, 30)}-0{draw.randrange(1, 9)}-1{draw.randrange(9)}", lambda: "%040x" % draw.getrandbits(160)]
+    asked = [(i, f"we saw {draw.choice([other, personal][i % 2])()} there and {mail()}", i, "x", None) for i in range(600)]
+    asked = spark.createDataFrame(asked, docs.schema)
+    found = {row.doc_id: (len(row.strict), len(row.spans)) for row in pii.find_spans(asked, model).collect()}
+    right = sum(found[i][1] > 1 for i in range(1, 600, 2))
+    wrong = sum(found[i][1] > 1 for i in range(0, 600, 2))
+    assert all(strict == 1 for strict, _ in found.values())
+    assert right > 270 and wrong <= 0.03 * right
+    clean = pii.redact(asked, model)
+    assert clean.columns == docs.columns and clean.where("numbered = doc_id and strict = 'x' and text like '%[EMAIL]'").count() == 600
+
+
 def test_mixing_meets_targets(spark, docs, no_docs):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randrange(1, 60), "abc"[i % 7 % 3]) for i in range(3000)]
