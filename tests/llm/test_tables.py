@@ -45,3 +45,24 @@ def test_neighbours_agree_with_brute_force(spark):
         total += 10
     assert right / total >= 0.95
     assert [found[320][i] for i in range(1, 11)] == list(range(299, 309))
+
+
+def test_graph_search_finds_enough_where_slices_are_small(spark):
+    vectors = np.random.default_rng(3).standard_normal((3000, 24))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, embedding array<float>")
+    codes = nodes.select("node", neighbours.direction("embedding").alias("code"))
+    graph = neighbours.build_graph(codes, 16, slice_rows=200)
+    met = neighbours.greedy_search(nodes.where("node % 10 = 0").select("node"), nodes, graph, 10, beam=5, recall=0.95)
+    found = {(row.start, row.node) for row in met.collect()}
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -2)
+    best = {(query, int(i)) for query in range(0, 3000, 10) for i in np.argsort(-scores[query])[:10]}
+    assert len(best & found) >= 0.9 * len(best)
+
+
+def test_neighbours_of_an_empty_table_and_of_repeated_rows(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id long, embedding array<float>")
+    assert neighbours.nearest(rows.where("false"), rows.where("false")).collect() == []
+    found = {(row.query_id, row.rank, row.vec_id) for row in neighbours.nearest(rows, rows).collect()}
+    assert found == {(0, 1, 1), (1, 1, 0), (1, 2, 0)}
