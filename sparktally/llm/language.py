@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.llm.near_duplicates import likely_in
+from sparktally.llm.storage import stored
 from sparktally.llm.texts import Chunk, chunks, lowered
 from sparktally.sources.readers import read_folder_table
 
@@ -28,6 +30,7 @@ BUCKETS = 1 << 13
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS = 256
 RIDGE = 0.01
+CHUNK_ROWS = 512  # texts whose presence rows are in memory at once
 UNDETERMINED = "und"
 
 
@@ -81,20 +84,23 @@ def fit(presence: np.ndarray, labels: list[str]) -> LanguageModel:
 def learn(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on about ``per_language`` texts of each language in ``docs (doc_id, text, lang)``.
 
-    Rows without text or language are not used. Only presence bits of the
-    sampled texts come to Spark's driver: 1 KiB each.
+    Rows without text or language are not used. The sample is drawn before any
+    text is moved, and only presence bits of its texts come to Spark's driver:
+    1 KiB each.
     """
-    labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    texts = docs.where("text is not null and lang is not null")
+    labelled = texts.select("doc_id", "lang")
     shares = labelled.groupBy("lang").agg((F.lit(per_language) / F.count(F.lit(1))).alias("share"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / F.lit(1 << 30)
 
     @F.arrow_udf("binary")
     def bits(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            packed = [np.packbits(gram_presence(chunk), axis=1) for chunk in chunks(lowered(batch))]
+            packed = [np.packbits(gram_presence(chunk), axis=1) for chunk in chunks(lowered(batch), rows=CHUNK_ROWS)]
             yield pa.array([row.tobytes() for rows in packed for row in rows], pa.binary())
 
-    sample = labelled.join(shares, "lang").where(chance < F.col("share"))
+    drawn = stored(labelled.join(shares, "lang").where(chance < F.col("share")).select(F.col("doc_id").alias("id")).distinct(), "drawn")
+    sample = texts.where(likely_in(drawn, "doc_id")).select("doc_id", "lang", "text").join(drawn, F.col("doc_id") == F.col("id"))
     rows = sorted(sample.select("lang", "doc_id", bits("text").alias("bits")).collect(), key=lambda row: (row.lang, row.doc_id))
     presence = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), BUCKETS // 8)
     return fit(np.unpackbits(presence, axis=1), [row.lang for row in rows])
@@ -114,7 +120,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in texts:
-            scores = [normalized(gram_presence(chunk)) @ model.weights for chunk in chunks(lowered(batch))]
+            scores = [normalized(gram_presence(chunk)) @ model.weights for chunk in chunks(lowered(batch), rows=CHUNK_ROWS)]
             table = np.concatenate([np.zeros((0, len(model.languages)), np.float32), *scores])
             lettered = np.array(pc.match_substring_regex(batch.fill_null(""), r"\pL").to_pylist(), bool)
             best, top = np.full(len(batch), len(model.languages)), np.zeros(len(batch))

@@ -21,8 +21,8 @@ class Chunk(NamedTuple):
     offsets: np.ndarray
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """The texts in order, about ``limit`` bytes at a time; a longer text is a chunk of its own. Null is empty."""
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[Chunk]:
+    """The texts in order, about ``limit`` bytes and at most ``rows`` at a time; a longer text is a chunk of its own. Null is empty."""
     values = texts.fill_null("").cast(pa.large_string()).cast(pa.large_binary())
     if not len(values):
         return
@@ -32,7 +32,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     start = 0
     while start < len(values):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
-        end = min(end, len(values))
+        end = min(end, start + rows, len(values))
         yield Chunk(data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start])
         start = end
 
