@@ -240,10 +240,11 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         ELSE struct(s.end as at, concat(state.kept, array(substring(text, state.at + 1, s.start - state.at), array({names})[s.rank])) as kept) END,
         state -> concat(array_join(state.kept, ''), substring(text, state.at + 1)))"""
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.expr(pieces))
-    # The other columns travel in a struct, so that none can clash with those of the spans.
-    found = find_spans(docs.select("text", F.struct(*docs.columns).alias("__row")), model)
-    clean = evaluated_once(found, ["__row"], text=text)
-    clean = clean.select(*(F.col("text") if name == "text" else F.col("__row")[name].alias(name) for name in docs.columns))
+    # The other columns go by their places meanwhile, so that none can clash with those of the spans.
+    places = {name: f"__column_{i}" for i, name in enumerate(docs.columns) if name != "text"}
+    found = find_spans(docs.select("text", *(F.col(name).alias(place) for name, place in places.items())), model)
+    clean = evaluated_once(found, list(places.values()), text=text)
+    clean = clean.select(*(F.col(places.get(name, name)).alias(name) for name in docs.columns))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 

@@ -143,6 +143,18 @@ def test_personal_data(spark, no_docs):
     assert pii.learn(no_docs).threshold > 1
 
 
+def test_redacted_documents_keep_their_columns_when_stored(spark, tmp_path):
+    # The address is made up for the test.
+    rows = [(1, "write to a@b.example.com", "en", "web", 24), (2, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/docs")
+    clean = pii.redact(spark.read.parquet(f"{tmp_path}/docs"), pii.SpanModel("0D", 2.0))
+    clean.write.parquet(f"{tmp_path}/clean")
+    found = spark.read.parquet(f"{tmp_path}/clean")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(1, "write to [EMAIL]", "en", "web", 16), (2, None, None, None, None)]
+
+
 def test_trees_add_disguised_personal_data(spark):
     # All addresses, numbers and dates are made up for the test.
     draw = random.Random(8)
