@@ -3,8 +3,8 @@
 Strict patterns with checks find e-mail addresses, IP addresses, card and phone
 numbers. Wider patterns propose further spans, which may overlap. Boosted trees
 tell those that hold personal data from dates, ids and other numbers. They learn
-from a sample of the strict finds, written the way people disguise them, and of
-numbers that are none. A threshold calibrated on rows kept out of training picks
+from the strict finds, written the way people disguise them, and from numbers
+that are none. A threshold calibrated on rows kept out of training picks
 the candidates to redact as well. All of it runs as SQL expressions, the trees too.
 """
 
@@ -67,7 +67,6 @@ DECOYS = {
     "card": r"regexp_replace(concat(left(digits, length(digits) - 1), (right(digits, 1) + 1 + pick % 9) % 10), '([0-9]{4})(?=[0-9])', '$1.')",
     "phone": "element_at(array(date_format(timestamp_seconds(pick * 90001L), 'yyyy-MM-dd'), cast(pick * 7919L + 1000000 as string)), 1 + pick % 2)",
 }
-SAMPLE_TEXTS = 20_000
 PRECISION = 0.98
 TREES, TREE_DEPTH = 8, 3
 FEATURES = {
@@ -153,18 +152,28 @@ def tree_sql(node) -> str:
     return f"CASE WHEN c.features[{split.featureIndex()}] <= {float(split.threshold())!r} THEN {below} ELSE {above} END"
 
 
+def with_surroundings(found: DataFrame) -> DataFrame:
+    """``(learn, wide, finds)`` of the texts that hold any candidate or strict span.
+
+    ``finds`` are the strict spans other than IP addresses, with the text around
+    them; ``learn`` tells whether the document takes part in training.
+    """
+    finds = f"""transform(filter(strict, s -> s.rank != 1), s -> struct(
+        s.rank as rank, substring(text, s.start + 1, s.end - s.start) as value, cast(pmod(xxhash64(doc_id, s.start), 100000) as int) as pick,
+        substring(text, greatest(0, s.start - {CONTEXT}) + 1, least(s.start, {CONTEXT})) as before,
+        substring(text, s.end + 1, {CONTEXT}) as after))"""
+    learns = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(10)) < 7
+    some = found.where((F.size("strict") > 0) | (F.size("wide") > 0))
+    return some.select(learns.alias("learn"), "wide", F.expr(finds).alias("finds"))
+
+
 def rewritten_finds(found: DataFrame) -> DataFrame:
     """The surroundings of each strict find with its disguise or a decoy in its place.
 
-    From ``found (doc_id, learn, text, strict)`` to ``(learn, label, text, from,
-    to)``: the label is 1 for a disguise, and the new part lies between the two places.
+    From ``found (learn, finds)`` to ``(learn, label, text, from, to)``: the
+    label is 1 for a disguise, and the new part lies between the two places.
     """
-    finds = found.select("doc_id", "learn", "text", F.inline("strict")).where("rank != 1")
-    finds = finds.selectExpr(
-        "learn", "rank", "substring(text, start + 1, end - start) as value", "cast(pmod(xxhash64(doc_id, start), 100000) as int) as pick",
-        f"substring(text, greatest(0, start - {CONTEXT}) + 1, least(start, {CONTEXT})) as before",
-        f"substring(text, end + 1, {CONTEXT}) as after",
-    ).withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
+    finds = found.select("learn", F.inline("finds")).withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
     forms = ((1, DISGUISES), (0, DECOYS))
     kinds = [" ".join(f"when {KINDS.index(kind)} then {form}" for kind, form in table.items()) for _, table in forms]
     made = ", ".join(f"struct(double({label}) as label, case rank {cases} end as part)" for (label, _), cases in zip(forms, kinds, strict=True))
@@ -174,8 +183,8 @@ def rewritten_finds(found: DataFrame) -> DataFrame:
     )
 
 
-def learn(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISION) -> SpanModel:
-    """Fit the trees on the candidates of about ``texts`` texts of ``docs (doc_id, text)``.
+def learn(docs: DataFrame, precision: float = PRECISION) -> SpanModel:
+    """Fit the trees on the candidates of all texts of ``docs (doc_id, text)``.
 
     Strict finds, as they are and disguised, are the examples of personal data.
     All other candidates are counterexamples, and so are decoys in the places
@@ -185,14 +194,11 @@ def learn(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISI
     occurs twice is an example twice.
     """
     none = SpanModel("0D", 2.0)
-    share = texts / max(1, docs.count())
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("spans")), F.lit(1 << 30)) / F.lit(1 << 30)
-    learns = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(10)) < 7
-    sample = stored(candidates(docs.select("doc_id", "text").where(draw < share)), "candidates")
-    rows = sample.select(learns.alias("learn"), F.inline("wide")).select("learn", "features", F.col("known").cast("double").alias("label"))
-    rewritten = candidates(rewritten_finds(sample.select("*", learns.alias("learn"))))
+    found = stored(with_surroundings(candidates(docs.select("doc_id", "text"))), "candidates")
+    rows = found.select("learn", F.inline("wide")).select("learn", "features", F.col("known").cast("double").alias("label"))
+    rewritten = candidates(rewritten_finds(found))
     rewritten = rewritten.select("learn", "label", "from", "to", F.inline("wide")).where("not known and start < `to` and end > `from`")
-    rows = stored(rows.unionByName(rewritten.select("learn", "features", "label")), "examples").coalesce(2)
+    rows = stored(rows.unionByName(rewritten.select("learn", "features", "label")), "examples")
     if rows.where("learn").select("label").distinct().count() < 2:
         return none
     columns = [F.get("features", F.lit(i)).alias(name) for i, name in enumerate(FEATURES)]

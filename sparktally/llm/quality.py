@@ -3,7 +3,8 @@
 Features are single words, pairs of neighbouring words, and pairs of word
 shapes (lower case, capitalised, upper case, with digits, signs). The model is
 trained with follow-the-regularised-leader updates (FTRL-proximal), which keep
-most weights at zero, and a text's score is a sparse dot product.
+most weights at zero, and a text's score is a sparse dot product. Many texts are
+learned from in parts, whose weights are averaged.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from sparktally.llm.texts import Chunk, chunks, mix, runs, span_hashes
 from sparktally.sources.readers import read_folder_table
 
 BUCKETS = 1 << 18
-TRAINING_TEXTS = 6000
+PART_TEXTS = 6000  # texts that one task learns from
 PASSES = 6
 RATE, SMOOTHING, SPARSITY, SHRINKAGE = 0.5, 1.0, 0.05, 0.01
 SCALE = 8.0
@@ -76,40 +77,40 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int = PASS
     return weights.astype(np.float32)
 
 
-def learn(docs: DataFrame, labels: DataFrame, size: int = TRAINING_TEXTS) -> np.ndarray:
-    """Fit weights on a sample of about ``size`` texts of ``docs (doc_id, text)`` with a ``quality`` of 0 or 1.
+def learn(docs: DataFrame, labels: DataFrame, size: int = PART_TEXTS) -> np.ndarray:
+    """Fit weights on all texts of ``docs (doc_id, text)`` with a ``quality`` of 0 or 1.
 
     ``labels (doc_id, quality)`` may repeat a document; its lowest quality
     counts. Rows without a label or text are not used. Without any, all scores
-    are one half. Only hashed features of the sampled texts come to Spark's driver.
+    are one half. The texts are dealt into parts of about ``size``, each part
+    trains weights of its own, and a bucket's weight is the mean over the parts
+    that use it. Only these means come to Spark's driver.
     """
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     marked = marked.withColumn("draw", F.xxhash64("doc_id", F.lit("quality")))
-    total = marked.count()
-    if total > size:
-        marked = marked.where(F.pmod("draw", F.lit(1 << 30)) < int(size / total * (1 << 30)))
+    parts = max(1, -(-marked.count() // size))
 
-    @F.arrow_udf("struct<buckets: binary, shares: binary>")
-    def hashed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            rows = []
+    def fit(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("draw", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+        labelled, examples = iter(part["quality"].to_pylist()), []
+        for batch in part["text"].chunks:
             for chunk in chunks(batch):
                 grams, first = features(chunk)
-                for a, b in zip(first[:-1], first[1:], strict=True):
-                    buckets, counts = np.unique(grams[a:b], return_counts=True)
-                    shares = np.r_[SCALE * counts / max(1, b - a), 1.0].astype(np.float32)
-                    rows.append({"buckets": np.r_[buckets, BUCKETS].astype(np.int32).tobytes(), "shares": shares.tobytes()})
-            yield pa.array(rows, pa.struct([("buckets", pa.binary()), ("shares", pa.binary())]))
+                for start, end in zip(first[:-1], first[1:], strict=True):
+                    buckets, counts = np.unique(grams[start:end], return_counts=True)
+                    shares = np.r_[SCALE * counts / max(1, end - start), 1.0].astype(np.float32)
+                    examples.append((np.r_[buckets, BUCKETS].astype(np.int32), shares, next(labelled)))
+        weights = train(examples)
+        used = np.flatnonzero(weights)
+        return pa.table({"bucket": pa.array(used, pa.int32()), "weight": pa.array(weights[used], pa.float32())})
 
     texts = docs.where("text is not null").select("doc_id", "text").join(marked, "doc_id")
-    # The examples stay in the Arrow buffers they arrive in, which keeps them small on Spark's driver.
-    rows = texts.select("draw", "doc_id", "quality", hashed("text").alias("found")).select("draw", "doc_id", "quality", "found.*").toArrow()
-    examples = []
-    for i in np.lexsort((rows["doc_id"].to_numpy(), rows["draw"].to_numpy())):
-        buckets = np.frombuffer(rows["buckets"][i].as_buffer(), np.int32)
-        shares = np.frombuffer(rows["shares"][i].as_buffer(), np.float32)
-        examples.append((buckets, shares, rows["quality"][i].as_py()))
-    return train(examples)
+    dealt = texts.select(F.pmod("draw", F.lit(parts)).alias("part"), "draw", "doc_id", "quality", "text")
+    fitted = dealt.groupBy("part").applyInArrow(fit, "bucket int, weight float")
+    means = fitted.groupBy("bucket").agg(F.avg("weight").alias("weight")).toArrow()
+    weights = np.zeros(BUCKETS + 1, np.float32)
+    weights[means["bucket"].to_numpy()] = means["weight"].to_numpy()
+    return weights
 
 
 def good_chance(text, weights: np.ndarray):

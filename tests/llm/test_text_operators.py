@@ -235,3 +235,12 @@ def test_the_filter_of_ids_passes_all_of_them_and_few_others(spark):
     passed = {row.doc_id for row in numbers.where(near_duplicates.likely_in(wanted, "doc_id")).collect()}
     right = {row.id for row in wanted.collect()}
     assert right <= passed and len(passed) < len(right) + 100
+
+
+def test_quality_learns_from_every_labelled_text(spark):
+    # Made up for the test: each word stands in one text only, so a text left out would leave its word unknown.
+    rows = [(i, " ".join([f"word{chr(97 + i // 26)}{chr(97 + i % 26)}"] * 20), i % 2) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    weights = quality.learn(frame.select("doc_id", "text"), frame.select("doc_id", "quality"), size=50)
+    found = {row.doc_id: row.predicted for row in quality.score(frame, weights).collect()}
+    assert found == {i: label for i, _, label in rows}
