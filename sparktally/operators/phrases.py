@@ -71,10 +71,16 @@ def find_phrases(index: DataFrame, phrases: list[str]) -> DataFrame:
     names = sorted({word for *_, word in asked})
     lists = index.where(F.col("part").isin(sorted({index_part(word) for word in names})) & F.col("word").isin(names))
     wanted = index.sparkSession.createDataFrame(asked, "phrase string, at int, size int, word string")
-    pointed = lists.join(wanted, "word").withColumn("start", F.col("place") - F.col("at"))
-    first = F.max(F.when(F.col("at") == 0, F.struct("line_id", "position"))).alias("first")
-    found = pointed.groupBy("phrase", "source", "start").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"), first)
-    return found.where(F.col("n") == F.col("size")).select("phrase", "source", "first.*")
+    # The few asked words go to the lists, so that a frequent word's list stays spread over all tasks.
+    pointed = lists.join(F.broadcast(wanted), "word").withColumn("start", F.col("place") - F.col("at"))
+    # Hardly two words of a task point to the same place, so nothing is gained by gathering them before they are dealt out.
+    begins = F.col("at") == 0
+    found = pointed.select("phrase", "source", "start", "at", "size", "line_id", "position").repartition("phrase", "source", "start")
+    found = found.groupBy("phrase", "source", "start").agg(
+        F.count(F.lit(1)).alias("n"), F.max("size").alias("size"),
+        *[F.max(F.when(begins, F.col(name))).alias(name) for name in ("line_id", "position")],
+    )
+    return found.where(F.col("n") == F.col("size")).select("phrase", "source", "line_id", "position")
 
 
 def pair_counts(lines: DataFrame) -> DataFrame:

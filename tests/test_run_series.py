@@ -92,3 +92,13 @@ def test_speedup_ranges_match_draws_of_the_samples(spark, monkeypatch):
     assert abs(blocks["2"].low / found["2"].low - 1) < 0.02 and abs(blocks["2"].high / found["2"].high - 1) < 0.02
     again = speedup_ranges(spark.createDataFrame(rows[::-1], frame.schema)).collect()
     assert {row.config: (row.low, row.high) for row in again} == {name: (row.low, row.high) for name, row in blocks.items()}
+
+
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lists_of_frequent_words_stay_spread(spark):
+    lines = spark.createDataFrame([("a", 1, 1, "of the of the"), ("a", 2, 2, "end")], "source string, line_no long, line_id long, line string")
+    plan = _plan(PH.find_phrases(PH.word_positions(lines), ["of the"]))
+    assert "hashpartitioning(word" not in plan and "SortAggregate" not in plan.split("BroadcastHashJoin")[0]
