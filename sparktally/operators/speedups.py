@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from sparktally.operators.once import evaluated_once
 from sparktally.operators.timings import GROUP, compare_to_default
 
 DRAWS = 2000
@@ -46,12 +47,12 @@ def drawn_totals(samples: DataFrame) -> DataFrame:
     sizes = values.groupBy(*GROUP).agg(
         F.sum("copies").alias("n"), F.min("seconds").alias("lowest"), F.ceil(F.count(F.lit(1)) / BLOCK_VALUES).alias("parts")
     )
-    dealt = values.join(sizes, GROUP).withColumn("hash", F.pmod(F.xxhash64("seconds"), "parts"))
+    dealt = values.join(sizes.hint("merge"), GROUP).withColumn("hash", F.pmod(F.xxhash64("seconds"), "parts"))
     blocks = dealt.groupBy(*GROUP, "n", "lowest", "hash").agg(
         F.sum("copies").alias("own"), F.sort_array(F.collect_list(F.struct("seconds", "copies"))).alias("values")
     )
     shares = blocks.groupBy(*GROUP).agg(F.sort_array(F.collect_list(F.struct("hash", "own"))).alias("shares"))
-    placed = blocks.join(shares, GROUP).withColumn("block", F.array_position("shares", F.struct("hash", "own")).cast("int") - 1)
+    placed = blocks.join(shares.hint("merge"), GROUP).withColumn("block", F.array_position("shares", F.struct("hash", "own")).cast("int") - 1)
     name = F.to_json(F.array(*GROUP))
     sums = drawn_sums(name, "block", F.col("shares.own"), F.col("values.seconds"), F.col("values.copies"))
     parts = placed.select(*GROUP, "n", "lowest", "block", sums.alias("sums"))
@@ -79,11 +80,15 @@ def speedup_ranges(samples: DataFrame, baseline: str = "Default") -> DataFrame:
     base = drawn.where(F.col("config") == baseline).select(
         "study", "scenario", F.col("n").alias("base_n"), F.col("lowest").alias("base_lowest"), F.col("totals").alias("base_totals")
     )
-    pairs = drawn.where(F.col("config") != baseline).join(base, ["study", "scenario"])
+    # A group's draws take 16 kB, far more than Spark expects: without the hint it would send all of them to every executor.
+    pairs = drawn.where(F.col("config") != baseline).join(base.hint("merge"), ["study", "scenario"])
     ratios = F.array_sort(F.zip_with("base_totals", "totals", lambda a, b: a / b * F.col("n") / F.col("base_n")))
     timed = (F.col("lowest") > 0) & (F.col("base_lowest") > 0)
     known = timed & (F.least("n", "base_n") >= LEAST_SAMPLES)
-    ranges = pairs.select(*GROUP, timed.alias("timed"), F.when(known, ratios).alias("ratios"))
-    low, high = (F.col("ratios")[round(part * (DRAWS - 1))] for part in RANGE)
+    ends = F.transform(F.array(*[F.lit(round(part * (DRAWS - 1))) for part in RANGE]), lambda place: F.get("ratios", place))
+    ranges = evaluated_once(pairs, GROUP, timed=timed, ratios=F.when(known, ratios))
+    ranges = evaluated_once(ranges, [*GROUP, "timed"], ends=ends)
     speedups = compare_to_default(samples, baseline).select(*GROUP, "speedup")
-    return ranges.join(speedups, GROUP).select(*GROUP, F.when(F.col("timed"), F.col("speedup")).alias("speedup"), low.alias("low"), high.alias("high"))
+    return ranges.join(speedups.hint("merge"), GROUP).select(
+        *GROUP, F.when(F.col("timed"), F.col("speedup")).alias("speedup"), F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high")
+    )

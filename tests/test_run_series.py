@@ -12,6 +12,7 @@ from sparktally.operators import phrases as PH
 from sparktally.operators import run_series as RS
 from sparktally.operators.in_order import in_order
 from sparktally.operators.speedups import speedup_ranges
+from sparktally.operators.timings import compare_to_default
 
 
 def test_totals_and_next_values_run_over_blocks(spark):
@@ -102,3 +103,9 @@ def test_lists_of_frequent_words_stay_spread(spark):
     lines = spark.createDataFrame([("a", 1, 1, "of the of the"), ("a", 2, 2, "end")], "source string, line_no long, line_id long, line string")
     plan = _plan(PH.find_phrases(PH.word_positions(lines), ["of the"]))
     assert "hashpartitioning(word" not in plan and "SortAggregate" not in plan.split("BroadcastHashJoin")[0]
+
+
+def test_drawn_sums_are_not_broadcast(spark):
+    samples = spark.createDataFrame([("s", "x", name, 1.0 + i) for name in ("Default", "a") for i in range(8)],
+                                    "study string, scenario string, config string, seconds double")
+    assert _plan(speedup_ranges(samples)).count("BroadcastHashJoin") == _plan(compare_to_default(samples)).count("BroadcastHashJoin")
