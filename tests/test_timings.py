@@ -3,6 +3,7 @@
 import pytest
 
 from sparktally.operators import timings as TM
+from sparktally.plans import common
 
 GOLDEN = [169.55565, 171.948449, 175.88495, 176.452549, 176.627255, 177.136945, 177.241308, 178.28203,
           178.474027, 178.488957]
@@ -157,3 +158,13 @@ def test_comparison_over_files_keeps_names_and_labels(spark, tmp_path):
         ("007", 'Configuration "a;b" \\ c'): (2, 2.25, 2.25, 5.0, 5.0 / 2.25),
         ("a/b=c %.txt", "Configuration 1"): (1, 0.0, 0.0, None, None),
     }
+
+
+def test_files_of_many_sheets_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "FILES_PER_TASK", 2)
+    rows = spark.createDataFrame([(f"sheet{i}", label, float(i)) for i in range(20) for label in "ba"], "sheet string, label string, value double")
+    common.write_csv_per_value(rows, "sheet", f"{tmp_path}/out", ["label"])
+    files = sorted(tmp_path.glob("out/*/*.csv"))
+    assert [file.parent.name for file in files] == sorted(f"sheet=sheet{i}" for i in range(20))
+    assert len({file.name.split("-")[1] for file in files}) > 3
+    assert all(file.read_text() == f"label,value\na,{i}.0\nb,{i}.0\n" for file in files for i in [int(file.parent.name[11:])])
