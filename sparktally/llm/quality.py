@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.llm.near_duplicates import likely_in
 from sparktally.llm.texts import Chunk, chunks, mix, runs, span_hashes
 from sparktally.sources.readers import read_folder_table
 
@@ -77,20 +79,19 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int = PASS
     return weights.astype(np.float32)
 
 
-def learn(docs: DataFrame, labels: DataFrame, size: int = PART_TEXTS) -> np.ndarray:
-    """Fit weights on all texts of ``docs (doc_id, text)`` with a ``quality`` of 0 or 1.
+def part_weights(docs: DataFrame, marked: DataFrame, parts: int) -> DataFrame:
+    """Weights that each of ``parts`` learns from its share of the texts: ``(bucket, weight)``.
 
-    ``labels (doc_id, quality)`` may repeat a document; its lowest quality
-    counts. Rows without a label or text are not used. Without any, all scores
-    are one half. The texts are dealt into parts of about ``size``, each part
-    trains weights of its own, and a bucket's weight is the mean over the parts
-    that use it. Only these means come to Spark's driver.
+    ``marked (doc_id, quality)`` names each labelled document once. Labelled
+    texts are moved once, straight to their part, where they meet their labels.
     """
-    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    marked = marked.withColumn("draw", F.xxhash64("doc_id", F.lit("quality")))
-    parts = max(1, -(-marked.count() // size))
+    def dealt(rows: DataFrame) -> DataFrame:
+        draw = F.xxhash64("doc_id", F.lit("quality"))
+        return rows.select(F.pmod(draw, F.lit(parts)).alias("part"), draw.alias("draw"), *rows.columns)
 
-    def fit(part: pa.Table) -> pa.Table:
+    def fit(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        mark = pc.index_in(texts["doc_id"], marks["doc_id"].combine_chunks(), skip_nulls=True)
+        part = texts.append_column("quality", marks["quality"].take(mark)).filter(pc.is_valid(mark))
         part = part.sort_by([("draw", "ascending"), ("doc_id", "ascending")]).combine_chunks()
         labelled, examples = iter(part["quality"].to_pylist()), []
         for batch in part["text"].chunks:
@@ -100,14 +101,30 @@ def learn(docs: DataFrame, labels: DataFrame, size: int = PART_TEXTS) -> np.ndar
                     buckets, counts = np.unique(grams[start:end], return_counts=True)
                     shares = np.r_[SCALE * counts / max(1, end - start), 1.0].astype(np.float32)
                     examples.append((np.r_[buckets, BUCKETS].astype(np.int32), shares, next(labelled)))
-        weights = train(examples)
+        weights = train(examples) if examples else np.zeros(0)
         used = np.flatnonzero(weights)
         return pa.table({"bucket": pa.array(used, pa.int32()), "weight": pa.array(weights[used], pa.float32())})
 
-    texts = docs.where("text is not null").select("doc_id", "text").join(marked, "doc_id")
-    dealt = texts.select(F.pmod("draw", F.lit(parts)).alias("part"), "draw", "doc_id", "quality", "text")
-    fitted = dealt.groupBy("part").applyInArrow(fit, "bucket int, weight float")
-    means = fitted.groupBy("bucket").agg(F.avg("weight").alias("weight")).toArrow()
+    # Most texts without a label are left out before any text is moved.
+    likely = likely_in(marked.select(F.col("doc_id").alias("id")), "doc_id")
+    texts = docs.where("text is not null").where(likely).select("doc_id", "text")
+    pairs = dealt(texts).groupBy("part").cogroup(dealt(marked).groupBy("part"))
+    return pairs.applyInArrow(fit, "bucket int, weight float")
+
+
+def learn(docs: DataFrame, labels: DataFrame, size: int = PART_TEXTS) -> np.ndarray:
+    """Fit weights on all texts of ``docs (doc_id, text)`` with a ``quality`` of 0 or 1.
+
+    ``labels (doc_id, quality)`` may repeat a document; its lowest quality
+    counts. Rows without a label or text are not used. Without any, all scores
+    are one half. The texts are dealt into parts of about ``size``, each part
+    trains weights of its own, and a bucket's weight is the mean over the parts
+    that use it. Only these means come to Spark's driver.
+    """
+    marked = labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "quality")
+    marked = marked.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    parts = max(1, -(-marked.count() // size))
+    means = part_weights(docs, marked, parts).groupBy("bucket").agg(F.avg("weight").alias("weight")).toArrow()
     weights = np.zeros(BUCKETS + 1, np.float32)
     weights[means["bucket"].to_numpy()] = means["weight"].to_numpy()
     return weights

@@ -244,3 +244,14 @@ def test_quality_learns_from_every_labelled_text(spark):
     weights = quality.learn(frame.select("doc_id", "text"), frame.select("doc_id", "quality"), size=50)
     found = {row.doc_id: row.predicted for row in quality.score(frame, weights).collect()}
     assert found == {i: label for i, _, label in rows}
+
+
+def plan_lines(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_quality_moves_each_labelled_text_once(spark):
+    labels = spark.range(100).selectExpr("id as doc_id", "id % 2 as quality")
+    docs = spark.range(300).selectExpr("id as doc_id", "concat('text ', id % 2) as text")
+    moves = [line for line in plan_lines(quality.part_weights(docs, labels, 3)) if "Exchange" in line]
+    assert len(moves) == 2  # the texts and the labels, each to its part
