@@ -383,10 +383,14 @@ def keep_first(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that come first in their group of near duplicates, with all their columns.
 
     A row that repeats a document is left out too. Rows with a null text stay.
+    Only texts of documents that may be left out are moved between tasks.
     """
-    groups = group_near_duplicates(docs, least)
+    groups = stored(group_near_duplicates(docs, least), "groups")
     later = groups.where("doc_id != group_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
+    doubtful = likely_in(later.union(repeated).toDF("id"), "doc_id")
+    checked = docs.where(doubtful).join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.where(~doubtful).union(checked.select(*docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,3 +255,10 @@ def test_quality_moves_each_labelled_text_once(spark):
     docs = spark.range(300).selectExpr("id as doc_id", "concat('text ', id % 2) as text")
     moves = [line for line in plan_lines(quality.part_weights(docs, labels, 3)) if "Exchange" in line]
     assert len(moves) == 2  # the texts and the labels, each to its part
+
+
+def test_distinct_documents_are_kept_without_moving_their_texts(docs):
+    lines = plan_lines(near_duplicates.keep_first(docs))
+    union = next(i for i, line in enumerate(lines) if "Union" in line)
+    first = [line for line in lines[union + 1 :] if line.startswith("   :")]
+    assert first and not any("Exchange" in line for line in first)
