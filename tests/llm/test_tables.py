@@ -61,6 +61,18 @@ def test_graph_search_finds_enough_where_slices_are_small(spark):
     assert len(best & found) >= 0.9 * len(best)
 
 
+def test_slices_along_all_directions_are_dealt_out_at_once_and_compared_whole(spark):
+    vectors = np.random.default_rng(5).standard_normal((900, 12)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, embedding array<float>")
+    links = neighbours.first_links(frame.select("node", neighbours.direction("embedding").alias("code")), 3, 5)
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rows = neighbours.merged(links, 5).collect()
+    best = np.argsort(-(vectors @ vectors.T - 3 * np.eye(900)), axis=1)[:, :5]
+    found = sum(len({link.id for link in row.near} & set(best[row.node].tolist())) for row in rows)
+    assert len(rows) == 900 and found >= 0.95 * best.size
+
+
 def test_neighbours_of_an_empty_table_and_of_repeated_rows(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id long, embedding array<float>")
     assert neighbours.nearest(rows.where("false"), rows.where("false")).collect() == []
